@@ -1,0 +1,100 @@
+"""Change stored rows in place, rewriting only the partitions that a batch touches.
+
+Parquet tables have no transactions, and a rewrite that stops halfway would lose the very rows it
+was computed from. So the new content is first written aside and noted; whoever comes next
+finishes a noted rewrite before reading. One writer per table is assumed.
+"""
+
+import json
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartera.storage.files import OwnFolder, read_note, write_note
+from cartera.storage.tables import Table
+
+
+@dataclass(frozen=True)
+class IdBlocks:
+    """Partitions a table by runs of consecutive ids, dealt out to a fixed number of blocks.
+
+    Ids that are issued in sequence make a batch touch few blocks, and scattered ids can't
+    multiply the partitions. Choose ``run_length`` near the number of new ids in a batch, and
+    keep both settings for the life of the table.
+    """
+
+    run_length: int = 2**20
+    blocks: int = 1024
+
+    def of(self, id_column: str) -> Column:
+        run = F.call_function("div", F.col(id_column), F.lit(self.run_length))
+        return F.pmod(run, F.lit(self.blocks))
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """The full new content of some partitions of a table."""
+
+    table: Table
+    rows: DataFrame
+    partitions: Collection[int]
+
+
+class RewriteJournal:
+    """Rewrites one or more tables so that, after :meth:`recover`, all have changed or none."""
+
+    def __init__(self, *tables: Table):
+        self._tables = tables
+        self._spark = tables[0].spark
+        self._folder = f"{tables[0].location}.journal"
+        self._note = f"{self._folder}/pending.json"
+
+    def apply(self, *rewrites: Rewrite) -> None:
+        aside = OwnFolder(self._spark, self._folder)
+        steps = []
+        for rewrite in rewrites:
+            place = self._tables.index(rewrite.table)
+            location = f"{aside.location}/{place}"
+            rewrite.rows.write.parquet(location)
+            steps.append({"table": place, "rows": location, "partitions": list(rewrite.partitions)})
+        write_note(self._spark, self._note, json.dumps(steps))
+        self.recover()
+        aside.remove()
+
+    def recover(self) -> None:
+        """Carry out the noted rewrite, if there is one. Call this before reading the tables."""
+        note = read_note(self._spark, self._note)
+        if not note:
+            return
+        for step in json.loads(note):
+            table = self._tables[step["table"]]
+            schema = self._spark.table(table.name).schema
+            rows = self._spark.read.schema(schema).parquet(step["rows"])
+            table.replace_partitions(rows, step["partitions"])
+        write_note(self._spark, self._note, "")
+
+
+def partition_values(rows: DataFrame, column: str) -> list[int]:
+    """The partitions that the rows fall into: at most as many values as the table has folders."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def merge_rows(
+    table: Table, arrivals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> list[int]:
+    """Replace the touched partitions by ``combine(stored, arrivals)``, and return their values.
+
+    A merge can be repeated after a stop provided that combining the same arrivals twice changes
+    nothing.
+    """
+    journal = RewriteJournal(table)
+    journal.recover()
+    touched = partition_values(arrivals, table.partitioned_by[0])
+    merged = combine(table.read_partitions(touched), arrivals)
+    if table.partitions().intersection(touched):
+        journal.apply(Rewrite(table, merged, touched))
+    elif touched:
+        table.replace_partitions(merged)
+    return touched
