@@ -17,7 +17,7 @@ def installment_numbering(
     installments: DataFrame, *, order: Sequence[str] = CARD_ORDER, start: int = 1, step: int = 1
 ) -> DataFrame:
     """Every installment with a consecutive ``sequence_no``, whatever the order of the input."""
-    return number_rows(installments, list(order), "sequence_no", start=start, step=step)
+    return number_rows(installments, order, "sequence_no", start=start, step=step)
 
 
 def card_totals(cards: DataFrame, installments: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ _QUERY_MODULES = (
     "cartera.quality.queries",
     "cartera.plans.queries",
     "cartera.streaming.queries",
+    "cartera.extracts.publishing",
+    "cartera.extracts.selections",
+    "cartera.extracts.matches",
+    "cartera.extracts.totals",
+    "cartera.extracts.listings",
+    "cartera.extracts.labels",
+    "cartera.extracts.measures",
 )
 
 

@@ -1,0 +1,141 @@
+"""Command line for the runs, the feeds and the standing queries."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartera.catalog import standing_queries
+from cartera.clinic.views import REPRICED_YEAR
+from cartera.functions.dates import now
+from cartera.plans.card_analysis import run_card_analysis
+from cartera.plans.clinic_billing import run_clinic_billing
+from cartera.plans.clinic_views import run_clinic_views
+from cartera.plans.rental_reports import RentalParameters, run_rental_reports
+from cartera.rentals.reports import CUTOFF, parse_cutoff
+from cartera.session import build_session
+from cartera.storage.delivery import deliver_delimited, deliver_parquet
+from cartera.storage.warehouse import Warehouse, identifier
+from cartera.streaming.cards import AdjustmentFeed, BranchTotalsFeed, CardBurstFeed
+from cartera.streaming.clinic import AfterHoursFeed, DoctorRevenueFeed, OverdueVoucherFeed
+
+FEEDS = {
+    "doctor-revenue": DoctorRevenueFeed,
+    "after-hours": AfterHoursFeed,
+    "overdue-vouchers": OverdueVoucherFeed,
+    "adjustment": AdjustmentFeed,
+    "branch-totals": BranchTotalsFeed,
+    "card-bursts": CardBurstFeed,
+}
+FORMATS = {"parquet": deliver_parquet, "csv": deliver_delimited}
+
+LOAD_REFUSED = 3
+
+Command = Callable[[SparkSession, argparse.Namespace], int | None]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. Bad arguments are refused before Spark starts."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    return options.run(build_session(f"cartera {options.command}"), options) or 0
+
+
+def _rental_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Deliver the four rental reports, each to its own folder."""
+    parameters = RentalParameters(
+        options.max_rent, options.min_days, options.min_avg_rent, options.as_of, options.cutoff
+    )
+    _show(run_rental_reports(spark, options.input, options.output, parameters))
+
+
+def _clinic_billing(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Close the clinic's billing of last year."""
+    _show(run_clinic_billing(options.input, _warehouse(spark, options), options.as_of))
+
+
+def _clinic_views(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the clinic's layouts, aliases and views."""
+    _show(run_clinic_views(options.input, _warehouse(spark, options), year=options.year))
+
+
+def _card_analysis(spark: SparkSession, options: argparse.Namespace) -> int | None:
+    """Release the card analysis; exits with status 3 if its load is refused."""
+    release = run_card_analysis(options.input, _warehouse(spark, options))
+    _show(release.objects)
+    return None if release.load.accepted else LOAD_REFUSED
+
+
+def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take newly arrived input files into a feed's tables."""
+    feed = FEEDS[options.name](options.input, _warehouse(spark, options))
+    feed.start(options.every).awaitTermination()
+    _show(feed.read())
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a standing query, and deliver it or show its first rows."""
+    result = standing_queries()[options.name](spark, options.input)
+    if options.output:
+        result = FORMATS[options.format](result, options.output, options.name)
+    _show(result)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.namespace, options.output)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(truncate=False)
+
+
+def local_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo is not None:
+        raise argparse.ArgumentTypeError("give the time without a zone")
+    return time
+
+
+def day_month_year(text: str) -> str:
+    parse_cutoff(text)
+    return text
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cartera", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, run: Command, namespace: str | None = None) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        command.add_argument("--input", required=True, help="folder of the input tables")
+        if namespace:
+            command.add_argument("--namespace", type=identifier, default=namespace)
+            command.add_argument("--output", help="folder of the tables (default: the namespace's)")
+        return command
+
+    as_of = {"type": local_time, "default": now(), "help": "ISO date and time (default: now)"}
+
+    rentals = add("rental-reports", _rental_reports)
+    rentals.add_argument("--output", required=True, help="folder that receives the reports")
+    for threshold in ("--max-rent", "--min-days", "--min-avg-rent"):
+        rentals.add_argument(threshold, type=int, required=True)
+    rentals.add_argument("--as-of", **as_of)
+    rentals.add_argument("--cutoff", type=day_month_year, default=CUTOFF, help="day-month-year")
+
+    add("clinic-billing", _clinic_billing, "clinic").add_argument("--as-of", **as_of)
+    views = add("clinic-views", _clinic_views, "clinic")
+    views.add_argument("--year", type=int, default=REPRICED_YEAR, help="the year to reprice")
+    add("card-analysis", _card_analysis, "cards")
+
+    feed = add("feed", _feed, "feeds")
+    feed.add_argument("name", choices=FEEDS)
+    feed.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+
+    query = add("query", _query)
+    query.add_argument("name", choices=sorted(standing_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("--output", help="folder that receives the result, under the query's name")
+    query.add_argument("--format", choices=FORMATS, default="parquet")
+    return parser

@@ -82,8 +82,19 @@ def time_slice(time: ColumnOrName, width: timedelta) -> Column:
     return periods_between(time, moment(datetime.min), width)
 
 
+def months_between(end: ColumnOrName, start: ColumnOrName) -> Column:
+    """Calendar months, with the rest as a fraction of 31 days.
+
+    The result is whole when the days of the month match or both are month ends. Spark's function
+    is only given dates, because it would move a time that the session's zone skips.
+    """
+    by_date = F.months_between(F.to_date(end), F.to_date(start), roundOff=False)
+    rest_of_day = days_between(end, start) - F.datediff(end, start)
+    return F.when(by_date == F.floor(by_date), by_date).otherwise(by_date + rest_of_day / 31)
+
+
 def calendar_years_between(end: ColumnOrName, start: ColumnOrName) -> Column:
-    """Fractional years from calendar months; whole on anniversaries and between month ends."""
+    """Fractional years between two dates; whole on anniversaries and between month ends."""
     return F.months_between(F.to_date(end), F.to_date(start), roundOff=False) / 12
 
 

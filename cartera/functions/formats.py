@@ -16,6 +16,8 @@ from cartera.functions.columns import ColumnOrName, sql_string
 # Spanish month abbreviations, January to December.
 MONTH_NAMES = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
 
+DAY_MONTH_YEAR = "dd-MM-yyyy"
+
 
 @dataclass(frozen=True)
 class NumberMask:
@@ -78,12 +80,12 @@ def national_id_sql(number: str, *, zero_padded: bool = False, trimmed: bool = F
     return f"concat_ws('', {digits}, '-', check_digit)"
 
 
-def numeric_date(time: str) -> Column:
+def numeric_date(time: str, layout: str = DAY_MONTH_YEAR) -> Column:
     """``05-08-2024``"""
-    return F.expr(numeric_date_sql(time))
+    return F.expr(numeric_date_sql(time, layout))
 
 
-def numeric_date_sql(time: str, layout: str = "dd-MM-yyyy") -> str:
+def numeric_date_sql(time: str, layout: str = DAY_MONTH_YEAR) -> str:
     return f"date_format(to_date({time}), {sql_string(layout)})"
 
 

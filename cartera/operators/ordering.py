@@ -1,32 +1,36 @@
 """Total ordering and consecutive numbering, spread evenly over the cluster."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartera.functions.columns import ColumnOrName
 from cartera.storage.scratch import Scratch
 
+SortKey = Column | str | int
+
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def sort_rows(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Sort; a plain column name means ascending with nulls last.
+def sort_rows(rows: DataFrame, *order: SortKey) -> DataFrame:
+    """Sort by columns, names or positions from 1, where a negative position means descending.
+
+    For names and positions null counts as highest, which is the opposite of Spark's default.
 
     Rows that tie are told apart by the partition they come from. That lets the range shuffle cut
     through any number of copies, and unlike a random salt it gives the same cut when a lost task
     is run again.
     """
-    keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+    keys = [_sort_column(rows, key) for key in order]
     marked = rows.withColumn("_origin", F.spark_partition_id())
     return marked.orderBy(*keys, "_origin").drop("_origin")
 
 
 def number_rows(
     rows: DataFrame,
-    order: list[ColumnOrName],
+    order: Sequence[SortKey],
     name: str,
     *,
     start: int = 1,
@@ -53,3 +57,14 @@ def number_rows(
     place = F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
     rows_before = F.get(F.expr(f"array({offsets})"), partition) + place
     return staged.select((rows_before * step + start).alias(name), *rows.columns)
+
+
+def _sort_column(rows: DataFrame, key: SortKey) -> Column:
+    if isinstance(key, Column):
+        return key
+    if isinstance(key, str):
+        return F.asc_nulls_last(key)
+    if not 1 <= abs(key) <= len(rows.columns):
+        raise ValueError(f"there is no column at position {key}")
+    direction = F.asc_nulls_last if key > 0 else F.desc_nulls_first
+    return direction(rows.columns[abs(key) - 1])
