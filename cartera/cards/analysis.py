@@ -84,7 +84,8 @@ class AnalysisTable:
             rows = self._numbered(candidates, 1, scratch)
             validation = self._validate(rows, stored=None)
             if validation.accepted:
-                self.table.reload(rows.withColumn("batch_id", F.lit(0)))
+                first_batch = rows.withColumn("batch_id", F.lit(0))
+                self.table.replace_partitions(first_batch, self.table.partitions())
         return validation
 
     def append(self, candidates: DataFrame, batch_id: int) -> Validation | None:
@@ -97,8 +98,7 @@ class AnalysisTable:
             rows = self._numbered(candidates, last_id + 1, scratch)
             validation = self._validate(rows, stored)
             if validation.accepted:
-                batch = rows.select("*", F.lit(batch_id))
-                self.table.replace_partitions(batch, columns=[*ANALYSIS_COLUMNS, "batch_id"])
+                self.table.replace_partition(rows, batch_id, list(ANALYSIS_COLUMNS))
         return validation
 
     def read(self) -> DataFrame:

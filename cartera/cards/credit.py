@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartera.functions.amounts import total
 from cartera.functions.dates import moment, month_start
 from cartera.operators.skew import hot_keys, salted_join
-from cartera.operators.timeline import running_total, with_next
+from cartera.operators.timeline import threshold_crossings, with_next
 
 
 def card_available_credit(
@@ -82,14 +82,9 @@ def credit_limit_breaches(
         .where(F.col("at") <= moment(as_of))
         .withColumn("change", F.col("purchased") - F.col("billed"))
     )
-    balances = running_total(changes, ["card_id"], "at", "change", "balance")
-    limits = cards.select("card_id", "credit_limit").dropna()
-    busy = hot_keys(transactions.select("card_id").union(installments.select("card_id")), ["card_id"])
-
-    is_over = F.col("balance") > F.col("credit_limit")
-    was_over = F.col("balance") - F.col("change") > F.col("credit_limit")
-    crossings = salted_join(balances, limits, ["card_id"], hot=busy).where(is_over != was_over)
-    breaches = with_next(crossings, ["card_id"], ["at"], "recovery").where(is_over)
+    limits = cards.select("card_id", F.col("credit_limit").alias("threshold"))
+    crossings = threshold_crossings(changes, limits, ["card_id"])
+    breaches = with_next(crossings, ["card_id"], ["at"], "recovery").where("is_above")
     return breaches.select(
         "card_id",
         F.col("at").alias("breached_at"),

@@ -7,16 +7,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartera.functions.amounts import or_zero
+from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import in_year, year_of
 from cartera.sources.schemas import SCHEMAS
-from cartera.storage.merge import IdBlocks, Rewrite, RewriteJournal, merge_rows, partition_values
-from cartera.storage.scratch import Scratch, stage
+from cartera.storage.merge import IdBlocks, UndoLog, merge_rows, partition_values
+from cartera.storage.scratch import stage
 from cartera.storage.warehouse import Warehouse
 
 # Of a voucher's rows, the current one is the greatest in these columns; null is lowest.
-_PRECEDENCE = ["recorded_at", "cost", "doctor_id", "patient_id", "issued_at", "visit_time"]
-_REVENUE_PRECEDENCE = ["recorded_at", "cost", "doctor_id", "issued_at"]
+_PRECEDENCE = ("recorded_at", "cost", "doctor_id", "patient_id", "issued_at", "visit_time")
 
 
 class VoucherArchive:
@@ -27,7 +26,8 @@ class VoucherArchive:
 
     def load(self, vouchers: DataFrame) -> None:
         """Replace the whole archive."""
-        self.table.reload(vouchers.withColumn("issue_year", year_of("issued_at")))
+        rows = vouchers.withColumn("issue_year", year_of("issued_at"))
+        self.table.replace_partitions(rows, self.table.partitions())
 
     def reload_years(self, vouchers: DataFrame, years: Sequence[int]) -> None:
         """Replace the given years by their rows in ``vouchers``, even if they have none."""
@@ -39,7 +39,7 @@ class VoucherArchive:
         by_year = self.table.read().groupBy("issue_year")
         return by_year.agg(
             F.count("*").alias("voucher_rows"),
-            or_zero(F.sum("cost")).alias("total_cost"),
+            total("cost").alias("total_cost"),
             F.max("recorded_at").alias("last_recorded_at"),
         )
 
@@ -56,20 +56,13 @@ class CurrentVouchers:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Insert new ids, update those with a better row, and set aside the rows without an id."""
         has_id = F.col("voucher_id").isNotNull()
-        set_aside = batch.where(~has_id).withColumn("batch_id", F.lit(batch_id))
-        self.quarantine.replace_partitions(set_aside)
+        self.quarantine.replace_partition(batch.where(~has_id), batch_id)
         arrivals = batch.where(has_id).withColumn("id_block", self._blocks.of("voucher_id"))
-        merge_rows(self.table, arrivals, self._keep_current)
+        merge_rows(self.table, arrivals, _current_rows)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("id_block")
 
-    @staticmethod
-    def _keep_current(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        versions = stored.unionByName(arrivals).groupBy("id_block", "voucher_id")
-        current = versions.agg(F.max(F.struct(*_PRECEDENCE)).alias("current"))
-        return current.select("id_block", "voucher_id", "current.*")
-
 
 class YearlyRevenue:
     """Revenue per doctor and year over each voucher's current row, kept up to date by differences.
@@ -88,54 +81,50 @@ class YearlyRevenue:
             "issued_at TIMESTAMP_NTZ"
         )
         self._blocks = blocks
-        self._journal = RewriteJournal(self.totals, self._counted)
 
     def apply(self, vouchers: DataFrame) -> DataFrame:
         """Take in voucher rows, and return the totals that were inserted, updated or deleted."""
-        self._journal.recover()
-        arrivals = vouchers.dropna(subset=["voucher_id", "recorded_at"]).select(
-            "voucher_id", *_REVENUE_PRECEDENCE, self._blocks.of("voucher_id").alias("id_block")
-        )
+        usable = vouchers.dropna(subset=["voucher_id", "recorded_at"])
+        arrivals = usable.withColumn("id_block", self._blocks.of("voucher_id"))
         blocks = partition_values(arrivals, "id_block")
-        with Scratch(vouchers.sparkSession) as scratch:
-            versions = scratch.stage(self._old_and_new_rows(arrivals, blocks))
-            differences = _revenue_differences(versions)
-            years = partition_values(differences, "issue_year")
-            totals = stage(self._old_and_new_totals(differences, years))
-            self._journal.apply(
-                Rewrite(self.totals, totals.where("voucher_count > 0"), years),
-                Rewrite(self._counted, versions.select("id_block", "voucher_id", "new.*"), blocks),
-            )
+        with UndoLog(self.totals, self._counted) as undo:
+            before = undo.save(self._counted, blocks)
+            years = partition_values(_entries(before, 1).union(_entries(arrivals, 1)), "issue_year")
+            stored = undo.save(self.totals, years)
+
+            self._counted.write_partitions(_current_rows(before, arrivals), len(blocks))
+            after = self._counted.read_partitions(blocks)
+            totals = stage(_posted(stored, _entries(before, -1).union(_entries(after, 1))))
+            self.totals.replace_partitions(totals.where("voucher_count > 0"), years)
         return _changed_totals(totals)
 
-    def _old_and_new_rows(self, arrivals: DataFrame, blocks: list[int]) -> DataFrame:
-        row = F.struct(*_REVENUE_PRECEDENCE)
-        counted = self._counted.read_partitions(blocks).withColumn("counted_row", row)
-        versions = counted.unionByName(arrivals, allowMissingColumns=True)
-        return versions.groupBy("id_block", "voucher_id").agg(
-            F.max("counted_row").alias("old"), F.max(row).alias("new")
-        )
 
-    def _old_and_new_totals(self, differences: DataFrame, years: list[int]) -> DataFrame:
-        stored = self.totals.read_partitions(years).withColumn("old_revenue", F.col("revenue"))
-        entries = stored.unionByName(differences, allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in ("old_revenue", "revenue", "voucher_count"))
-        return entries.groupBy("doctor_id", "issue_year").agg(*sums)
-
-
-def _revenue_differences(versions: DataFrame) -> DataFrame:
-    """A negative entry for each superseded row and a positive one for each new current row."""
-    signed = F.create_map(F.lit(-1), "old", F.lit(1), "new")
-    changed = versions.where(~F.col("old").eqNullSafe(F.col("new")))
-    entries = changed.select(F.explode(signed).alias("sign", "row")).select(
-        "row.doctor_id",
-        year_of("row.issued_at").alias("issue_year"),
-        (F.col("sign") * or_zero("row.cost")).alias("revenue"),
-        F.col("sign").alias("voucher_count"),
+def _current_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each voucher's current row among both, judged by the columns that are stored."""
+    row = F.struct(*(column for column in _PRECEDENCE if column in stored.columns))
+    versions = stored.union(arrivals.select(*stored.columns)).groupBy("id_block", "voucher_id")
+    return versions.agg(F.max(row).alias("current")).select("id_block", "voucher_id", "current.*")
+
+
+def _entries(vouchers: DataFrame, sign: int) -> DataFrame:
+    """What the rows add to the totals, or with a sign of -1 take off them."""
+    entries = vouchers.select(
+        "doctor_id",
+        year_of("issued_at").alias("issue_year"),
+        (or_zero("cost") * sign).alias("revenue"),
+        F.lit(sign).alias("voucher_count"),
     )
     return entries.dropna()
 
 
+def _posted(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The totals with the entries added, beside their ``old_revenue``."""
+    opening = stored.withColumn("old_revenue", F.col("revenue"))
+    sums = (F.sum(name).alias(name) for name in ("old_revenue", "revenue", "voucher_count"))
+    both = opening.unionByName(entries, allowMissingColumns=True)
+    return both.groupBy("doctor_id", "issue_year").agg(*sums)
+
+
 def _changed_totals(totals: DataFrame) -> DataFrame:
     old, new = F.col("old_revenue"), F.when(F.col("voucher_count") > 0, F.col("revenue"))
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")

@@ -106,8 +106,10 @@ def age_years(born_at: ColumnOrName, as_of: datetime) -> Column:
 def parse_day_month_year(text: ColumnOrName) -> Column:
     """Read ``7-10-2025`` or ``07-10-2025``; other layouts and impossible dates give null."""
     trimmed = F.trim(text)
-    well_formed = F.when(trimmed.rlike(_DAY_MONTH_YEAR), trimmed)
-    return F.array_join(F.reverse(F.split(well_formed, "-")), "-").try_cast("date")
+    day, year = F.substring_index(trimmed, "-", 1), F.substring_index(trimmed, "-", -1)
+    month = F.substring_index(F.substring_index(trimmed, "-", 2), "-", -1)
+    parsed = F.concat_ws("-", year, month, day).try_cast("date")
+    return F.when(trimmed.rlike(_DAY_MONTH_YEAR), parsed)
 
 
 def parse_clock_time(text: ColumnOrName) -> Column:

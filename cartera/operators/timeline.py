@@ -1,8 +1,8 @@
-"""Running totals and neighbouring rows along each key's history.
+"""Running balances and neighbouring rows along each key's history.
 
 A window partitioned by key alone gives a busy key's whole history to one task. These operators
 cut it into slices of time, work inside each slice, and connect the slices through at most two
-rows each. A task's share is then bounded by the calendar and not by the key's row count.
+rows each.
 """
 
 from collections.abc import Sequence
@@ -11,38 +11,50 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartera.functions.amounts import or_zero
+from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import time_slice
+from cartera.storage.scratch import stage
 
+_BALANCE_SLICE = timedelta(days=30)
 
-def running_total(
-    changes: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    amount: str,
-    name: str,
-    slice_width: timedelta = timedelta(days=30),
+
+def threshold_crossings(
+    changes: DataFrame, thresholds: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """One row per key and instant, with its net ``amount`` and the total up to and including it.
+    """The instants at which a key's running balance rises above its threshold or comes back.
+
+    ``changes`` has the keys, ``at`` and ``change``; ``thresholds`` has one ``threshold`` per key.
+    Balances start at 0 and the changes of an instant apply together. Returns the keys, ``at``, the
+    ``balance`` after it and ``is_above``.
 
-    Keys and times must not be null.
+    The rises and falls of a slice give its opening balance and the range its balance can reach.
+    Only slices whose range holds the threshold are then followed instant by instant.
     """
-    sliced = changes.withColumn("_slice", time_slice(time, slice_width))
     slice_keys = [*keys, "_slice"]
-    net = F.sum(amount).alias(amount)
+    sliced = changes.withColumn("_slice", time_slice("at", _BALANCE_SLICE))
+    change, threshold = F.col("change"), F.col("threshold")
 
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    brought_forward = F.sum(amount).over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
-    openings = (
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    critical = stage(
         sliced.groupBy(*slice_keys)
-        .agg(net)
-        .select(*slice_keys, or_zero(brought_forward).alias("_opening"))
+        .agg(total(change, change > 0).alias("rises"), total(change, change < 0).alias("falls"))
+        .withColumn("opening", or_zero(F.sum(F.col("rises") + F.col("falls")).over(earlier)))
+        .join(thresholds, list(keys))
+        .where("opening + falls <= threshold AND threshold < opening + rises")
     )
 
-    in_slice = Window.partitionBy(*slice_keys).orderBy(time)
-    so_far = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    steps = sliced.groupBy(*slice_keys, time).agg(net).join(openings, slice_keys)
-    return steps.select(*keys, time, amount, (F.col("_opening") + so_far).alias(name))
+    by_instant = Window.partitionBy(*slice_keys).orderBy("at")
+    balances = (
+        sliced.join(critical, slice_keys, "left_semi")
+        .groupBy(*slice_keys, "at")
+        .agg(F.sum(change).alias("change"))
+        .join(critical, slice_keys)
+        .withColumn("balance", F.col("opening") + F.sum(change).over(by_instant))
+    )
+    is_above, was_above = F.col("balance") > threshold, F.col("balance") - change > threshold
+    crossings = balances.where(is_above != was_above)
+    return crossings.select(*keys, "at", "balance", is_above.alias("is_above"))
 
 
 def with_previous(

@@ -25,8 +25,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Read a table's files as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    """Read a table's files as they arrive. Its folder must exist, though it may be empty."""
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     # The file source refuses the path of a single file but takes a pattern that matches it.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 

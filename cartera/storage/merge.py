@@ -1,8 +1,8 @@
 """Change stored rows in place, rewriting only the partitions that a batch touches.
 
 Parquet tables have no transactions, and a rewrite that stops halfway would lose the very rows it
-was computed from. So the new content is first written aside and noted; whoever comes next
-finishes a noted rewrite before reading. One writer per table is assumed.
+was computed from. So the partitions are first copied aside, and whoever next finds a change
+unfinished puts them back. One writer per table is assumed.
 """
 
 import json
@@ -33,47 +33,47 @@ class IdBlocks:
         return F.pmod(run, F.lit(self.blocks))
 
 
-@dataclass(frozen=True)
-class Rewrite:
-    """The full new content of some partitions of a table."""
-
-    table: Table
-    rows: DataFrame
-    partitions: Collection[int]
+class UndoLog:
+    """A ``with`` block whose changes to the given tables either all happen or are all undone.
 
-
-class RewriteJournal:
-    """Rewrites one or more tables so that, after :meth:`recover`, all have changed or none."""
+    Entering the block undoes an earlier one that did not reach its end. Inside it, call
+    :meth:`save` for all partitions that will change, and only then start replacing them.
+    """
 
     def __init__(self, *tables: Table):
         self._tables = tables
         self._spark = tables[0].spark
-        self._folder = f"{tables[0].location}.journal"
-        self._note = f"{self._folder}/pending.json"
-
-    def apply(self, *rewrites: Rewrite) -> None:
-        aside = OwnFolder(self._spark, self._folder)
-        steps = []
-        for rewrite in rewrites:
-            place = self._tables.index(rewrite.table)
-            location = f"{aside.location}/{place}"
-            rewrite.rows.write.parquet(location)
-            steps.append({"table": place, "rows": location, "partitions": list(rewrite.partitions)})
-        write_note(self._spark, self._note, json.dumps(steps))
-        self.recover()
-        aside.remove()
-
-    def recover(self) -> None:
-        """Carry out the noted rewrite, if there is one. Call this before reading the tables."""
-        note = read_note(self._spark, self._note)
-        if not note:
-            return
-        for step in json.loads(note):
-            table = self._tables[step["table"]]
-            schema = self._spark.table(table.name).schema
-            rows = self._spark.read.schema(schema).parquet(step["rows"])
-            table.replace_partitions(rows, step["partitions"])
-        write_note(self._spark, self._note, "")
+        self._folder = f"{tables[0].location}.undo"
+        self._note = f"{self._folder}/unfinished.json"
+        self._entries: list[dict] = []
+
+    def __enter__(self) -> "UndoLog":
+        for entry in json.loads(read_note(self._spark, self._note) or "[]"):
+            table = self._tables[entry["table"]]
+            table.replace_partitions(self._saved_rows(table, entry["copy"]), entry["partitions"])
+        self._copies = OwnFolder(self._spark, self._folder)
+        return self
+
+    def __exit__(self, error_type: type | None, *_) -> None:
+        if error_type is None:
+            write_note(self._spark, self._note, "")
+            self._copies.remove()
+
+    def save(self, table: Table, partitions: Collection[int]) -> DataFrame:
+        """Copy the partitions aside, and return their rows as read from the copy."""
+        copy = None
+        if table.partitions().intersection(partitions):
+            copy = f"{self._copies.location}/{len(self._entries)}"
+            table.read_partitions(partitions).write.parquet(copy)
+        self._entries.append(
+            {"table": self._tables.index(table), "partitions": list(partitions), "copy": copy}
+        )
+        write_note(self._spark, self._note, json.dumps(self._entries))
+        return self._saved_rows(table, copy)
+
+    def _saved_rows(self, table: Table, copy: str | None) -> DataFrame:
+        no_rows = self._spark.table(table.name).limit(0)
+        return self._spark.read.schema(no_rows.schema).parquet(copy) if copy else no_rows
 
 
 def partition_values(rows: DataFrame, column: str) -> list[int]:
@@ -86,15 +86,10 @@ def merge_rows(
 ) -> list[int]:
     """Replace the touched partitions by ``combine(stored, arrivals)``, and return their values.
 
-    A merge can be repeated after a stop provided that combining the same arrivals twice changes
-    nothing.
+    Combining may add and change rows but not remove them, and combining the same arrivals twice
+    must change nothing. The merge can then be repeated after a stop at any point.
     """
-    journal = RewriteJournal(table)
-    journal.recover()
     touched = partition_values(arrivals, table.partitioned_by[0])
-    merged = combine(table.read_partitions(touched), arrivals)
-    if table.partitions().intersection(touched):
-        journal.apply(Rewrite(table, merged, touched))
-    elif touched:
-        table.replace_partitions(merged)
+    with UndoLog(table) as undo:
+        table.write_partitions(combine(undo.save(table, touched), arrivals), len(touched))
     return touched

@@ -4,7 +4,7 @@ Because the location is explicit, a later application finds the rows again even
 itself was only held in memory.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from cartera.functions.columns import sql_string
 from cartera.storage.files import make_folder
 
+# Rows for more partitions than this are shuffled by partition first, to avoid many small files.
+_MOST_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -68,44 +71,56 @@ class Table:
 
     def append(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Add rows, matched by position to ``columns`` if given and otherwise by name."""
-        self._arranged(rows, columns).write.insertInto(self.name)
+        self._in_table_order(rows, columns).write.insertInto(self.name)
 
     def reload(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Replace every row and keep the declared schema.
+        """Empty and refill an unpartitioned table, keeping its declared schema.
 
         This is not atomic: after a failure, run the reload again.
         """
         if self.partitioned_by:
-            self.replace_partitions(rows, self.partitions(), columns)
-        else:
-            self._arranged(rows, columns).write.insertInto(self.name, overwrite=True)
+            raise ValueError(f"{self.name} is partitioned; name the partitions to replace")
+        self._in_table_order(rows, columns).write.insertInto(self.name, overwrite=True)
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[int] = (), columns: Sequence[str] | None = None
+    def replace_partition(
+        self, rows: DataFrame, value: int, columns: Sequence[str] | None = None
     ) -> None:
-        """Replace the partitions that the rows fall into, and empty the rest of ``values``.
+        """Make these rows, matched as in :meth:`append`, the whole content of one partition."""
+        (column,) = self.partitioned_by
+        named = rows.toDF(*columns) if columns else rows
+        self.replace_partitions(named.withColumn(column, F.lit(value)), [value])
 
-        Other partitions are not touched, and old files stay until all new ones are written.
-        """
-        arranged = self._arranged(rows, columns)
-        named = set(values)
-        outdated = named & self.partitions() if named else set()
+    def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> None:
+        """Like :meth:`write_partitions`, and empty those of ``values`` that get no rows."""
+        (column,) = self.partitioned_by
+        outdated = self.partitions().intersection(values)
+        arranged = self._arranged(rows, len(values))
         if not outdated:
             arranged.write.insertInto(self.name, overwrite=True)
             return
-        (column,) = self.partitioned_by
         written = Observation()
         observed = arranged.observe(written, F.collect_set(column).alias("partitions"))
         observed.write.insertInto(self.name, overwrite=True)
         nulls = ", ".join("NULL" for name in arranged.columns if name != column)
-        for value in outdated - set(written.get["partitions"]):
+        for value in outdated.difference(written.get["partitions"]):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({column} = {value:d}) "
                 f"SELECT {nulls} WHERE false"
             )
 
-    def _arranged(self, rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-        """Put the columns in table order, and spread partitions over well-sized files."""
+    def write_partitions(self, rows: DataFrame, expected: int) -> None:
+        """Replace the partitions that the rows fall into, of which there are about ``expected``.
+
+        Other partitions are not touched, and old files stay until all new ones are written.
+        """
+        self._arranged(rows, expected).write.insertInto(self.name, overwrite=True)
+
+    def _arranged(self, rows: DataFrame, partitions: int) -> DataFrame:
+        ordered = self._in_table_order(rows, None)
+        if partitions <= _MOST_FILES_PER_TASK:
+            return ordered
+        return ordered.hint("rebalance", *self.partitioned_by)
+
+    def _in_table_order(self, rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
         named = rows.toDF(*columns) if columns else rows
-        ordered = named.select(*self.spark.table(self.name).columns)
-        return ordered.hint("rebalance", *self.partitioned_by) if self.partitioned_by else ordered
+        return named.select(*self.spark.table(self.name).columns)

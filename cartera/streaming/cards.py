@@ -56,17 +56,14 @@ class AdjustmentFeed(Feed):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         candidates = adjusted_transactions(batch, self._static("code_list"), prefix=None)
-        checked = candidates.withColumns(
-            {"broken_rules": broken_rules(VALUE_RULES), "batch_id": F.lit(batch_id)}
-        )
-        self.quarantine.replace_partitions(checked.where("broken_rules IS NOT NULL"))
+        checked = candidates.withColumn("broken_rules", broken_rules(VALUE_RULES))
+        self.quarantine.replace_partition(checked.where("broken_rules IS NOT NULL"), batch_id)
 
         accepted = checked.where("broken_rules IS NULL").drop("broken_rules", "address")
         start = self._last_id_before(batch_id) + 1
         with Scratch(self._spark) as scratch:
-            self.table.replace_partitions(
-                number_rows(accepted, batch.columns, "analysis_id", start=start, scratch=scratch)
-            )
+            rows = number_rows(accepted, batch.columns, "analysis_id", start=start, scratch=scratch)
+            self.table.replace_partition(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")
@@ -101,7 +98,7 @@ class BranchTotalsFeed(Feed):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         months = self._ledger.admit(batch, batch_id)
         amount = F.col("amount")
-        self.table.replace_partitions(
+        totals = (
             self._ledger.table.read_partitions(months)
             .groupBy("month", "branch_id", F.to_date("transacted_at").alias("business_day"))
             .agg(
@@ -111,6 +108,7 @@ class BranchTotalsFeed(Feed):
                 F.count_if(amount >= MIN_AMOUNT).alias("large_count"),
             )
         )
+        self.table.write_partitions(totals, len(months))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")

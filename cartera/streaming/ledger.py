@@ -29,5 +29,5 @@ class Ledger:
             fresh = dated.distinct()
             if self.table.partitions().intersection(months):
                 fresh = fresh.subtract(known.select(*dated.columns))
-            self.table.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id)))
+            self.table.write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), len(months))
         return months
