@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartera.functions.amounts import or_zero
 from cartera.operators.constraints import (
     Rule,
     Unique,
@@ -90,10 +91,12 @@ class AnalysisTable:
 
     def append(self, candidates: DataFrame, batch_id: int) -> Validation | None:
         """Add a batch, continuing the numbering. Returns ``None`` if it was stored before."""
-        if batch_id in self.table.partitions():
+        stored = self.table.read()
+        last_id, is_stored = stored.agg(
+            or_zero(F.max("analysis_id")), F.bool_or(F.col("batch_id") == batch_id)
+        ).first()
+        if is_stored:
             return None
-        stored = self.read()
-        last_id = stored.agg(F.max("analysis_id")).first()[0] or 0
         with Scratch(candidates.sparkSession) as scratch:
             rows = self._numbered(candidates, last_id + 1, scratch)
             validation = self._validate(rows, stored)

@@ -23,7 +23,7 @@ def voucher_nonpayment_risk(
 
     A logistic regression learns from the earlier vouchers how plan, hour of the visit, cost and
     the patient's payment record bear on it. Payments of the scored vouchers only fill ``unpaid``,
-    the outcome so far, and have no influence on ``risk``.
+    the outcome so far, and have no influence on ``risk``. Without any history the odds are even.
     """
     outcomes = stage(
         _first_issues(vouchers)
@@ -40,7 +40,7 @@ def voucher_nonpayment_risk(
         family="binomial",
     )
     scored = model.predict(described.where("NOT is_example"), "risk")
-    return scored.select("voucher_id", "issued_at", "unpaid", "risk")
+    return scored.select("voucher_id", "issued_at", "unpaid", "risk").fillna(0.5, "risk")
 
 
 def patient_usage_forecast(

@@ -27,7 +27,7 @@ class VoucherArchive:
     def load(self, vouchers: DataFrame) -> None:
         """Replace the whole archive."""
         rows = vouchers.withColumn("issue_year", year_of("issued_at"))
-        self.table.replace_partitions(rows, self.table.partitions())
+        self.table.recreate(SCHEMAS["voucher"]).append(rows)
 
     def reload_years(self, vouchers: DataFrame, years: Sequence[int]) -> None:
         """Replace the given years by their rows in ``vouchers``, even if they have none."""

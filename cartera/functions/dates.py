@@ -89,7 +89,7 @@ def months_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     is only given dates, because it would move a time that the session's zone skips.
     """
     by_date = F.months_between(F.to_date(end), F.to_date(start), roundOff=False)
-    rest_of_day = days_between(end, start) - F.datediff(end, start)
+    rest_of_day = _time_of_day(end) - _time_of_day(start)
     return F.when(by_date == F.floor(by_date), by_date).otherwise(by_date + rest_of_day / 31)
 
 
@@ -116,3 +116,7 @@ def parse_clock_time(text: ColumnOrName) -> Column:
     """Read ``9:05`` or ``09:05`` as ``HH:mm`` text, which sorts by the clock; otherwise null."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(_CLOCK_TIME), F.lpad(trimmed, 5, "0"))
+
+
+def _time_of_day(time: ColumnOrName) -> Column:
+    return days_between(time, F.to_date(time).cast("timestamp_ntz"))

@@ -92,7 +92,8 @@ def _rule_counts(rows: DataFrame, rules: Sequence[Rule], stored: DataFrame | Non
 def _repeated_rows(rows: DataFrame, column: str, stored: DataFrame | None) -> Column:
     values = rows.select(column, F.lit(1).alias("_offered"))
     if stored is not None:
-        values = values.union(stored.select(column, F.lit(0)))
+        within_reach = stored.where(F.col(column) >= rows.agg(F.min(column)).scalar())
+        values = values.union(within_reach.select(column, F.lit(0)))
     copies = values.dropna().groupBy(column).agg(F.count("*"), F.sum("_offered"))
     repeated = copies.toDF("value", "copies", "offered").where("copies > 1")
     return repeated.agg(total("offered")).scalar()

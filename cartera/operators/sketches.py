@@ -45,13 +45,12 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("part_rows"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where the plain aggregate would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("part"), F.lit(tracked)).alias("sketch"),
         F.sum("part_rows").alias("total_rows"),
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))
-    candidates = merged.where("total_rows > 0").select(
-        F.inline(estimates).alias(column, "approx_rows"), "total_rows"
-    )
+    candidates = merged.select(F.inline(estimates).alias(column, "approx_rows"), "total_rows")
     least_rows = F.col("total_rows") * F.lit(share).cast("decimal(12, 12)")
     return candidates.where(F.col("approx_rows") >= least_rows)

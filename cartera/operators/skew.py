@@ -6,7 +6,7 @@ can't when one side was just aggregated on the join key, which is the usual case
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.session import shuffle_partitions
@@ -27,7 +27,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(_key_hash(keys)).count()
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
     return [row[0] for row in heaviest.take(_MOST_HOT_KEYS)]
 
@@ -43,8 +43,7 @@ def salted_join(
     """Join, dealing the facts of each hot key out to many tasks that each get its lookup rows.
 
     Without hot keys this is the plain join. They are estimated from ``facts`` unless given; pass
-    :func:`hot_keys` of the underlying table when ``facts`` is costly to compute. The key columns
-    must have the same types on both sides.
+    :func:`hot_keys` of the underlying table when ``facts`` is costly to compute.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a salted join must be one of {_JOIN_TYPES}, not {how!r}")
@@ -53,14 +52,12 @@ def salted_join(
         return facts.join(lookup, list(keys), how)
 
     pieces = shuffle_partitions(facts.sparkSession)
-    is_hot = _key_hash(keys).isin(list(hot))
+    # Equal numbers of different types hash differently, so both sides take the facts' types.
+    typed_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    is_hot = F.xxhash64(*typed_keys).isin(list(hot))
     # The source partition separates identical rows, and is the same when a task is run again.
     piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(pieces))
     dealt = facts.withColumn("_salt", F.when(is_hot, piece).otherwise(0))
     last_piece = F.when(is_hot, pieces - 1).otherwise(0)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_piece)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)

@@ -14,6 +14,8 @@ _DELIMITED = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The reader would take empty text for null too, unless null is some text that never occurs.
+_READ_BACK = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\uffff"}
 
 
 def deliver_parquet(report: DataFrame, output_folder: str, name: str) -> DataFrame:
@@ -33,4 +35,4 @@ def deliver_delimited(
     location = f"{output_folder}/{name}"
     report.write.csv(location, mode="overwrite", sep=delimiter, **_DELIMITED)
     reader = report.sparkSession.read.schema(report.schema)
-    return reader.csv(location, sep=delimiter, multiLine=True, mode="FAILFAST", **_DELIMITED)
+    return reader.csv(location, sep=delimiter, **_DELIMITED, **_READ_BACK)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartera.cards.adjustment import MIN_AMOUNT, adjusted_transactions
@@ -69,10 +69,13 @@ class AdjustmentFeed(Feed):
         return self.table.read().drop("batch_id")
 
     def _last_id_before(self, batch_id: int) -> int:
-        earlier = [stored for stored in self.table.partitions() if stored < batch_id]
-        if not earlier:
-            return 0
-        return self.table.read_partitions([max(earlier)]).agg(F.max("analysis_id")).first()[0]
+        """Read back from the latest earlier batch, so that the cost does not grow with the table."""
+        earlier = (stored for stored in self.table.partitions() if stored < batch_id)
+        for stored in sorted(earlier, reverse=True):
+            (last_id,) = self.table.read_partitions([stored]).agg(F.max("analysis_id")).first()
+            if last_id:
+                return last_id
+        return 0
 
 
 class BranchTotalsFeed(Feed):
@@ -171,5 +174,5 @@ class CardBurstFeed(Feed):
         return merge_intervals(pieces, keys, "first_at", "last_at", gap=BURST_GAP, totals=totals)
 
     @staticmethod
-    def _is_burst():
+    def _is_burst() -> Column:
         return (F.col("purchase_count") >= 2) & (F.col("total_amount") >= MIN_AMOUNT)
