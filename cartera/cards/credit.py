@@ -9,6 +9,7 @@ from cartera.functions.amounts import total
 from cartera.functions.dates import moment, month_start
 from cartera.operators.skew import hot_keys, salted_join
 from cartera.operators.timeline import threshold_crossings, with_next
+from cartera.storage.scratch import stage
 
 
 def card_available_credit(
@@ -83,7 +84,7 @@ def credit_limit_breaches(
         .withColumn("change", F.col("purchased") - F.col("billed"))
     )
     limits = cards.select("card_id", F.col("credit_limit").alias("threshold"))
-    crossings = threshold_crossings(changes, limits, ["card_id"])
+    crossings = stage(threshold_crossings(changes, limits, ["card_id"]))
     breaches = with_next(crossings, ["card_id"], ["at"], "recovery").where("is_above")
     return breaches.select(
         "card_id",

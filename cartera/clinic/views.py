@@ -15,6 +15,7 @@ from cartera.clinic.terms import (
 )
 from cartera.functions.amounts import Band, raised_sql, tiered_uplift_sql
 from cartera.functions.columns import sql_string
+from cartera.functions.dates import in_year_sql
 from cartera.functions.formats import national_id_sql, numeric_date_sql, prefixed_money_sql
 from cartera.functions.text import FULL_NAME_SQL
 from cartera.sources.inputs import code_list_sql
@@ -83,9 +84,7 @@ def publish_after_hours_repricing(
     query = f"""
         WITH late_visit AS (
             SELECT * FROM {aliases["voucher"]}
-            WHERE visit_time > {sql_string(after)}
-              AND issued_at >= TIMESTAMP_NTZ '{year:04d}-01-01'
-              AND issued_at < TIMESTAMP_NTZ '{year + 1:04d}-01-01'
+            WHERE visit_time > {sql_string(after)} AND {in_year_sql("issued_at", year)}
         ),
         repriced_plan AS (
             SELECT plan.code_id AS plan_id, nullif(plan.description, '') AS plan_name

@@ -28,10 +28,15 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
-def in_year(time: ColumnOrName, year: int) -> Column:
+def in_year(time: str, year: int) -> Column:
     """Test the calendar year as a range, which reaches the Parquet scan where ``year()`` can't."""
-    time = as_column(time)
-    return (time >= moment(datetime(year, 1, 1))) & (time < moment(datetime(year + 1, 1, 1)))
+    return F.expr(in_year_sql(time, year))
+
+
+def in_year_sql(time: str, year: int) -> str:
+    """:func:`in_year` as SQL text, for the definition of a view."""
+    start, end = (f"TIMESTAMP_NTZ '{number:04d}-01-01'" for number in (year, year + 1))
+    return f"({time} >= {start} AND {time} < {end})"
 
 
 def is_before(time: ColumnOrName, limit: datetime) -> Column:

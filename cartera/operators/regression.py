@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartera.storage.scratch import Scratch
@@ -15,6 +15,9 @@ from cartera.storage.scratch import Scratch
 _RIDGE = 1e-4
 _TOLERANCE = 1e-3
 
+# This many codes of a category get an effect of their own, which bounds the size of the model.
+_MOST_LEVELS = 1_000
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -42,8 +45,8 @@ def fit_regression(
 ) -> Regression:
     """Fit the label's expectation; ``family="binomial"`` fits the probability of a 0/1 label.
 
-    ``categories`` are codes from short lists; null is a category of its own and unseen ones have
-    no effect. ``numbers`` must not be null.
+    ``categories`` hold codes, with null as one of them. Unseen codes, and the rarest of a very
+    long list, share the baseline. ``numbers`` must not be null.
 
     Examples with equal features are folded into one weighted row, which gives the same fit. The
     full data is thus read once, and the solver iterates over a table that hardly grows with it.
@@ -56,19 +59,44 @@ def fit_regression(
         lowest, highest = cells.agg(F.min("_label"), F.max("_label")).first()
         if lowest == highest:
             return Regression(categories, None, lowest)
-        return Regression(categories, _pipeline(categories, numbers, family).fit(cells))
+        pipeline = _pipeline(_common_levels(cells, categories), numbers, family)
+        return Regression(categories, pipeline.fit(cells))
 
 
 def _with_levels(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Spell each category's code as text that is never null or empty."""
     return rows.withColumns(
         {f"_{name}_level": F.concat_ws("", F.lit("="), name) for name in categories}
     )
 
 
-def _pipeline(categories: Sequence[str], numbers: Sequence[str], family: str) -> Pipeline:
+def _common_levels(cells: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
+    levels = F.array(*(f"_{name}_level" for name in categories))
+    by_weight = Window.partitionBy("place").orderBy(F.desc("weight"), "level")
+    common = (
+        cells.select(F.posexplode(levels).alias("place", "level"), "_weight")
+        .groupBy("place", "level")
+        .agg(F.sum("_weight").alias("weight"))
+        .withColumn("rank", F.row_number().over(by_weight))
+        .where(F.col("rank") <= _MOST_LEVELS)
+        .collect()
+    )
+    return {
+        name: sorted(row.level for row in common if row.place == place)
+        for place, name in enumerate(categories)
+    }
+
+
+def _pipeline(known: dict[str, list[str]], numbers: Sequence[str], family: str) -> Pipeline:
     levels, indexes, flags = (
-        [f"_{name}_{step}" for name in categories] for step in ("level", "index", "flags")
+        [f"_{name}_{step}" for name in known] for step in ("level", "index", "flags")
     )
+    indexers = [
+        StringIndexerModel.from_labels(labels, level, index, handleInvalid="keep")
+        for labels, level, index in zip(known.values(), levels, indexes)
+    ]
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=flags)
+    assembler = VectorAssembler(inputCols=[*flags, *numbers], outputCol="_features")
     model = GeneralizedLinearRegression(
         family=family,
         featuresCol="_features",
@@ -78,11 +106,4 @@ def _pipeline(categories: Sequence[str], numbers: Sequence[str], family: str) ->
         regParam=_RIDGE,
         tol=_TOLERANCE,
     )
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=levels, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=flags),
-            VectorAssembler(inputCols=[*flags, *numbers], outputCol="_features"),
-            model,
-        ]
-    )
+    return Pipeline(stages=[*indexers, encoder, assembler, model])

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartera.session import shuffle_partitions
-
 # Session setting: from how many rows on a key is split.
 HOT_KEY_ROWS = "spark.cartera.hotKeyRows"
 
@@ -51,7 +49,7 @@ def salted_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    pieces = shuffle_partitions(facts.sparkSession)
+    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal numbers of different types hash differently, so both sides take the facts' types.
     typed_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
     is_hot = F.xxhash64(*typed_keys).isin(list(hot))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import time_slice
+from cartera.operators.ordering import number_rows
+from cartera.operators.skew import hot_keys
 from cartera.storage.scratch import stage
 
 _BALANCE_SLICE = timedelta(days=30)
@@ -60,9 +62,10 @@ def threshold_crossings(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add a struct with the ``order`` columns of the key's previous row, or null on its first.
+    """The distinct rows, each with a struct of the ``order`` columns of its key's previous row.
 
-    ``order`` starts with a time that is never null; further columns break ties.
+    ``order`` starts with a time, and further columns break ties. The struct is null on a key's
+    first row. Neither keys nor times may be null.
     """
     return _with_neighbour(rows, keys, order, [F.asc(column) for column in order], name)
 
@@ -75,13 +78,28 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: list[Column], name: str
 ) -> DataFrame:
-    neighbour = F.lag(F.struct(*order))
+    dated = rows.withColumn("_day", F.to_date(order[0]))
+    link = _link_by_number if hot_keys(dated, [*keys, "_day"]) else _link_by_day
+    return link(dated.distinct(), keys, direction, F.struct(*order), name).select(*rows.columns, name)
+
+
+def _link_by_day(
+    rows: DataFrame, keys: Sequence[str], direction: list[Column], value: Column, name: str
+) -> DataFrame:
     in_day = Window.partitionBy(*keys, "_day").orderBy(*direction)
-    marked = rows.withColumn("_day", F.to_date(order[0])).withColumns(
-        {name: neighbour.over(in_day), "_following": F.lead("_day").over(in_day)}
+    marked = rows.withColumns(
+        {name: F.lag(value).over(in_day), "_following": F.lead("_day").over(in_day)}
     )
     # Only the first and last row of each day meet in the key's window; the others stay by day.
     is_interior = F.col(name).isNotNull() & F.col("_following").isNotNull()
     across_days = Window.partitionBy(*keys, F.when(is_interior, F.col("_day"))).orderBy(*direction)
-    linked = marked.withColumn(name, F.coalesce(name, neighbour.over(across_days)))
-    return linked.drop("_day", "_following")
+    return marked.withColumn(name, F.coalesce(name, F.lag(value).over(across_days)))
+
+
+def _link_by_number(
+    rows: DataFrame, keys: Sequence[str], direction: list[Column], value: Column, name: str
+) -> DataFrame:
+    """The dearer way, for when even one day of a key is too much for a task."""
+    numbered = number_rows(rows, [*keys, *direction], "_number")
+    shifted = numbered.select((F.col("_number") + 1).alias("_number"), *keys, value.alias(name))
+    return numbered.join(shifted, ["_number", *keys], "left")

@@ -18,8 +18,3 @@ def build_session(name: str = "cartera", settings: Mapping[str, str] | None = No
     """Get or create a session; master, memory and catalog come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the cluster has been tuned to spread a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

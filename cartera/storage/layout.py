@@ -1,13 +1,17 @@
 """File layouts that do for Parquet what an index does for a database."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartera.session import shuffle_partitions
 from cartera.storage.tables import Table
 
+_ROWS_PER_FILE = 2_000_000
+_FEWEST_FILES = 8
+
 
-def store_clustered(table: Table, rows: DataFrame, key: str, files: int | None = None) -> Table:
+def store_clustered(table: Table, rows: DataFrame, key: str) -> Table:
     """Replace the table by the rows, with each file holding one sorted range of ``key``.
 
     Equality, range and prefix filters on the key then skip the other files by their statistics,
@@ -17,6 +21,7 @@ def store_clustered(table: Table, rows: DataFrame, key: str, files: int | None =
     Ranges are used instead of hash buckets because a bucket is read by one task, however large a
     busy key makes it. Here such a key simply spans several files.
     """
+    files = max(_FEWEST_FILES, math.ceil(rows.count() / _ROWS_PER_FILE))
     spread = rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
-    ranges = spread.repartitionByRange(files or shuffle_partitions(table.spark), key, "_spread")
+    ranges = spread.repartitionByRange(files, key, "_spread")
     return table.replace(ranges.drop("_spread").sortWithinPartitions(key))

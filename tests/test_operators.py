@@ -79,10 +79,11 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(mostly_copies):
         skew.salted_join(mostly_copies, mostly_copies, ["key"], "full")
 
 
-def test_neighbours_are_found_within_and_across_days(spark):
+@pytest.mark.parametrize("span", [400, 30], ids=["quiet days", "hot days"])
+def test_neighbours_are_found_within_and_across_days(spark, span):
     draw = random.Random(1)
-    events = sorted({(draw.randrange(3), hours(draw.randrange(400)), n % 4) for n in range(200)})
-    rows = literal_rows(spark, events, "key INT, at TIMESTAMP_NTZ, tie INT")
+    events = sorted({(draw.randrange(3), hours(draw.randrange(span)), n % 4) for n in range(200)})
+    rows = literal_rows(spark, events + events[:3], "key INT, at TIMESTAMP_NTZ, tie INT")
     linked = timeline.with_previous(rows, ["key"], ["at", "tie"], "before")
     linked = timeline.with_next(linked, ["key"], ["at", "tie"], "after")
     found = {row[:3]: row[3:] for row in rows_of(linked)}
@@ -95,9 +96,11 @@ def test_neighbours_are_found_within_and_across_days(spark):
     assert found == {event: tuple(neighbours) for event, neighbours in expected.items()}
 
 
-def test_one_keys_history_is_spread_over_tasks(spark):
-    history = literal_rows(spark, [(1, hours(n)) for n in range(3_000)], "key INT, at TIMESTAMP_NTZ")
-    linked = timeline.with_previous(history, ["key"], ["at"], "before")
+@pytest.mark.parametrize("hours_apart", [2, 0], ids=["over months", "in one instant"])
+def test_one_keys_history_is_spread_over_tasks(spark, hours_apart):
+    events = [(1, hours(n * hours_apart), n) for n in range(3_000)]
+    history = literal_rows(spark, events, "key INT, at TIMESTAMP_NTZ, tie INT")
+    linked = timeline.with_previous(history, ["key"], ["at", "tie"], "before")
     assert largest_partition_share(linked) < 0.3
 
 
