@@ -51,6 +51,14 @@ def occupation_exposure(
     )
 
 
+def merged_limit_audit(cards: DataFrame, installments: DataFrame) -> DataFrame:
+    """The credit that the exposure view leaves out by counting a debtor's equal limits once."""
+    in_use = cards.join(installments.select("card_id").distinct(), "card_id", "left_semi")
+    per_limit = in_use.dropna().groupBy("debtor_id", "credit_limit")
+    merged = per_limit.agg(F.count("*").alias("merged_cards")).where("merged_cards > 1")
+    return merged.withColumn("uncounted_credit", F.expr("credit_limit * (merged_cards - 1)"))
+
+
 def card_monthly_statements(
     transactions: DataFrame, installments: DataFrame, *, as_of: datetime
 ) -> DataFrame:

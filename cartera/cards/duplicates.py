@@ -15,7 +15,7 @@ def duplicate_charges(
     """Charges that quickly repeat the previous one's card, branch and amount under a new id."""
     alike = ["card_id", "branch_id", "amount"]
     columns = ["transaction_id", *alike, "transacted_at"]
-    charges = transactions.where("amount > 0").select(*columns).dropna().distinct()
+    charges = transactions.where("amount > 0").select(*columns).dropna()
     sequenced = with_previous(charges, alike, ["transacted_at", "transaction_id"], "previous")
     repeats = sequenced.where(
         (F.col("transaction_id") != F.col("previous.transaction_id"))

@@ -128,6 +128,11 @@ def occupation_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return credit.occupation_exposure(*tables, as_of=AS_OF)
 
 
+def merged_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the exposure view understates credit because it merges cards with equal limits."""
+    return credit.merged_limit_audit(*read_tables(spark, folder, "card", "installment"))
+
+
 def card_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's statement for every finished month."""
     tables = read_tables(spark, folder, "card_transaction", "installment")

@@ -10,7 +10,8 @@ from cartera.storage.scratch import stage
 _MEASURES = ("purchase_count", "mean_amount", "mean_installments")
 
 # k-means stops once no centre moves by more than this many standard deviations.
-_TOLERANCE = 0.02
+_TOLERANCE = 0.01
+_MOST_ITERATIONS = 100
 
 
 def debtor_segments(
@@ -28,7 +29,7 @@ def debtor_segments(
         return habits.withColumn("segment", F.lit(0).cast("long"))
 
     points = habits.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, seed=seed, tol=_TOLERANCE).fit(points)
+    model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MOST_ITERATIONS).fit(points)
     segment = F.col("prediction").cast("long").alias("segment")
     return model.transform(points).select(*habits.columns, segment)
 

@@ -135,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(standing_queries()), metavar="name", help="%(choices)s")
+    names = sorted(standing_queries())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("--output", help="folder that receives the result, under the query's name")
     query.add_argument("--format", choices=FORMATS, default="parquet")
     return parser

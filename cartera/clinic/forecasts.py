@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartera.clinic.terms import paid_ids
 from cartera.functions.amounts import or_zero
 from cartera.functions.dates import age_years, moment, parse_clock_time
 from cartera.operators.regression import fit_regression
@@ -25,12 +24,8 @@ def voucher_nonpayment_risk(
     the patient's payment record bear on it. Payments of the scored vouchers only fill ``unpaid``,
     the outcome so far, and have no influence on ``risk``. Without any history the odds are even.
     """
-    outcomes = stage(
-        _first_issues(vouchers)
-        .join(paid_ids(payments).withColumn("is_paid", F.lit(True)), "voucher_id", "left")
-        .withColumn("unpaid", F.col("is_paid").isNull())
-        .withColumn("is_example", F.col("issued_at") < moment(score_from))
-    )
+    is_example = F.col("issued_at") < moment(score_from)
+    outcomes = stage(_first_issues(vouchers, payments).withColumn("is_example", is_example))
     described = _with_patient_record(outcomes, patients)
     model = fit_regression(
         described.where("is_example").withColumn("outcome", F.col("unpaid").cast("int")),
@@ -86,15 +81,18 @@ def patient_usage_forecast(
     return expected.select("patient_id", "previous_count", "actual_count", forecast)
 
 
-def _first_issues(vouchers: DataFrame) -> DataFrame:
+def _first_issues(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per voucher, from its earliest issue. Costs are coarsened so that examples fold."""
     earliest = F.min(F.struct("issued_at", "patient_id", "cost", "visit_time"))
-    issues = vouchers.dropna(subset=["voucher_id", "issued_at"])
+    paid = payments.select("voucher_id").distinct().withColumn("is_paid", F.lit(True))
     return (
-        issues.groupBy("voucher_id")
+        vouchers.dropna(subset=["voucher_id", "issued_at"])
+        .groupBy("voucher_id")
         .agg(earliest.alias("first"))
+        .join(paid, "voucher_id", "left")
         .select(
             "voucher_id",
+            F.col("is_paid").isNull().alias("unpaid"),
             "first.issued_at",
             "first.patient_id",
             F.left(parse_clock_time("first.visit_time"), F.lit(2)).alias("visit_hour"),

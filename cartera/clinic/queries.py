@@ -151,6 +151,11 @@ def unpaid_voucher_aging(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.unpaid_voucher_aging(*tables, as_of=AS_OF)
 
 
+def payment_delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each month's vouchers were paid."""
+    return receivables.payment_delay_by_month(*read_tables(spark, folder, "voucher", "payment"))
+
+
 def specialty_loss_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Unpaid billing shared among the specialties."""
     tables = read_tables(spark, folder, "voucher", "payment", "doctor_specialty")
@@ -192,6 +197,12 @@ def usage_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     return usage.usage_by_age_band(*tables, as_of=AS_OF)
 
 
+def split_usage_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People who count as low users only because they are registered more than once."""
+    tables = read_tables(spark, folder, "patient", "voucher")
+    return usage.split_usage_people(*tables, year=LAST_YEAR)
+
+
 def approx_patients_per_unit(spark: SparkSession, folder: str) -> DataFrame:
     """About how many patients each unit reached."""
     return usage.approx_patients_per_unit(*read_tables(spark, folder, "voucher", "doctor"))

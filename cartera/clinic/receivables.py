@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartera.clinic.terms import paid_ids, unpaid_vouchers
+from cartera.clinic.terms import PAYMENT_TERM, first_times, unpaid_vouchers, with_is_paid
 from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import month_start
-from cartera.operators.skew import salted_join
+from cartera.operators.membership import id_difference
 
 # Age bands of unpaid vouchers, and the last day of each.
 AGE_BANDS = {"0-30": 30, "31-90": 90, "91-365": 365}
@@ -16,8 +16,7 @@ AGE_BANDS = {"0-30": 30, "31-90": 90, "91-365": 365}
 
 def unpaid_voucher_ids(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """The voucher ids that no payment mentions. As in any set difference, null is a value."""
-    billed, paid = (rows.select("voucher_id").distinct() for rows in (vouchers, payments))
-    return billed.subtract(paid)
+    return id_difference(vouchers, payments, "voucher_id")
 
 
 def paid_vouchers_by_month(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -25,12 +24,11 @@ def paid_vouchers_by_month(vouchers: DataFrame, payments: DataFrame) -> DataFram
     billed = vouchers.select(
         "voucher_id", "doctor_id", month_start("issued_at").alias("month_start"), "cost"
     )
-    paid = paid_ids(payments).withColumn("is_paid", F.lit(True))
-    flagged = salted_join(billed, paid, ["voucher_id"], "left")
+    flagged = with_is_paid(billed, payments)
     return flagged.groupBy("doctor_id", "month_start").agg(
         F.count("*").alias("voucher_rows"),
         total("cost").alias("billed_cost"),
-        F.count("is_paid").alias("paid_rows"),
+        F.count_if("is_paid").alias("paid_rows"),
         total("cost", F.col("is_paid")).alias("paid_cost"),
     )
 
@@ -64,7 +62,7 @@ def voucher_reconciliation(vouchers: DataFrame, payments: DataFrame) -> DataFram
 def unpaid_voucher_aging(
     vouchers: DataFrame, payments: DataFrame, patients: DataFrame, *, as_of: datetime
 ) -> DataFrame:
-    """Unpaid vouchers per health plan and age band. Those issued since last year are collectable."""
+    """Unpaid vouchers per health plan and age band; those since last year are collectable."""
     unpaid = unpaid_vouchers(vouchers, payments, "patient_id", "cost", "issued_at")
     per_patient = unpaid.groupBy("patient_id", _age_band(as_of).alias("age_band")).agg(
         F.count("*").alias("voucher_rows"),
@@ -76,6 +74,27 @@ def unpaid_voucher_aging(
     return with_plans.groupBy("plan_id", "age_band").agg(*sums)
 
 
+def payment_delay_by_month(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month of issue, how many vouchers drew their first payment at once, in term or late.
+
+    A voucher counts once, from its earliest issue. Paying ahead counts as paying on the day.
+    """
+    issues = vouchers.select("voucher_id", "issued_at")
+    events = issues.unionByName(payments.select("voucher_id", "paid_at"), allowMissingColumns=True)
+    days = F.datediff("paid_at", "issued_at")
+    return (
+        first_times(events.dropna(subset="voucher_id"), "voucher_id")
+        .dropna(subset="issued_at")
+        .groupBy(month_start("issued_at").alias("month_start"))
+        .agg(
+            F.count("*").alias("vouchers"),
+            F.count_if(days <= 0).alias("paid_on_the_day"),
+            F.count_if(days.between(1, PAYMENT_TERM.days)).alias("paid_in_term"),
+            F.count_if(days > PAYMENT_TERM.days).alias("paid_late"),
+        )
+    )
+
+
 def specialty_loss_allocation(
     vouchers: DataFrame, payments: DataFrame, doctor_specialties: DataFrame
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """Business terms that several clinic jobs share."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartera.functions.amounts import Band, exact_mean, total
-from cartera.operators.skew import salted_join
+from cartera.operators.membership import with_membership
 
 # Management positions, left out of the revenue reports.
 EXCLUDED_POSITIONS = (100, 500, 600)
@@ -24,6 +25,8 @@ LATE_BANDS = (
     Band(25_001, None, Decimal("0.20")),
 )
 
+PAYMENT_TERM = timedelta(days=30)
+
 
 def billing_doctors(
     doctors: DataFrame, excluded_positions: Sequence[int] = EXCLUDED_POSITIONS
@@ -33,15 +36,21 @@ def billing_doctors(
     return doctors.where(position.isNotNull() & ~position.isin(list(excluded_positions)))
 
 
-def paid_ids(payments: DataFrame) -> DataFrame:
-    """The vouchers that any payment mentions, whatever its amount or date."""
-    return payments.select("voucher_id").dropna().distinct()
+def with_is_paid(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add ``is_paid``: whether any payment mentions the voucher, whatever its amount or date."""
+    return with_membership(vouchers, payments, "voucher_id", "is_paid")
 
 
 def unpaid_vouchers(vouchers: DataFrame, payments: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of the voucher rows that have an id, and no payment under it."""
+    """The id and the given columns of the voucher rows that have an id, and no payment under it."""
     identified = vouchers.where(F.col("voucher_id").isNotNull()).select("voucher_id", *columns)
-    return salted_join(identified, paid_ids(payments), ["voucher_id"], "left_anti")
+    return with_is_paid(identified, payments).where("NOT is_paid").drop("is_paid")
+
+
+def first_times(events: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the earliest ``issued_at`` and the earliest ``paid_at``."""
+    earliest = (F.min(time).alias(time) for time in ("issued_at", "paid_at"))
+    return events.groupBy(*keys).agg(*earliest)
 
 
 def voucher_usage(vouchers: DataFrame, *keys: str) -> DataFrame:

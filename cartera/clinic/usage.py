@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartera.clinic.patients import patient_duplicate_clusters
 from cartera.clinic.terms import usage_threshold, voucher_usage
-from cartera.functions.amounts import total
+from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import age_years, in_year, year_of
 from cartera.functions.text import empty_to_null
 from cartera.operators.sketches import distinct_estimate, distinct_sketch
@@ -77,6 +78,24 @@ def backfill_low_usage(warehouse: Warehouse, patients: DataFrame, vouchers: Data
     return years.join(counts, "data_year", "left").fillna(0)
 
 
+def split_usage_people(patients: DataFrame, vouchers: DataFrame, *, year: int) -> DataFrame:
+    """People above the low-usage threshold who pass for low users under one of their records."""
+    usage = voucher_usage(vouchers.where(in_year("issued_at", year)), "patient_id")
+    people = (
+        patient_duplicate_clusters(patients)
+        .where("cluster_size > 1")
+        .join(usage, "patient_id", "left")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.min(or_zero("voucher_count")).alias("fewest_vouchers"),
+            total("voucher_count").alias("voucher_count"),
+            total("total_cost").alias("total_cost"),
+        )
+        .withColumn("threshold", usage.agg(usage_threshold()).scalar())
+    )
+    return people.where("fewest_vouchers <= threshold AND voucher_count > threshold")
+
+
 def approx_patients_per_unit(vouchers: DataFrame, doctors: DataFrame) -> DataFrame:
     """About how many patients each unit reached per year and, under a null year, in all.
 

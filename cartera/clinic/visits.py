@@ -40,7 +40,7 @@ def doctor_referral_rank(
     vouchers: DataFrame, *, within: timedelta = timedelta(days=30), iterations: int = 10
 ) -> DataFrame:
     """PageRank of the doctors over handovers: consecutive visits of a patient to two doctors."""
-    visits = vouchers.select("patient_id", "doctor_id", "issued_at").dropna().distinct()
+    visits = vouchers.select("patient_id", "doctor_id", "issued_at").dropna()
     steps = with_previous(visits, ["patient_id"], ["issued_at", "doctor_id"], "before")
     handovers = steps.where(
         (F.col("doctor_id") != F.col("before.doctor_id"))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartera.functions.amounts import or_zero, total
-from cartera.operators.skew import hot_keys, salted_join
+from cartera.operators.skew import SALT, copy_for, deal_out, hot_keys, salted_join
 from cartera.storage.scratch import Scratch, stage
 
+_SOURCE = ["source"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label nodes with the least node they are connected to, given a two-column edge list.
@@ -56,37 +58,44 @@ def page_rank(edges: DataFrame, *, iterations: int, damping: float = 0.85) -> Da
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``; the scores add up to 1. A node
     without outgoing edges passes its score evenly to all nodes.
 
-    Only what each node received along edges is carried from pass to pass. The rest of a score is
-    the same for every node, and follows from a sum observed while the pass is written.
+    The edges are partitioned once and cached over their staged files, so a pass moves only scores
+    and a lost executor's edges are simply read again. A pass keeps what each node received along
+    edges. The rest of a score is the same for all nodes, and follows from the sum of the former.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(edges)
         nodes = scratch.stage(_weighted_degrees(edges))
         node_count = max(nodes.count(), 1)
-        hubs = hot_keys(edges, ["source"])
-        sources = nodes.select(F.col("node").alias("source"), "weight_out")
-        shares = scratch.stage(
-            salted_join(edges, sources, ["source"], hot=hubs).select(
-                "source", "target", (F.col("weight") / F.col("weight_out")).alias("share")
-            )
-        )
-
-        def score(floor: float) -> Column:
-            return or_zero("received") * damping + floor
-
-        floor = 1 / node_count
-        inflow = sources.select("source", F.lit(0.0).alias("received")).limit(0)
-        for _ in range(iterations):
-            flows = salted_join(shares, inflow, ["source"], "left", hot=hubs)
-            arriving = flows.groupBy(F.col("target").alias("source")).agg(
-                F.sum(score(floor) * F.col("share")).alias("received")
-            )
-            passed_on = Observation()
-            inflow = scratch.stage(arriving.observe(passed_on, total("received").alias("sum")))
-            floor = (1 - damping * passed_on.get["sum"]) / node_count
-
+        hubs = hot_keys(edges, _SOURCE)
+        shares = _partitioned_shares(edges, nodes, hubs).persist()
+        try:
+            base = 1 / node_count
+            inflow = edges.select("source", F.lit(0.0).alias("received")).limit(0)
+            for _ in range(iterations):
+                scores = copy_for(shares, inflow, _SOURCE, hubs)
+                flows = shares.join(scores, [*_SOURCE, SALT], "left")
+                arriving = flows.groupBy(F.col("target").alias("source")).agg(
+                    F.sum(_score(base, damping) * F.col("share")).alias("received")
+                )
+                passed_on = Observation()
+                inflow = scratch.stage(arriving.observe(passed_on, total("received").alias("sum")))
+                base = (1 - damping * passed_on.get["sum"]) / node_count
+        finally:
+            shares.unpersist()
         ranked = nodes.join(inflow.withColumnRenamed("source", "node"), "node", "left")
-        return stage(ranked.select(*nodes.columns, score(floor).alias("score")))
+        return stage(ranked.select(*nodes.columns, _score(base, damping).alias("score")))
+
+
+def _score(base: float, damping: float) -> Column:
+    return or_zero("received") * damping + base
+
+
+def _partitioned_shares(edges: DataFrame, nodes: DataFrame, hubs: list[int]) -> DataFrame:
+    """Each edge's share of its source's weight, with the edges of a hub spread over the tasks."""
+    dealt = deal_out(edges, _SOURCE, hubs).repartition(*_SOURCE, SALT)
+    sources = copy_for(dealt, nodes.withColumnRenamed("node", "source"), _SOURCE, hubs)
+    share = (F.col("weight") / F.col("weight_out")).alias("share")
+    return dealt.join(sources, [*_SOURCE, SALT], "left").select("source", SALT, "target", share)
 
 
 def _weighted_degrees(edges: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ can't when one side was just aggregated on the join key, which is the usual case
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session setting: from how many rows on a key is split.
 HOT_KEY_ROWS = "spark.cartera.hotKeyRows"
 
+SALT = "_salt"
+
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 1_000
@@ -48,14 +50,30 @@ def salted_join(
     hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, list(keys), how)
+    dealt = deal_out(facts, keys, hot)
+    return dealt.join(copy_for(dealt, lookup, keys, hot), [*keys, SALT], how).drop(SALT)
 
-    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal numbers of different types hash differently, so both sides take the facts' types.
-    typed_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
-    is_hot = F.xxhash64(*typed_keys).isin(list(hot))
+
+def deal_out(facts: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Add a salt that divides the rows of each hot key among the tasks, and is 0 for the rest."""
     # The source partition separates identical rows, and is the same when a task is run again.
-    piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(pieces))
-    dealt = facts.withColumn("_salt", F.when(is_hot, piece).otherwise(0))
-    last_piece = F.when(is_hot, pieces - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_piece)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(_pieces(facts)))
+    return facts.withColumn(SALT, F.when(_is_hot(facts, keys, hot), piece).otherwise(0))
+
+
+def copy_for(
+    dealt: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> DataFrame:
+    """Repeat each lookup row under every salt that its key has among the dealt facts."""
+    last_piece = F.when(_is_hot(dealt, keys, hot), _pieces(dealt) - 1).otherwise(0)
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+
+
+def _pieces(facts: DataFrame) -> int:
+    return int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_hot(facts: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Equal numbers of different types hash differently, so keys take the types of the facts."""
+    typed_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    return F.xxhash64(*typed_keys).isin(list(hot))

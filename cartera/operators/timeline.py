@@ -80,7 +80,8 @@ def _with_neighbour(
 ) -> DataFrame:
     dated = rows.withColumn("_day", F.to_date(order[0]))
     link = _link_by_number if hot_keys(dated, [*keys, "_day"]) else _link_by_day
-    return link(dated.distinct(), keys, direction, F.struct(*order), name).select(*rows.columns, name)
+    linked = link(dated.distinct(), keys, direction, F.struct(*order), name)
+    return linked.select(*rows.columns, name)
 
 
 def _link_by_day(

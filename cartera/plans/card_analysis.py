@@ -9,6 +9,7 @@ from cartera.cards.adjustment import adjusted_transactions
 from cartera.cards.analysis import rebuild_analysis
 from cartera.operators.constraints import Validation
 from cartera.plans.readback import object_counts
+from cartera.plans.steps import side_by_side
 from cartera.sources.inputs import read_tables
 from cartera.storage.warehouse import Warehouse
 
@@ -36,11 +37,13 @@ def run_card_analysis(input_folder: str, warehouse: Warehouse) -> Release:
     exposure = warehouse.publish_private("debtor_exposure", views.debtor_exposure_query(aliases))
     warehouse.publish_view("debtor_exposure", views.debtor_exposure_query(sources))
 
-    analysis, load = rebuild_analysis(warehouse, adjusted_transactions(transactions, code_list))
-
-    layouts.store_cards_by_debtor(warehouse, cards)
-    layouts.store_installments_by_card(warehouse, installments)
-    layouts.store_occupations_by_name(warehouse, code_list)
+    (analysis, load), *_ = side_by_side(
+        spark,
+        lambda: rebuild_analysis(warehouse, adjusted_transactions(transactions, code_list)),
+        lambda: layouts.store_cards_by_debtor(warehouse, cards),
+        lambda: layouts.store_installments_by_card(warehouse, installments),
+        lambda: layouts.store_occupations_by_name(warehouse, code_list),
+    )
 
     objects = object_counts(
         spark,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartera.clinic import billing
 from cartera.plans.readback import report_counts
+from cartera.plans.steps import side_by_side
 from cartera.sources.inputs import read_tables
 from cartera.storage.delivery import deliver_parquet
 from cartera.storage.warehouse import Warehouse
@@ -25,13 +26,20 @@ def run_clinic_billing(input_folder: str, warehouse: Warehouse, as_of: datetime)
     doctors, specialties, patients = read_tables(
         spark, input_folder, "doctor", "doctor_specialty", "patient"
     )
-    revenue = billing.doctor_revenue(doctors, vouchers, code_list, as_of=as_of)
-    losses = billing.specialty_losses(vouchers, payments, specialties, code_list, as_of=as_of)
-    low_usage = billing.low_usage_patients(patients, vouchers, code_list, as_of=as_of)
-    outputs = {
-        "doctor_revenue": billing.store_doctor_revenue(warehouse, revenue).read(),
-        "specialty_losses": deliver_parquet(losses, warehouse.folder, "specialty_losses"),
-        "low_usage_patients": billing.store_low_usage_patients(warehouse, low_usage).read(),
-    }
+
+    def doctor_revenue() -> DataFrame:
+        report = billing.doctor_revenue(doctors, vouchers, code_list, as_of=as_of)
+        return billing.store_doctor_revenue(warehouse, report).read()
+
+    def specialty_losses() -> DataFrame:
+        report = billing.specialty_losses(vouchers, payments, specialties, code_list, as_of=as_of)
+        return deliver_parquet(report, warehouse.folder, "specialty_losses")
+
+    def low_usage_patients() -> DataFrame:
+        report = billing.low_usage_patients(patients, vouchers, code_list, as_of=as_of)
+        return billing.store_low_usage_patients(warehouse, report).read()
+
+    steps = doctor_revenue, specialty_losses, low_usage_patients
+    outputs = {step.__name__: rows for step, rows in zip(steps, side_by_side(spark, *steps))}
     data_year = F.lit(as_of.year - 1).cast("long").alias("data_year")
     return report_counts(spark, outputs).select(data_year, "*")

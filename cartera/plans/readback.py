@@ -11,7 +11,8 @@ from cartera.sources.literals import literal_rows
 
 def report_counts(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
     """``report`` and ``row_count``, counted now so that a later run cannot change them."""
-    return literal_rows(spark, list(_row_counts(reports).items()), "report STRING, row_count BIGINT")
+    counts = list(_row_counts(reports).items())
+    return literal_rows(spark, counts, "report STRING, row_count BIGINT")
 
 
 def object_counts(spark: SparkSession, **objects_by_kind: Mapping[str, str]) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.functions.dates import now
 from cartera.plans.readback import report_counts
+from cartera.plans.steps import side_by_side
 from cartera.rentals import reports
 from cartera.sources.inputs import read_tables
 from cartera.storage.delivery import deliver_parquet
@@ -49,5 +51,5 @@ def run_rental_reports(
             properties, min_avg_rent=parameters.min_avg_rent
         ),
     }
-    delivered = {name: deliver_parquet(rows, output_folder, name) for name, rows in planned.items()}
-    return report_counts(spark, delivered)
+    deliveries = (partial(deliver_parquet, planned[name], output_folder, name) for name in planned)
+    return report_counts(spark, dict(zip(planned, side_by_side(spark, *deliveries))))

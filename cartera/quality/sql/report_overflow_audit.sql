@@ -1,0 +1,7 @@
+SELECT 'rent' AS printed_column, count(*) AS overflowing_rows FROM rental_property WHERE abs(rent) >= 1e9
+UNION ALL SELECT 'common_fee', count(*) FROM rental_property WHERE abs(common_fee) >= 1e9
+UNION ALL SELECT 'doctor_id', count(*) FROM doctor WHERE abs(doctor_id) >= 1e8
+UNION ALL SELECT 'base_salary', count(*) FROM doctor WHERE abs(base_salary) >= 1e8
+UNION ALL SELECT 'patient_id', count(*) FROM patient WHERE abs(patient_id) >= 1e8
+UNION ALL SELECT 'cost', count(*) FROM voucher WHERE abs(cost) >= 1e8
+UNION ALL SELECT 'debtor_id', count(*) FROM debtor WHERE abs(debtor_id) >= 1e8

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import zip_longest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,22 +98,21 @@ def monthly_active_leases(leases: DataFrame, *, as_of: datetime) -> DataFrame:
 
 def _class_stays(leases: DataFrame, as_of: datetime) -> DataFrame:
     """Per lease and class it reaches: the first month it counts there and the first it doesn't."""
-    entries = [
-        _next_month_start(F.col("started_at") + F.lit(timedelta(days=days)))
-        for days in TENURE_CLASSES.values()
-    ]
+    entries = {
+        f"entry_{place}": _next_month_start(F.col("started_at") + F.lit(timedelta(days=days)))
+        for place, days in enumerate(TENURE_CLASSES.values())
+    }
     stop = F.least(_next_month_start(F.col("ended_at")), month_number(moment(as_of)) + 1)
     stays = [
         F.struct(
             F.lit(status).alias("status"),
-            enters.alias("enters"),
-            F.least(moves_up, stop).alias("leaves"),
-        )
-        for status, enters, moves_up in zip_longest(
-            TENURE_CLASSES, entries, entries[1:], fillvalue=stop
+            F.col(enters).alias("enters"),
+            F.least(moves_on, "stop").alias("leaves"),
         )
+        for status, (enters, moves_on) in zip(TENURE_CLASSES, pairwise([*entries, "stop"]))
     ]
-    return leases.select(F.inline(F.array(*stays))).where("enters < leaves")
+    dated = leases.withColumns({**entries, "stop": stop})
+    return dated.select(F.inline(F.array(*stays))).where("enters < leaves")
 
 
 def _next_month_start(time: Column) -> Column:

@@ -50,6 +50,11 @@ def lease_renewal_tenure(spark: SparkSession, folder: str) -> DataFrame:
     return tenancies.lease_renewal_tenure(read_table(spark, folder, "lease"), as_of=AS_OF)
 
 
+def upcoming_sale_commitments(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenants whose stay reaches ten years within the coming year."""
+    return tenancies.upcoming_sale_commitments(read_table(spark, folder, "lease"), as_of=AS_OF)
+
+
 def lease_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Properties let to two tenants at once."""
     return tenancies.lease_overlaps(read_table(spark, folder, "lease"))

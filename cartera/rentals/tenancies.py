@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartera.functions.dates import moment, whole_days_between
+from cartera.functions.dates import is_before, moment, whole_days_between
 from cartera.functions.text import empty_to_null
 from cartera.operators.intervals import merge_intervals, overlapping_intervals
 from cartera.operators.skew import salted_join
-from cartera.rentals.terms import tenure_status
+from cartera.rentals.terms import TENURE_CLASSES, tenure_status
 
 RENEWAL_GAP = timedelta(hours=24)
 
@@ -42,6 +42,18 @@ def lease_renewal_tenure(
     return measured.withColumn("status", tenure_status("tenure_days"))
 
 
+def upcoming_sale_commitments(
+    leases: DataFrame, *, as_of: datetime, notice: timedelta = timedelta(days=365)
+) -> DataFrame:
+    """The present stays that will be due a sale commitment within ``notice``, if they go on."""
+    due_after = F.lit(timedelta(days=max(TENURE_CLASSES.values())))
+    stays = lease_renewal_tenure(leases, as_of=as_of).where(F.col("tenancy_end") == moment(as_of))
+    dated = stays.select(
+        *_PARTIES, "tenancy_start", (F.col("tenancy_start") + due_after).alias("due_at")
+    )
+    return dated.where((F.col("due_at") > moment(as_of)) & is_before("due_at", as_of + notice))
+
+
 def lease_overlaps(leases: DataFrame) -> DataFrame:
     """Pairs of tenants who held the same property at once, and the first moment they did.
 

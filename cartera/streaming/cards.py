@@ -69,7 +69,7 @@ class AdjustmentFeed(Feed):
         return self.table.read().drop("batch_id")
 
     def _last_id_before(self, batch_id: int) -> int:
-        """Read back from the latest earlier batch, so that the cost does not grow with the table."""
+        """Read back from the latest earlier batch, so the cost does not grow with the table."""
         earlier = (stored for stored in self.table.partitions() if stored < batch_id)
         for stored in sorted(earlier, reverse=True):
             (last_id,) = self.table.read_partitions([stored]).agg(F.max("analysis_id")).first()

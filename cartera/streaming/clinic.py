@@ -1,12 +1,12 @@
 """Feeds from the clinic's vouchers and payments."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.clinic.revenue import repriced_patients
-from cartera.clinic.terms import LATE_AFTER, LATE_BANDS, billing_doctors
+from cartera.clinic.terms import LATE_AFTER, LATE_BANDS, PAYMENT_TERM, billing_doctors, first_times
 from cartera.functions.amounts import tiered_uplift
 from cartera.functions.dates import moment, now, year_of
 from cartera.operators.skew import salted_join
@@ -17,8 +17,6 @@ from cartera.storage.warehouse import Warehouse
 from cartera.streaming.feed import Feed
 from cartera.streaming.ledger import Ledger
 
-PAYMENT_TERM = timedelta(days=30)
-
 
 class DoctorRevenueFeed(Feed):
     """Each billing doctor's voucher rows and revenue per year.
@@ -127,5 +125,4 @@ class OverdueVoucherFeed(Feed):
 
     @staticmethod
     def _earliest_times(stored: DataFrame, events: DataFrame) -> DataFrame:
-        per_voucher = stored.unionByName(events).groupBy("id_block", "voucher_id")
-        return per_voucher.agg(*(F.min(time).alias(time) for time in ("issued_at", "paid_at")))
+        return first_times(stored.unionByName(events), "id_block", "voucher_id")

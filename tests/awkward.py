@@ -14,12 +14,16 @@ CARDS = range(7_000_000_000_000, 7_000_000_000_030)
 
 _NAMES = ["Ana", " ana ", "ANA", "Peña", "o'dalvo-sur", 'di "lo"; ya', "dos\nlíneas\r\n", "", "\\"]
 _SURNAMES = [*_NAMES, *(f"Apellido{number}" for number in range(25))]
-_TIMES = ["17:15", "17:16", "9:00", "09:00", " 19:00", "18.30", "24:00", "23:59", "18:00\n", "", " "]
+_TIMES = [
+    *("17:15", "17:16", "9:00", "09:00", " 19:00"),
+    *("18.30", "24:00", "23:59", "18:00\n", "", " "),
+]
 _BANK_DATES = [
     *("07-10-2025", " 7-1-2025 ", "29-02-2024", "1-1-0001", "10-10-1582", "31-12-9999"),
     *("29-02-2025", "31-04-2025", "2025-03-04", "7-10-25", "7/10/2025", "0-1-2025", "1-1-0000"),
     *("07-10-2025\n", "\t07-10-2025", "٠٧-١٠-٢٠٢٥", "", "  "),
 ]
+_BIRTHS = ["1996-10-07 23:00", "1996-10-07", "1996-10-08", "2024-02-29", "2027-10-07", "2026-10-08"]
 _COSTS = [-7, 0, 1, 14_999, 15_000, 15_010, 25_000, 25_001, 30_003, 99_999_999]
 _AMOUNTS = [-90_000, 0, 100_000, 199_999, 200_000, 200_010, 300_000, 300_001, 500_000, 500_001]
 
@@ -28,14 +32,16 @@ _TURNING_POINTS = [
     *("2024-01-01", "2025-01-01", "2025-02-01", "2025-10-07", "2026-01-01", "2026-07-01"),
     *("2026-07-09", "2026-10-01", "2026-10-07 15:00", "2025-09-07"),
 ]
-_SECONDS_OFF = [0, 0, 0, 0.5, 1, -1, 120, 121, 600, -600, 601, 43_200, 86_400, 2_592_000, -2_592_000]
+_DAY = 86_400
+_OFFSETS = [0, 0, 0, 0.5, 1, -1, 120, 121, 600, -600, 601, _DAY / 2, _DAY, 30 * _DAY, -30 * _DAY]
 
+_ADDRESSES = ["av. o'dalvo-sur", "A" * 200, "Ángulo", " Av", "C" * 201, "calle", "Paseo", "", None]
 _CODE_LISTS = {
     "job_position": ["Jefe", "Médico ATENCIÓN", "atencion", "atención", "Preatención", None],
     "unit": ["área médico-quirúrgica o'dalvo", " SALA  de_día 3B ", "", None],
     "specialty": ["Cirugía", "CIRUGÍA", "Cirugía", "Cirugía ", "", None],
     "occupation": ["Ingeniero civil", " ingeniero", "Ingeniera", "Técnico", "", None],
-    "branch": ["av. o'dalvo-sur", "A" * 200, "Ángulo", " Av", "C" * 201, "calle", "Paseo", "", None],
+    "branch": _ADDRESSES,
 }
 _PLANS = [("Uno", "F"), ("", "I"), (None, "I"), ("Dos", "P"), ("Tres", "i"), ("Cuatro", "")]
 _SYSTEMS = [("Fondo", "F"), ("Privado", "I"), ("Privado", "I"), ("", "P"), ("Otro", "P"), ("-", "")]
@@ -54,7 +60,7 @@ class _Draws(random.Random):
         return self.sample(repeated, len(repeated))
 
     def time(self) -> datetime:
-        return at(self.choice(_TURNING_POINTS)) + timedelta(seconds=self.choice(_SECONDS_OFF))
+        return at(self.choice(_TURNING_POINTS)) + timedelta(seconds=self.choice(_OFFSETS))
 
     def lease_time(self) -> datetime:
         days_back = self.choice([-400, 0, 0, 1, 182, 365, 1_825, 3_650, 10_000, 100_000])
@@ -114,7 +120,7 @@ def _rentals(draw: _Draws) -> dict[str, list[dict]]:
 
 
 def _clinic(draw: _Draws) -> dict[str, list[dict]]:
-    births = ["1996-10-07 23:00", "1996-10-07", "1996-10-08", "2024-02-29", "2027-10-07", "2026-10-08"]
+    salaries = [50, -10, *_COSTS]
     vouchers = draw.rows(
         600,
         voucher_id=[*range(-3, 250), *range(2**40, 2**41, 2**36 + 2**20)],
@@ -131,10 +137,10 @@ def _clinic(draw: _Draws) -> dict[str, list[dict]]:
     practised = {(draw.choice(PEOPLE), draw.choice(_codes(6))) for _ in range(100)}
     return {
         "doctor": _people(
-            draw, "doctor_id", unit_id=_codes(4), position_id=_codes(6), base_salary=[50, -10, *_COSTS]
+            draw, "doctor_id", unit_id=_codes(4), position_id=_codes(6), base_salary=salaries
         ),
         "doctor_specialty": [{"doctor_id": id_, "specialty_id": code} for id_, code in practised],
-        "patient": _people(draw, "patient_id", born_at=list(map(at, births)), plan_id=_codes(6)),
+        "patient": _people(draw, "patient_id", born_at=list(map(at, _BIRTHS)), plan_id=_codes(6)),
         "voucher": draw.with_copies(vouchers),
         "payment": draw.with_copies(payments),
     }

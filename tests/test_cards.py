@@ -53,7 +53,8 @@ def test_cards_with_equal_limits_merge_in_the_exposure_view(spark, tmp_path):
 
 def test_a_rebuild_numbers_from_one_again(spark, warehouse, candidates):
     rebuild_analysis(warehouse, candidates(purchase(1), purchase(2), purchase(3)))
-    alias, load = rebuild_analysis(warehouse, candidates(purchase(9, 300_001), purchase(8, 199_999)))
+    later = candidates(purchase(9, 300_001), purchase(8, 199_999))
+    alias, load = rebuild_analysis(warehouse, later)
     assert load.accepted
     assert rows_of(spark.table(alias)) == [(1, 9, None, 300_001, None, "Av. O'Dalvo", 321_001)]
 
@@ -137,7 +138,9 @@ def test_changes_of_one_instant_apply_together(table):
 
 def test_a_double_charge_is_found_across_midnight_but_a_resent_row_is_not(table):
     times = [(1, "01 23:59:00"), (1, "01 23:59:00"), (2, "02 00:01:00"), (3, "02 00:03:01")]
-    charges = (purchase(1, transaction_id=n, transacted_at=at(f"2025-01-{time}")) for n, time in times)
+    charges = (
+        purchase(1, transaction_id=id_, transacted_at=at(f"2025-01-{time}")) for id_, time in times
+    )
     found = duplicates.duplicate_charges(table("card_transaction", *charges))
     assert rows_of(found, "transaction_id", "previous_id", "gap_seconds") == [(2, 1, 120)]
 

@@ -45,9 +45,14 @@ def voucher(voucher_id, issued="2025-06-01", recorded="2025-06-01", **others):
 
 def test_revenue_runs_to_the_last_second_of_last_year(table):
     doctor = {"given_name": "Ana", "surname": "Peña", "unit_id": 1, "check_digit": "k"}
-    doctors = table("doctor", doctor | {"doctor_id": 1, "position_id": 2}, doctor | {"doctor_id": 2})
+    doctors = table(
+        "doctor", doctor | {"doctor_id": 1, "position_id": 2}, doctor | {"doctor_id": 2}
+    )
     vouchers = table(
-        "voucher", voucher(1, "2025-12-31 23:59:59"), voucher(2, "2026-01-01"), voucher(3, doctor_id=2)
+        "voucher",
+        voucher(1, "2025-12-31 23:59:59"),
+        voucher(2, "2026-01-01"),
+        voucher(3, doctor_id=2),
     )
     report = billing.doctor_revenue(doctors, vouchers, table("code_list", *CODES), as_of=AS_OF)
     assert rows_of(report) == [(" 00.000.001-k", "ANA PEÑA ", "        $100", "Pabellón O'Dalvo")]
@@ -96,7 +101,9 @@ def test_the_raise_view_takes_parameters_and_is_evaluated_on_each_read(spark, wa
     doctors.append(doctor(1))
     assert values_of(spark.table(view), "raised_salary") == ["$         58"]
 
-    views.publish_doctor_raise(warehouse, doctors.name, code_list.name, keyword="D'A", rate=Decimal(1))
+    views.publish_doctor_raise(
+        warehouse, doctors.name, code_list.name, keyword="D'A", rate=Decimal(1)
+    )
     assert values_of(spark.table(view), "raised_salary") == ["$        100"]
 
 
@@ -182,7 +189,8 @@ def test_reloading_open_years_leaves_the_files_of_closed_ones(warehouse, table):
     stored = dict(rows_of(archive.summary(), "issue_year", "voucher_rows"))
     assert stored == {2024: 1, 2025: 2, None: 1}
     assert data_files(f"{archive.table.location}/issue_year=2024") == closed
-    assert "PartitionFilters: [isnotnull(issue_year" in plan_of(archive.table.read_partitions([2025]))
+    one_year = archive.table.read_partitions([2025])
+    assert "PartitionFilters: [isnotnull(issue_year" in plan_of(one_year)
 
 
 def test_a_full_load_replaces_the_undated_rows_too(warehouse, table):
@@ -217,7 +225,8 @@ def test_a_merge_that_lost_files_midway_is_repaired_by_its_rerun(open_warehouse,
 
     restarted = stores.CurrentVouchers(open_warehouse(), SMALL_BLOCKS)
     restarted.merge(correction, 2)
-    assert sorted(rows_of(restarted.read(), "voucher_id", "cost")) == [(1, 100), (2, 200), (15, 100)]
+    stored = rows_of(restarted.read(), "voucher_id", "cost")
+    assert sorted(stored) == [(1, 100), (2, 200), (15, 100)]
     assert data_files(f"{current.table.location}/id_block=1") == other_block
 
 

@@ -95,7 +95,8 @@ def test_rents_that_were_hidden_are_estimated_far_better_than_by_the_median(spar
 def test_every_property_gets_a_positive_estimate_from_its_traits_alone(table):
     known = [{"district_id": 1, "rent": 100}, {"district_id": 2, "rent": 400}]
     unpriced = [{"district_id": 1, "rent": -5}, {"district_id": 9, "type_code": "Z"}, {}]
-    estimates = values_of(rent_estimate(table("rental_property", *known, *unpriced)), "estimated_rent")
+    properties = table("rental_property", *known, *unpriced)
+    estimates = values_of(rent_estimate(properties), "estimated_rent")
     assert estimates == pytest.approx([100, 400, 100, 200, 200], rel=0.01)
     unlabelled = rent_estimate(table("rental_property", *unpriced))
     assert values_of(unlabelled, "estimated_rent") == [None] * 3
@@ -110,7 +111,9 @@ def test_nonpayment_risk_ranks_and_is_calibrated_on_later_vouchers(spark, sample
 
 
 def test_every_later_voucher_is_scored_without_a_look_at_its_payments(spark, awkward_folder):
-    vouchers, payments, patients = read_tables(spark, awkward_folder, "voucher", "payment", "patient")
+    vouchers, payments, patients = read_tables(
+        spark, awkward_folder, "voucher", "payment", "patient"
+    )
     scored = voucher_nonpayment_risk(vouchers, payments, patients, score_from=NEW_YEAR)
     assert_matches_sql(
         scored.drop("risk"),
@@ -132,7 +135,8 @@ def test_every_later_voucher_is_scored_without_a_look_at_its_payments(spark, awk
 @pytest.mark.parametrize("years", [(2026,), (2025, 2026)])
 def test_risk_is_a_constant_when_there_is_nothing_to_learn(table, years):
     vouchers = table("voucher", *({"voucher_id": y, "issued_at": at(f"{y}-01-01")} for y in years))
-    scored = voucher_nonpayment_risk(vouchers, table("payment"), table("patient"), score_from=NEW_YEAR)
+    inputs = vouchers, table("payment"), table("patient")
+    scored = voucher_nonpayment_risk(*inputs, score_from=NEW_YEAR)
     (risk,) = values_of(scored, "risk")
     assert 0 <= risk <= 1
 
@@ -224,8 +228,8 @@ def test_purchases_are_judged_by_the_habits_of_their_own_card(table):
         purchase(2, card_id=1, hour=3),
         purchase(3, card_id=3, branch_id=2),
     ]
-    first_use, no_branch = purchase(4, card_id=4), purchase(5, card_id=3) | {"branch_id": None}
-    transactions = table("card_transaction", *ordinary, *planted, *planted, first_use, no_branch, {})
+    harmless = [purchase(4, card_id=4), purchase(5, card_id=3) | {"branch_id": None}, {}]
+    transactions = table("card_transaction", *ordinary, *planted, *planted, *harmless)
 
     found = unusual_transactions(transactions, table("card", {"card_id": 1}), min_score=2.5)
     assert rows_of(found, "unusual_rank", "transaction_id", "main_reason") == [

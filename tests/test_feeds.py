@@ -75,10 +75,11 @@ def test_interrupted_numbering_has_no_gaps_and_rises_with_the_batches(interrupte
     assert ids == list(range(1, len(ids) + 1))
     broken = values_of(feed.quarantine.read(), "broken_rules")
     assert {"card_null", "card_digits", "amount_digits", "card_null,address_length"} <= set(broken)
-    listed = {row["code_id"] for row in awkward_tables()["code_list"] if row["list_name"] == "branch"}
+    tables = awkward_tables()
+    listed = {row["code_id"] for row in tables["code_list"] if row["list_name"] == "branch"}
     assert len(ids) + len(broken) == sum(
         (row.get("amount") or 0) >= 200_000 and row["branch_id"] in listed
-        for row in awkward_tables()["card_transaction"]
+        for row in tables["card_transaction"]
     )
 
 

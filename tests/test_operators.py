@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartera.operators import constraints, graph, intervals, ordering, sketches, skew, timeline
+from cartera.operators.membership import id_difference, with_membership
 from cartera.sources.literals import literal_rows
 from tests.support import at, bag, largest_partition_share, plan_of, rows_of, values_of
 
@@ -59,7 +60,8 @@ def test_sorting_spreads_identical_rows(mostly_copies):
 def test_a_salted_join_equals_the_plain_one(spark, how):
     keys = [1] * 60 + [None] * 40 + [9] * 30 + [2, 3, 4]
     facts = literal_rows(spark, [(key, n % 7) for n, key in enumerate(keys)], "key INT, x INT")
-    lookup = literal_rows(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key BIGINT, y STRING")
+    entries = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    lookup = literal_rows(spark, entries, "key BIGINT, y STRING")
     assert len(skew.hot_keys(facts, ["key"])) == 3
     assert bag(skew.salted_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
 
@@ -79,6 +81,18 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(mostly_copies):
         skew.salted_join(mostly_copies, mostly_copies, ["key"], "full")
 
 
+@pytest.mark.parametrize("null_is_member", [False, True])
+def test_packed_ids_behave_like_sets_over_the_whole_range(spark, null_is_member):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, 2**63 - 2, None]
+    members = {*ids[:-1:3], *([None] if null_is_member else [])}
+    rows = literal_rows(spark, [(id_,) for id_ in ids * 2], "id BIGINT")
+    listed = literal_rows(spark, [(id_,) for id_ in [*members, 999] * 2], "id BIGINT")
+
+    flags = bag(with_membership(rows, listed, "id", "is_listed"))
+    assert flags == {(id_, id_ is not None and id_ in members): 2 for id_ in ids}
+    assert bag(id_difference(rows, listed, "id")) == {(id_,): 1 for id_ in set(ids) - members}
+
+
 @pytest.mark.parametrize("span", [400, 30], ids=["quiet days", "hot days"])
 def test_neighbours_are_found_within_and_across_days(spark, span):
     draw = random.Random(1)
@@ -132,7 +146,8 @@ def test_intervals_unite_up_to_the_gap_after_the_latest_end(spark):
         [(1, hours(start), hours(end), 1) for start, end in spans],
         "key INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ, n INT",
     )
-    merged = intervals.merge_intervals(rows, ["key"], "a", "b", gap=timedelta(hours=2), totals=["n"])
+    gap = timedelta(hours=2)
+    merged = intervals.merge_intervals(rows, ["key"], "a", "b", gap=gap, totals=["n"])
     assert sorted(rows_of(merged)) == [(1, hours(0), hours(13), 4), (1, hours(16), hours(30), 3)]
 
 
@@ -143,8 +158,8 @@ def test_overlaps_equal_those_of_all_pairs(spark, monkeypatch):
     spans = [(n % 2, n, a, a + draw.choice([1, 1, 2, 5, 150])) for n, a in enumerate(starts)]
     rows = literal_rows(spark, spans, "key INT, id INT, a INT, b INT")
     pairs = intervals.overlapping_intervals(rows, ["key"], "a", "b")
-    found = rows_of(pairs.selectExpr("least(earlier.id, later.id)", "greatest(earlier.id, later.id)"))
-    assert sorted(found) == [
+    found = rows_of(pairs.selectExpr("earlier.id AS one", "later.id AS other"))
+    assert sorted((min(pair), max(pair)) for pair in found) == [
         (x[1], y[1])
         for x, y in combinations(spans, 2)
         if x[0] == y[0] and max(x[2], y[2]) < min(x[3], y[3])
@@ -173,7 +188,8 @@ def test_page_rank_equals_the_textbook_iteration(spark):
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
 
     rows = [(*edge, weight) for edge, weight in weights.items()]
-    ranks = graph.page_rank(literal_rows(spark, rows, "source INT, target INT, weight INT"), iterations=4)
+    edges = literal_rows(spark, rows, "source INT, target INT, weight INT")
+    ranks = graph.page_rank(edges, iterations=4)
     assert dict(rows_of(ranks, "node", "score")) == pytest.approx(scores)
 
 
@@ -200,7 +216,8 @@ def test_validation_counts_rules_and_bad_rows(spark):
     rows = literal_rows(spark, values, "key INT, text STRING")
     stored = literal_rows(spark, [(7,), (8,), (8,)], "key INT")
 
-    validation = constraints.validate(rows, [*row_rules, constraints.Unique("twice", "key")], stored)
-    assert validation == constraints.Validation(7, 3, {"no_key": 2, "wide": 1, "long": 1, "twice": 3})
+    rules = [*row_rules, constraints.Unique("twice", "key")]
+    violations = {"no_key": 2, "wide": 1, "long": 1, "twice": 3}
+    assert constraints.validate(rows, rules, stored) == constraints.Validation(7, 3, violations)
     broken = values_of(rows.select(constraints.broken_rules(row_rules).alias("rules")), "rules")
     assert broken == [None, None, None, "no_key,long", "no_key", "wide", None]

@@ -60,7 +60,8 @@ def test_a_restarted_close_keeps_nothing_old_and_stores_in_order(sample_folder,
     with stopped_after_write(1):
         run_clinic_billing(sample_folder, open_warehouse(), at("2025-03-01"))
     warehouse = open_warehouse()
-    counts = dict(rows_of(run_clinic_billing(sample_folder, warehouse, AS_OF), "report", "row_count"))
+    summary = run_clinic_billing(sample_folder, warehouse, AS_OF)
+    counts = dict(rows_of(summary, "report", "row_count"))
 
     columns = "calculation_year", "total_cost", "age"
     low_usage = stored_rows(f"{warehouse.folder}/low_usage_patients", *columns)
