@@ -68,7 +68,7 @@ def card_monthly_statements(
     """
     this_month = moment(datetime(as_of.year, as_of.month, 1))
     monthly = (
-        _movements(transactions, installments)
+        _movements(transactions.distinct(), installments.distinct())
         .where(F.col("at") < this_month)
         .groupBy("card_id", month_start("at").alias("month_start"))
         .agg(F.sum("purchased").alias("purchased"), F.sum("billed").alias("billed"))
@@ -84,15 +84,27 @@ def credit_limit_breaches(
     """Each moment up to ``as_of`` when a card's balance passed its limit, and when it came back.
 
     Purchases raise the balance and installments lower it as they fall due. All changes of one
-    instant apply together.
+    instant apply together. Cards that stay within their limit even if nothing is ever paid off
+    are set aside first, which spares most rows the search for repeats.
     """
-    changes = (
-        _movements(transactions, installments)
-        .where(F.col("at") <= moment(as_of))
-        .withColumn("change", F.col("purchased") - F.col("billed"))
+
+    def changes(purchases: DataFrame, dues: DataFrame) -> DataFrame:
+        so_far = _movements(purchases, dues).where(F.col("at") <= moment(as_of))
+        return so_far.withColumn("change", F.col("purchased") - F.col("billed"))
+
+    rises = changes(transactions, installments).where("change > 0")
+    limits = stage(
+        rises.groupBy("card_id")
+        .agg(F.sum("change").alias("ceiling"))
+        .join(cards, "card_id")
+        .where("ceiling > credit_limit")
+        .select("card_id", F.col("credit_limit").alias("threshold"))
+    )
+    at_risk = (
+        rows.join(limits, "card_id", "left_semi").distinct()
+        for rows in (transactions, installments)
     )
-    limits = cards.select("card_id", F.col("credit_limit").alias("threshold"))
-    crossings = stage(threshold_crossings(changes, limits, ["card_id"]))
+    crossings = stage(threshold_crossings(changes(*at_risk), limits, ["card_id"]))
     breaches = with_next(crossings, ["card_id"], ["at"], "recovery").where("is_above")
     return breaches.select(
         "card_id",
@@ -113,6 +125,6 @@ def _with_outstanding(cards: DataFrame, installments: DataFrame, as_of: datetime
 
 def _movements(transactions: DataFrame, installments: DataFrame) -> DataFrame:
     """Both tables as ``card_id``, ``at``, ``purchased`` and ``billed``, none of them null."""
-    purchases = transactions.distinct().select("card_id", "transacted_at", "amount", F.lit(0))
-    dues = installments.distinct().select("card_id", "due_at", F.lit(0), "amount")
+    purchases = transactions.select("card_id", "transacted_at", "amount", F.lit(0))
+    dues = installments.select("card_id", "due_at", F.lit(0), "amount")
     return purchases.union(dues).toDF("card_id", "at", "purchased", "billed").dropna()

@@ -3,6 +3,8 @@
 Jobs that publish tables or views do so in a temporary warehouse, and return what they published.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from cartera.functions.amounts import total
 from cartera.functions.dates import is_before
 from cartera.sources.inputs import read_table, read_tables
 from cartera.sources.literals import literal_rows
-from cartera.standing import AS_OF, NEW_YEAR
+from cartera.standing import AS_OF, new_year
 from cartera.storage.warehouse import Warehouse
 
 
@@ -65,11 +67,11 @@ def analysis_guarded_reload(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def analysis_table_append(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_table_append(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Append the earlier years to the analysis table, then this year, and retry this year."""
     tables = read_tables(spark, folder, "card_transaction", "code_list")
     candidates = adjustment.adjusted_transactions(*tables)
-    is_earlier = is_before("transacted_at", NEW_YEAR)
+    is_earlier = is_before("transacted_at", new_year(as_of))
     batches = {1: candidates.where(is_earlier), 2: candidates.where(~is_earlier)}
     table = analysis.AnalysisTable(Warehouse.temporary(spark))
     for batch_id in (1, 2, 2):
@@ -116,16 +118,16 @@ def installment_due_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return installments.installment_due_calendar(*tables)
 
 
-def card_available_credit(spark: SparkSession, folder: str) -> DataFrame:
+def card_available_credit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each card's remaining credit."""
     tables = read_tables(spark, folder, "card", "installment")
-    return credit.card_available_credit(*tables, as_of=AS_OF)
+    return credit.card_available_credit(*tables, as_of=as_of)
 
 
-def occupation_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def occupation_exposure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Credit granted and owed per occupation."""
     tables = read_tables(spark, folder, "debtor", "card", "installment")
-    return credit.occupation_exposure(*tables, as_of=AS_OF)
+    return credit.occupation_exposure(*tables, as_of=as_of)
 
 
 def merged_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,16 +135,16 @@ def merged_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
     return credit.merged_limit_audit(*read_tables(spark, folder, "card", "installment"))
 
 
-def card_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
+def card_monthly_statements(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each card's statement for every finished month."""
     tables = read_tables(spark, folder, "card_transaction", "installment")
-    return credit.card_monthly_statements(*tables, as_of=AS_OF)
+    return credit.card_monthly_statements(*tables, as_of=as_of)
 
 
-def credit_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def credit_limit_breaches(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """When each card went over its limit, and when it came back."""
     tables = read_tables(spark, folder, "card", "card_transaction", "installment")
-    return credit.credit_limit_breaches(*tables, as_of=AS_OF)
+    return credit.credit_limit_breaches(*tables, as_of=as_of)
 
 
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,30 +22,30 @@ from cartera.clinic import (
 )
 from cartera.functions.dates import in_year, is_before
 from cartera.sources.inputs import read_table, read_tables
-from cartera.standing import AS_OF, LAST_YEAR, NEW_YEAR
+from cartera.standing import AS_OF, new_year
 from cartera.storage.delivery import deliver_delimited
 from cartera.storage.merge import partition_values
 from cartera.storage.scratch import Scratch, stage
 from cartera.storage.warehouse import Warehouse
 
 
-def doctor_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def doctor_revenue(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild the table of last year's revenue per doctor."""
     tables = read_tables(spark, folder, "doctor", "voucher", "code_list")
-    report = billing.doctor_revenue(*tables, as_of=AS_OF)
+    report = billing.doctor_revenue(*tables, as_of=as_of)
     return billing.store_doctor_revenue(Warehouse.temporary(spark), report).read()
 
 
-def specialty_losses(spark: SparkSession, folder: str) -> DataFrame:
+def specialty_losses(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Never-paid vouchers per specialty, and whether they can still be collected."""
     tables = read_tables(spark, folder, "voucher", "payment", "doctor_specialty", "code_list")
-    return billing.specialty_losses(*tables, as_of=AS_OF)
+    return billing.specialty_losses(*tables, as_of=as_of)
 
 
-def low_usage_patients(spark: SparkSession, folder: str) -> DataFrame:
+def low_usage_patients(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Reload the budget table of patients who used the clinic little last year."""
     tables = read_tables(spark, folder, "patient", "voucher", "code_list")
-    report = billing.low_usage_patients(*tables, as_of=AS_OF)
+    report = billing.low_usage_patients(*tables, as_of=as_of)
     return billing.store_low_usage_patients(Warehouse.temporary(spark), report).read()
 
 
@@ -64,10 +64,10 @@ def after_hours_repricing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(views.publish_after_hours_repricing(warehouse, aliases))
 
 
-def alias_view_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def alias_view_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Monthly billing through one unchanged view, before and after this year's rows are loaded."""
     vouchers = read_table(spark, folder, "voucher")
-    is_earlier = is_before("recorded_at", NEW_YEAR)
+    is_earlier = is_before("recorded_at", new_year(as_of))
     warehouse = Warehouse.temporary(spark)
     table = warehouse.table("stored_voucher").replace(vouchers.where(is_earlier))
     view = views.publish_monthly_billing(warehouse, warehouse.publish_alias("voucher", table.name))
@@ -77,12 +77,12 @@ def alias_view_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return before.union(spark.table(view).select(F.lit("after"), "*"))
 
 
-def voucher_year_reload(spark: SparkSession, folder: str) -> DataFrame:
+def voucher_year_reload(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Archive the vouchers known last February, reload the two open years, and total each year."""
     vouchers = read_table(spark, folder, "voucher")
     archive = stores.VoucherArchive(Warehouse.temporary(spark))
-    archive.load(vouchers.where(is_before("recorded_at", datetime(LAST_YEAR, 2, 1))))
-    archive.reload_years(vouchers, [LAST_YEAR, AS_OF.year])
+    archive.load(vouchers.where(is_before("recorded_at", datetime(as_of.year - 1, 2, 1))))
+    archive.reload_years(vouchers, [as_of.year - 1, as_of.year])
     return archive.summary()
 
 
@@ -97,10 +97,10 @@ def voucher_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return current.read()
 
 
-def doctor_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def doctor_revenue_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """What the vouchers recorded since July change in the stored revenue per doctor and year."""
     vouchers = read_table(spark, folder, "voucher")
-    is_earlier = is_before("recorded_at", datetime(AS_OF.year, 7, 1))
+    is_earlier = is_before("recorded_at", datetime(as_of.year, 7, 1))
     yearly = stores.YearlyRevenue(Warehouse.temporary(spark))
     yearly.apply(vouchers.where(is_earlier))
     return yearly.apply(vouchers.where(~is_earlier))
@@ -119,9 +119,9 @@ def visit_time_audit(spark: SparkSession, folder: str) -> DataFrame:
     return intake.visit_time_audit(read_table(spark, folder, "voucher"))
 
 
-def patient_roster_export(spark: SparkSession, folder: str) -> DataFrame:
+def patient_roster_export(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export the patient roster as delimited text, and read it back."""
-    roster = patients.patient_roster(read_table(spark, folder, "patient"), as_of=AS_OF)
+    roster = patients.patient_roster(read_table(spark, folder, "patient"), as_of=as_of)
     return deliver_delimited(roster, Scratch(spark).folder.location, "patient_roster")
 
 
@@ -145,10 +145,10 @@ def voucher_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.voucher_reconciliation(*read_tables(spark, folder, "voucher", "payment"))
 
 
-def unpaid_voucher_aging(spark: SparkSession, folder: str) -> DataFrame:
+def unpaid_voucher_aging(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Unpaid vouchers by health plan and age."""
     tables = read_tables(spark, folder, "voucher", "payment", "patient")
-    return receivables.unpaid_voucher_aging(*tables, as_of=AS_OF)
+    return receivables.unpaid_voucher_aging(*tables, as_of=as_of)
 
 
 def payment_delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,16 +167,16 @@ def unit_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.unit_revenue_rollup(*read_tables(spark, folder, "voucher", "doctor"))
 
 
-def top_doctors_per_unit(spark: SparkSession, folder: str) -> DataFrame:
+def top_doctors_per_unit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each unit's three highest-billing doctors of last year."""
     tables = read_tables(spark, folder, "voucher", "doctor")
-    return revenue.top_doctors_per_unit(*tables, year=LAST_YEAR)
+    return revenue.top_doctors_per_unit(*tables, year=as_of.year - 1)
 
 
-def unit_raise_budget(spark: SparkSession, folder: str) -> DataFrame:
+def unit_raise_budget(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The cost of the salary raise against each unit's payroll and revenue."""
     tables = read_tables(spark, folder, "doctor", "voucher", "code_list")
-    return revenue.unit_raise_budget(*tables, year=LAST_YEAR)
+    return revenue.unit_raise_budget(*tables, year=as_of.year - 1)
 
 
 def after_hours_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,16 +191,16 @@ def low_usage_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return usage.backfill_low_usage(Warehouse.temporary(spark), *tables)
 
 
-def usage_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+def usage_by_age_band(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Last year's consultations and cost by health system and age."""
     tables = read_tables(spark, folder, "patient", "voucher", "code_list")
-    return usage.usage_by_age_band(*tables, as_of=AS_OF)
+    return usage.usage_by_age_band(*tables, as_of=as_of)
 
 
-def split_usage_people(spark: SparkSession, folder: str) -> DataFrame:
+def split_usage_people(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """People who count as low users only because they are registered more than once."""
     tables = read_tables(spark, folder, "patient", "voucher")
-    return usage.split_usage_people(*tables, year=LAST_YEAR)
+    return usage.split_usage_people(*tables, year=as_of.year - 1)
 
 
 def approx_patients_per_unit(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,13 +218,13 @@ def doctor_referral_rank(spark: SparkSession, folder: str) -> DataFrame:
     return visits.doctor_referral_rank(read_table(spark, folder, "voucher"))
 
 
-def voucher_nonpayment_risk(spark: SparkSession, folder: str) -> DataFrame:
+def voucher_nonpayment_risk(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The risk that each of this year's vouchers goes unpaid."""
     tables = read_tables(spark, folder, "voucher", "payment", "patient")
-    return forecasts.voucher_nonpayment_risk(*tables, score_from=NEW_YEAR)
+    return forecasts.voucher_nonpayment_risk(*tables, score_from=new_year(as_of))
 
 
-def patient_usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def patient_usage_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each patient's forecast for last year, beside what happened."""
     tables = read_tables(spark, folder, "patient", "voucher")
-    return forecasts.patient_usage_forecast(*tables, budget_year=LAST_YEAR)
+    return forecasts.patient_usage_forecast(*tables, budget_year=as_of.year - 1)

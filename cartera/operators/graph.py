@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartera.functions.amounts import or_zero, total
-from cartera.operators.skew import SALT, copy_for, deal_out, hot_keys, salted_join
+from cartera.operators.skew import SALT, copy_for, deal_out, hot_keys, salted_join, shuffle_tasks
 from cartera.storage.scratch import Scratch, stage
 
 _SOURCE = ["source"]
+_FEWEST_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def _score(base: float, damping: float) -> Column:
 
 def _partitioned_shares(edges: DataFrame, nodes: DataFrame, hubs: list[int]) -> DataFrame:
     """Each edge's share of its source's weight, with the edges of a hub spread over the tasks."""
-    dealt = deal_out(edges, _SOURCE, hubs).repartition(*_SOURCE, SALT)
+    tasks = min(shuffle_tasks(edges), 1 + edges.count() // _FEWEST_EDGES_PER_TASK)
+    dealt = deal_out(edges, _SOURCE, hubs).repartition(tasks, *_SOURCE, SALT)
     sources = copy_for(dealt, nodes.withColumnRenamed("node", "source"), _SOURCE, hubs)
     share = (F.col("weight") / F.col("weight_out")).alias("share")
     return dealt.join(sources, [*_SOURCE, SALT], "left").select("source", SALT, "target", share)

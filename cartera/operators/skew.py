@@ -57,7 +57,7 @@ def salted_join(
 def deal_out(facts: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
     """Add a salt that divides the rows of each hot key among the tasks, and is 0 for the rest."""
     # The source partition separates identical rows, and is the same when a task is run again.
-    piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(_pieces(facts)))
+    piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(shuffle_tasks(facts)))
     return facts.withColumn(SALT, F.when(_is_hot(facts, keys, hot), piece).otherwise(0))
 
 
@@ -65,12 +65,13 @@ def copy_for(
     dealt: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
 ) -> DataFrame:
     """Repeat each lookup row under every salt that its key has among the dealt facts."""
-    last_piece = F.when(_is_hot(dealt, keys, hot), _pieces(dealt) - 1).otherwise(0)
+    last_piece = F.when(_is_hot(dealt, keys, hot), shuffle_tasks(dealt) - 1).otherwise(0)
     return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
 
-def _pieces(facts: DataFrame) -> int:
-    return int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _is_hot(facts: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:

@@ -1,10 +1,12 @@
 """The rental jobs, bound to a folder of input tables and their standing parameters."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.rentals import occupancy, pricing, reports, tenancies
 from cartera.sources.inputs import read_table, read_tables
-from cartera.standing import AS_OF, LAST_YEAR
+from cartera.standing import AS_OF
 
 
 def property_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,9 +14,9 @@ def property_listing(spark: SparkSession, folder: str) -> DataFrame:
     return reports.property_listing(read_table(spark, folder, "rental_property"), max_rent=600_000)
 
 
-def lease_tenure(spark: SparkSession, folder: str) -> DataFrame:
+def lease_tenure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Leases of a year or more, with their tenant's class."""
-    return reports.lease_tenure(read_table(spark, folder, "lease"), min_days=365, as_of=AS_OF)
+    return reports.lease_tenure(read_table(spark, folder, "lease"), min_days=365, as_of=as_of)
 
 
 def lease_tenure_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,31 +30,33 @@ def property_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.property_type_summary(properties, min_avg_rent=550_000)
 
 
-def district_rent_roll(spark: SparkSession, folder: str) -> DataFrame:
+def district_rent_roll(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rent earned and lost to vacancy in each district."""
     tables = read_tables(spark, folder, "rental_property", "lease")
-    return occupancy.district_rent_roll(*tables, as_of=AS_OF)
+    return occupancy.district_rent_roll(*tables, as_of=as_of)
 
 
-def property_vacancy(spark: SparkSession, folder: str) -> DataFrame:
+def property_vacancy(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each property's empty days of last year."""
     tables = read_tables(spark, folder, "rental_property", "lease")
-    return occupancy.property_vacancy(*tables, year=LAST_YEAR)
+    return occupancy.property_vacancy(*tables, year=as_of.year - 1)
 
 
-def monthly_active_leases(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_active_leases(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Running leases per month and tenant class."""
-    return occupancy.monthly_active_leases(read_table(spark, folder, "lease"), as_of=AS_OF)
+    return occupancy.monthly_active_leases(read_table(spark, folder, "lease"), as_of=as_of)
 
 
-def lease_renewal_tenure(spark: SparkSession, folder: str) -> DataFrame:
+def lease_renewal_tenure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Renewed leases joined into whole stays, and classed as such."""
-    return tenancies.lease_renewal_tenure(read_table(spark, folder, "lease"), as_of=AS_OF)
+    return tenancies.lease_renewal_tenure(read_table(spark, folder, "lease"), as_of=as_of)
 
 
-def upcoming_sale_commitments(spark: SparkSession, folder: str) -> DataFrame:
+def upcoming_sale_commitments(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Tenants whose stay reaches ten years within the coming year."""
-    return tenancies.upcoming_sale_commitments(read_table(spark, folder, "lease"), as_of=AS_OF)
+    return tenancies.upcoming_sale_commitments(read_table(spark, folder, "lease"), as_of=as_of)
 
 
 def lease_overlaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +64,10 @@ def lease_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return tenancies.lease_overlaps(read_table(spark, folder, "lease"))
 
 
-def lease_survival(spark: SparkSession, folder: str) -> DataFrame:
+def lease_survival(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """How long leases last, per property type."""
     tables = read_tables(spark, folder, "lease", "rental_property")
-    return tenancies.lease_survival(*tables, as_of=AS_OF)
+    return tenancies.lease_survival(*tables, as_of=as_of)
 
 
 def underpriced_properties(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""The date that the standing queries report on.
+"""The date that the standing queries report on unless they are given another.
 
-Every job takes its clock as an argument. The ``queries`` modules pin it to this moment, so that
-they give the same answer whenever they are run.
+It is fixed, and not the wall clock, so that a query gives the same answer whenever it is run.
 """
 
 from datetime import datetime
 
 AS_OF = datetime(2026, 10, 7, 15)
 LAST_YEAR = AS_OF.year - 1
-NEW_YEAR = datetime(AS_OF.year, 1, 1)
+
+
+def new_year(as_of: datetime) -> datetime:
+    """The start of the year that is running at ``as_of``."""
+    return datetime(as_of.year, 1, 1)

@@ -25,7 +25,7 @@ class IdBlocks:
     keep both settings for the life of the table.
     """
 
-    run_length: int = 2**20
+    run_length: int = 2**24
     blocks: int = 1024
 
     def of(self, id_column: str) -> Column:

@@ -1,5 +1,7 @@
 """Each feed run over the files of a folder, into a temporary warehouse, until none is left."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.standing import AS_OF
@@ -18,11 +20,11 @@ def stream_after_hours_repricing(spark: SparkSession, folder: str) -> DataFrame:
     return AfterHoursFeed(folder, Warehouse.temporary(spark)).catch_up()
 
 
-def stream_overdue_vouchers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_overdue_vouchers(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Vouchers not paid within thirty days, as vouchers and payments arrive."""
     feed = OverdueVoucherFeed(folder, Warehouse.temporary(spark))
     feed.start().awaitTermination()
-    return feed.read(AS_OF)
+    return feed.read(as_of)
 
 
 def stream_transaction_adjustment(spark: SparkSession, folder: str) -> DataFrame:

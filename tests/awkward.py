@@ -123,7 +123,7 @@ def _clinic(draw: _Draws) -> dict[str, list[dict]]:
     salaries = [50, -10, *_COSTS]
     vouchers = draw.rows(
         600,
-        voucher_id=[*range(-3, 250), *range(2**40, 2**41, 2**36 + 2**20)],
+        voucher_id=[*range(-3, 250), *range(2**40, 2**41, 2**36 + 2**24)],
         doctor_id=PEOPLE,
         patient_id=PEOPLE,
         cost=_COSTS,

@@ -101,7 +101,8 @@ def data_files(location: str) -> list[Path]:
 
 def stored_rows(location: str, *columns: str) -> list[tuple]:
     """The rows of the Parquet files under a location, taking the files by name."""
-    return [row for file in data_files(location) for row in rows_of(pq.read_table(file), *columns)]
+    parts = (pq.ParquetFile(file).read() for file in data_files(location))
+    return [row for part in parts for row in rows_of(part, *columns)]
 
 
 @contextmanager

@@ -14,9 +14,10 @@ from cartera.clinic import queries as clinic
 from cartera.clinic.forecasts import patient_usage_forecast, voucher_nonpayment_risk
 from cartera.rentals.pricing import rent_estimate
 from cartera.sources.inputs import read_table, read_tables
-from cartera.standing import NEW_YEAR
 from tests.support import assert_matches_sql, at, rows_of, run_sql, values_of
 
+NEW_YEAR = at("2026-01-01")
+
 
 @pytest.fixture(params=["sample_folder", "awkward_folder"])
 def folder(request):

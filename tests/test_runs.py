@@ -1,8 +1,12 @@
 """The four runs and the command line in front of them."""
 
+from collections import Counter
+from uuid import uuid4
+
 import pytest
 
 from cartera import cli
+from cartera.cli.options import LOAD_REFUSED
 from cartera.plans.clinic_billing import run_clinic_billing
 from cartera.plans.rental_reports import RentalParameters
 from cartera.standing import AS_OF
@@ -95,7 +99,7 @@ def test_the_card_release_signals_a_refused_load(spark, run, tmp_path):
         code_list=[{"list_name": "branch", "code_id": 1, "description": "A"}],
         card_transaction=[{"branch_id": 1, "amount": 200_000}],
     )
-    assert run("card-analysis", "--namespace", "card_run", folder=without_card) == cli.LOAD_REFUSED
+    assert run("card-analysis", "--namespace", "card_run", folder=without_card) == LOAD_REFUSED
     assert spark.table("card_run.transaction_adjustment").isEmpty()
 
 
@@ -105,3 +109,37 @@ def test_a_feed_and_a_query_run_from_the_command_line(run, tmp_path, capsys):
     assert data_files(str(tmp_path / "out" / "live_doctor_revenue"))
     assert data_files(str(tmp_path / "out" / "property_type_summary"))[0].suffix == ".csv"
     assert "Parcela con casa" in capsys.readouterr().out
+
+
+def test_a_query_takes_another_date_only_if_it_has_one(run, tmp_path):
+    assert run("query", "low_usage_patients", "--as-of", "2025-03-01") == 0
+    years = stored_rows(str(tmp_path / "out" / "low_usage_patients"), "calculation_year")
+    assert set(years) == {(2025,)}
+    with pytest.raises(SystemExit, match="2"):
+        run("query", "lease_overlaps", "--as-of", "2025-03-01")
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("archive-vouchers", "voucher_archive"),
+        ("archive-vouchers --years 2025 2026", "voucher_archive"),
+        ("merge-vouchers --batch-id 1", "current_voucher"),
+        ("refresh-revenue", "yearly_revenue"),
+        ("load-payments", "booked_payment"),
+        ("backfill-low-usage", "low_usage_history"),
+        ("load-analysis", "card_analysis"),
+        ("load-analysis --batch-id 1", "card_analysis"),
+    ],
+)
+def test_a_load_that_is_retried_changes_nothing(run, tmp_path, command, table):
+    contents = []
+    for _ in range(2):
+        assert run(*command.split(), "--namespace", f"test_{uuid4().hex}") == 0
+        contents.append(Counter(stored_rows(str(tmp_path / "out" / table))))
+    assert contents[0]
+    assert contents[0] == contents[1]
+
+
+def test_a_refused_load_has_its_own_exit_status(run):
+    assert run("load-analysis", "--namespace", "refused_run", "--prefix", "C") == LOAD_REFUSED
