@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.amounts import total
 from cartera.functions.dates import moment, month_start
-from cartera.operators.skew import hot_keys, salted_join
+from cartera.operators.skew import salted_join
 from cartera.operators.timeline import threshold_crossings, with_next
 from cartera.storage.scratch import stage
 
@@ -16,12 +16,11 @@ def card_available_credit(
     cards: DataFrame, installments: DataFrame, *, as_of: datetime
 ) -> DataFrame:
     """Each card's own remaining credit, beside what its debtor still owes on all their cards."""
-    balances = _with_outstanding(cards, installments, as_of).withColumn(
+    balances = stage(_with_outstanding(cards, installments, as_of)).withColumn(
         "available_credit", F.col("credit_limit") - F.col("outstanding")
     )
     per_debtor = balances.groupBy("debtor_id").agg(F.sum("outstanding").alias("debtor_outstanding"))
-    debtor = ["debtor_id"]
-    joined = salted_join(balances, per_debtor, debtor, "left", hot=hot_keys(cards, debtor))
+    joined = salted_join(balances, per_debtor, ["debtor_id"], "left")
     return joined.select(*balances.columns, "debtor_outstanding")
 
 
@@ -101,7 +100,7 @@ def credit_limit_breaches(
         .select("card_id", F.col("credit_limit").alias("threshold"))
     )
     at_risk = (
-        rows.join(limits, "card_id", "left_semi").distinct()
+        salted_join(rows, limits, ["card_id"], "left_semi").distinct()
         for rows in (transactions, installments)
     )
     crossings = stage(threshold_crossings(changes(*at_risk), limits, ["card_id"]))

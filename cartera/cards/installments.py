@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import month_start
 from cartera.operators.ordering import number_rows
-from cartera.operators.skew import salted_join
+from cartera.operators.skew import distinct_by, salted_join
 
 CARD_ORDER = ("card_id", "due_at", "transaction_id", "installment_no", "amount")
 
@@ -43,8 +43,7 @@ def installment_reconciliation(transactions: DataFrame, installments: DataFrame)
         )
     )
     found = (
-        installments.dropna(subset="transaction_id")
-        .distinct()
+        distinct_by(installments.dropna(subset="transaction_id"), ["transaction_id"])
         .groupBy("transaction_id")
         .agg(F.count("*").alias("found_count"), F.sum("amount").alias("found_amount"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.amounts import total
 from cartera.operators.ordering import number_rows
-from cartera.operators.skew import hot_keys, salted_join
+from cartera.operators.skew import HotKeys, salted_join
 from cartera.storage.scratch import Scratch
 
 # A card's own history weighs as much as everyone's habits once it has this many purchases.
@@ -75,10 +75,10 @@ def _common_habits(habits: DataFrame) -> _CommonHabits:
 
 
 def _scored(purchases: DataFrame, habits: DataFrame) -> DataFrame:
-    card, card_at_branch = ["card_id"], ["card_id", "branch_id"]
+    card_at_branch = ["card_id", "branch_id"]
     branch_uses = purchases.groupBy(*card_at_branch).agg(F.count("*").alias("branch_uses"))
     with_branch = salted_join(purchases, branch_uses, card_at_branch, "left")
-    described = salted_join(with_branch, habits, card, hot=hot_keys(purchases, card))
+    described = HotKeys.of(purchases, ["card_id"]).join(with_branch, habits)
 
     common = _common_habits(habits)
     usual_log, amount_score = _amount_habit(common)

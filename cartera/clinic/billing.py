@@ -113,7 +113,7 @@ def low_usage_patients(
     without vouchers has no average and gives no rows. Ordered by cost, then from the oldest.
     """
     usage = voucher_usage(vouchers.where(in_year("issued_at", as_of.year - 1)), "patient_id")
-    insured = patients.join(_systems_by_plan(code_list), "plan_id")
+    insured = _with_health_system(patients, code_list)
     budget = insured.join(usage, "patient_id", "left").select(
         F.lit(as_of.year).cast("long").alias("calculation_year"),
         "patient_id",
@@ -140,12 +140,13 @@ def store_low_usage_patients(warehouse: Warehouse, report: DataFrame) -> Table:
     return table
 
 
-def _systems_by_plan(code_list: DataFrame) -> DataFrame:
-    """Each plan's health system. Vouchers count once for each of the list's ``entries`` for it."""
+def _with_health_system(patients: DataFrame, code_list: DataFrame) -> DataFrame:
+    """Add the name of the plan's system. Vouchers count once for each of its list ``entries``."""
     plans = codes(code_list, "health_plan", "plan_id").select("plan_id", "system_code")
-    systems = codes(code_list, "health_system", "system_id").where(F.col("system_code") != "")
-    return (
-        plans.join(systems, "system_code")
-        .groupBy("plan_id", empty_to_null("description").alias("health_system"))
+    systems = (
+        codes(code_list, "health_system", "system_id")
+        .where(F.col("system_code") != "")
+        .groupBy("system_code", empty_to_null("description").alias("health_system"))
         .agg(F.count("*").alias("entries"))
     )
+    return patients.join(plans, "plan_id").join(systems, "system_code")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartera.functions.amounts import or_zero
 from cartera.functions.dates import age_years, moment, parse_clock_time
 from cartera.operators.regression import fit_regression
-from cartera.operators.skew import salted_join
+from cartera.operators.skew import distinct_by, salted_join
 from cartera.storage.scratch import stage
 
 # A patient's own record weighs as much as the clinic's average once it has this many vouchers.
@@ -53,10 +53,9 @@ def patient_usage_forecast(
         "actual_count": budget_year,
     }
     yearly_ids = vouchers.select("patient_id", "voucher_id", F.year("issued_at").alias("year"))
+    counted_ids = yearly_ids.where(F.col("year").isin(*counted_years.values())).dropna()
     counts = (
-        yearly_ids.where(F.col("year").isin(*counted_years.values()))
-        .dropna()
-        .distinct()
+        distinct_by(counted_ids, ["patient_id"])
         .groupBy("patient_id")
         .agg(*(F.count_if(F.col("year") == year).alias(n) for n, year in counted_years.items()))
     )

@@ -9,6 +9,7 @@ from cartera.clinic.terms import PAYMENT_TERM, first_times, unpaid_vouchers, wit
 from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import month_start
 from cartera.operators.membership import id_difference
+from cartera.operators.skew import distinct_by
 
 # Age bands of unpaid vouchers, and the last day of each.
 AGE_BANDS = {"0-30": 30, "31-90": 90, "91-365": 365}
@@ -42,8 +43,7 @@ def voucher_reconciliation(vouchers: DataFrame, payments: DataFrame) -> DataFram
         .agg(latest["cost"].alias("billed"), F.lit(True).alias("is_billed"))
     )
     receipts = (
-        payments.dropna(subset="voucher_id")
-        .distinct()
+        distinct_by(payments.dropna(subset="voucher_id"), ["voucher_id"])
         .groupBy("voucher_id")
         .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("paid"))
     )

@@ -86,9 +86,10 @@ def publish_after_hours_repricing(
             SELECT * FROM {aliases["voucher"]}
             WHERE visit_time > {sql_string(after)} AND {in_year_sql("issued_at", year)}
         ),
-        repriced_plan AS (
-            SELECT plan.code_id AS plan_id, nullif(plan.description, '') AS plan_name
-            FROM {aliases["health_plan"]} AS plan
+        repriced_patient AS (
+            SELECT patient.*, nullif(plan.description, '') AS plan_name
+            FROM {aliases["patient"]} AS patient
+            JOIN {aliases["health_plan"]} AS plan ON plan.code_id = plan_id
             JOIN {aliases["health_system"]} USING (system_code)
             WHERE system_code IN ({", ".join(map(sql_string, systems)) or "NULL"})
         )
@@ -99,8 +100,7 @@ def publish_after_hours_repricing(
                visit_time,
                {numeric_date_sql("issued_at", "MM-yyyy")} AS visit_month,
                {prefixed_money_sql(tiered_uplift_sql("cost", bands), 8)} AS adjusted_cost
-        FROM repriced_plan
-        JOIN {aliases["patient"]} USING (plan_id)
+        FROM repriced_patient
         JOIN late_visit USING (patient_id)
     """
     return warehouse.publish_view("after_hours_repricing", query)

@@ -2,36 +2,30 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartera.operators.graph import page_rank
+from cartera.operators.skew import HotKeys
 from cartera.operators.timeline import with_previous
 
 
 def patient_return_visits(vouchers: DataFrame, *, within_days: int = 30) -> DataFrame:
     """Per doctor, the visits after which the patient came back soon: to anyone, and to them.
 
-    A visit is a patient seeing a doctor on a day. Both windows hold one row per day, so their
-    size follows the calendar and not the patient's number of vouchers.
+    A visit is a patient seeing a doctor on a day.
     """
-    days = vouchers.select("patient_id", "doctor_id", F.to_date("issued_at").alias("day"))
-    visits = days.dropna().distinct()
-
-    def comes_back(*keys: str) -> Column:
-        next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-        return F.datediff(next_day, "day") <= within_days
-
-    patient_days = visits.select("patient_id", "day").distinct()
-    followed = patient_days.withColumn("to_anyone", comes_back("patient_id")).where("to_anyone")
+    day = F.unix_date(F.to_date("issued_at")).alias("day")
+    visits = _with_next_day(vouchers.select("patient_id", "doctor_id", day).dropna())
+    with_doctor = Window.partitionBy("patient_id", "doctor_id").orderBy("day")
+    deadline = F.col("day") + within_days
     return (
-        visits.withColumn("to_same_doctor", comes_back("patient_id", "doctor_id"))
-        .join(followed, ["patient_id", "day"], "left")
+        visits.withColumn("next_day_with_doctor", F.lead("day").over(with_doctor))
         .groupBy("doctor_id")
         .agg(
             F.count("*").alias("visit_count"),
-            F.count_if("to_anyone").alias("returned_count"),
-            F.count_if("to_same_doctor").alias("same_doctor_count"),
+            F.count_if(F.col("next_day") <= deadline).alias("returned_count"),
+            F.count_if(F.col("next_day_with_doctor") <= deadline).alias("same_doctor_count"),
         )
     )
 
@@ -51,3 +45,20 @@ def doctor_referral_rank(
     ).agg(F.count("*").alias("weight"))
     ranks = page_rank(edges, iterations=iterations)
     return ranks.toDF("doctor_id", "handovers_in", "handovers_out", "score")
+
+
+def _with_next_day(visits: DataFrame) -> DataFrame:
+    """The distinct visits, each with the next later day on which its patient saw any doctor.
+
+    For a patient with very many vouchers, only the different days pass through the window.
+    """
+    hot_keys = HotKeys.of(visits, ["patient_id"])
+    ordinary, hot = hot_keys.split(visits)
+    backwards = Window.partitionBy("patient_id").orderBy(F.desc("day"))
+    next_day = F.min("day").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+
+    followed = ordinary.repartition("patient_id").distinct().withColumn("next_day", next_day)
+    if not hot_keys:
+        return followed
+    hot_days = hot.drop("doctor_id").distinct().withColumn("next_day", next_day)
+    return followed.unionByName(hot.distinct().join(hot_days, ["patient_id", "day"]))

@@ -23,7 +23,7 @@ def patient_cover(spark: SparkSession, folder: str) -> DataFrame:
     patients, code_list = read_tables(spark, folder, "patient", "code_list")
     plans = codes(code_list, "health_plan", "plan_id").withColumnRenamed("description", "plan_name")
     systems = codes(code_list, "health_system", "system_id")
-    covered = patients.join(plans.join(systems, "system_code"), "plan_id")
+    covered = patients.join(plans, "plan_id").join(systems, "system_code")
     return covered.select("patient_id", "plan_name", F.col("description").alias("system_name"))
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartera.functions.amounts import or_zero, total
-from cartera.operators.skew import SALT, copy_for, deal_out, hot_keys, salted_join, shuffle_tasks
+from cartera.operators.skew import HotKeys, salted_join, shuffle_tasks
 from cartera.storage.scratch import Scratch, stage
 
-_SOURCE = ["source"]
 _FEWEST_EDGES_PER_TASK = 100_000
 
 
@@ -67,14 +66,13 @@ def page_rank(edges: DataFrame, *, iterations: int, damping: float = 0.85) -> Da
         edges = scratch.stage(edges)
         nodes = scratch.stage(_weighted_degrees(edges))
         node_count = max(nodes.count(), 1)
-        hubs = hot_keys(edges, _SOURCE)
+        hubs = HotKeys.of(edges, ["source"])
         shares = _partitioned_shares(edges, nodes, hubs).persist()
         try:
             base = 1 / node_count
             inflow = edges.select("source", F.lit(0.0).alias("received")).limit(0)
             for _ in range(iterations):
-                scores = copy_for(shares, inflow, _SOURCE, hubs)
-                flows = shares.join(scores, [*_SOURCE, SALT], "left")
+                flows = shares.join(hubs.copy_out(inflow), hubs.salted_key, "left")
                 arriving = flows.groupBy(F.col("target").alias("source")).agg(
                     F.sum(_score(base, damping) * F.col("share")).alias("received")
                 )
@@ -91,13 +89,13 @@ def _score(base: float, damping: float) -> Column:
     return or_zero("received") * damping + base
 
 
-def _partitioned_shares(edges: DataFrame, nodes: DataFrame, hubs: list[int]) -> DataFrame:
+def _partitioned_shares(edges: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each edge's share of its source's weight, with the edges of a hub spread over the tasks."""
     tasks = min(shuffle_tasks(edges), 1 + edges.count() // _FEWEST_EDGES_PER_TASK)
-    dealt = deal_out(edges, _SOURCE, hubs).repartition(tasks, *_SOURCE, SALT)
-    sources = copy_for(dealt, nodes.withColumnRenamed("node", "source"), _SOURCE, hubs)
+    dealt = hubs.deal_out(edges).repartition(tasks, *hubs.salted_key)
+    sources = hubs.copy_out(nodes.withColumnRenamed("node", "source"))
     share = (F.col("weight") / F.col("weight_out")).alias("share")
-    return dealt.join(sources, [*_SOURCE, SALT], "left").select("source", SALT, "target", share)
+    return dealt.join(sources, hubs.salted_key, "left").select(*hubs.salted_key, "target", share)
 
 
 def _weighted_degrees(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import time_slice
 from cartera.operators.ordering import number_rows
+from cartera.operators.skew import HotKeys
 
 _BLOCK_BITS = 4
 _BLOCKS_PER_STRETCH = 4_096
@@ -48,6 +49,19 @@ def merge_intervals(
     return fold(marked.withColumn("_run", breaks_so_far), F.col("_run"))
 
 
+def without_isolated(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Drop intervals that overlap no other of their key, as a cheap step before pairing them.
+
+    One pass in start order decides this for an ordinary key. Hot keys keep all their intervals.
+    """
+    ordinary, hot = HotKeys.of(intervals, keys).split(intervals)
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    latest_end = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col(start) < latest_end) | (F.lead(start).over(in_order) < F.col(end))
+    kept = ordinary.withColumn("_overlaps", overlaps).where("_overlaps").drop("_overlaps")
+    return kept.union(hot)
+
+
 def overlapping_intervals(
     intervals: DataFrame, keys: Sequence[str], start: str, end: str
 ) -> DataFrame:

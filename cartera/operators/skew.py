@@ -1,80 +1,126 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and groupings that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight out of a shuffle. It
-can't when one side was just aggregated on the join key, which is the usual case here.
+Adaptive execution splits a skewed join only when both sides come straight out of a shuffle and
+nothing after it relies on its partitioning. That rules out the usual cases here, in which one
+side was just aggregated on the join key or the result is about to be.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Session setting: from how many rows on a key is split.
 HOT_KEY_ROWS = "spark.cartera.hotKeyRows"
 
-SALT = "_salt"
-
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MOST_HOT_KEYS = 1_000
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys, null included, estimated from a sample.
-
-    The answer only steers how work is spread; a key that is missed is still joined in full.
-    """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row[0] for row in heaviest.take(_MOST_HOT_KEYS)]
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    hot: Sequence[int] | None = None,
-) -> DataFrame:
-    """Join, dealing the facts of each hot key out to many tasks that each get its lookup rows.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's most frequent keys, by the number of pieces each is cut into.
 
-    Without hot keys this is the plain join. They are estimated from ``facts`` unless given; pass
-    :func:`hot_keys` of the underlying table when ``facts`` is costly to compute.
+    They only steer how work is spread; a key that is missed is still processed in full.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"a salted join must be one of {_JOIN_TYPES}, not {how!r}")
-    hot = hot_keys(facts, keys) if hot is None else hot
-    if not hot:
-        return facts.join(lookup, list(keys), how)
-    dealt = deal_out(facts, keys, hot)
-    return dealt.join(copy_for(dealt, lookup, keys, hot), [*keys, SALT], how).drop(SALT)
 
+    key: StructType
+    hashes_by_pieces: Mapping[int, Sequence[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Estimate the hot keys, null included, from a sample.
+
+        There can be no more keys above one task's share than there are tasks, which bounds the
+        list. The tasks are divided among the keys by size, which bounds the copies of a lookup.
+        """
+        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        tasks = shuffle_tasks(rows)
+        key_rows = rows.select(*keys)
+        counts = key_rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+        frequent = counts.where(F.col("count") >= threshold * fraction)
+        sizes = dict(frequent.orderBy(F.desc("count")).take(tasks))
+
+        hot_rows = sum(sizes.values())
+        hashes_by_pieces = defaultdict(list)
+        for key_hash, size in sizes.items():
+            due_tasks = max(1.0, tasks * size / hot_rows)
+            hashes_by_pieces[2 ** math.ceil(math.log2(due_tasks))].append(key_hash)
+        return cls(key_rows.schema, hashes_by_pieces)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_pieces)
+
+    @property
+    def salted_key(self) -> list[str]:
+        """The columns on which the results of :meth:`deal_out` and :meth:`copy_out` join."""
+        return [*self.key.names, "_salt"]
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the key, salting only the hot keys. Without any, this is the plain join."""
+        if how not in _JOIN_TYPES:
+            raise ValueError(f"a salted join must be one of {_JOIN_TYPES}, not {how!r}")
+        if not self:
+            return facts.join(lookup, self.key.names, how)
+        return self.deal_out(facts).join(self.copy_out(lookup), self.salted_key, how).drop("_salt")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, each of which a task can hold, and those of the hot keys."""
+        marked = self._with_pieces(rows, ordinary=0)
+        ordinary, hot = marked.where("_pieces = 0"), marked.where("_pieces > 0")
+        return ordinary.drop("_pieces"), hot.drop("_pieces")
+
+    def deal_out(self, facts: DataFrame) -> DataFrame:
+        """Give each row the salt of one piece of its key."""
+        # The source partition separates identical rows, and is the same when a task is run again.
+        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col("_pieces"))
+        return self._with_pieces(facts).withColumn("_salt", salt).drop("_pieces")
+
+    def copy_out(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row with the salt of every piece of its key."""
+        salts = F.explode(F.expr("sequence(0, _pieces - 1)"))
+        return self._with_pieces(lookup).withColumn("_salt", salts).drop("_pieces")
+
+    def _with_pieces(self, rows: DataFrame, ordinary: int = 1) -> DataFrame:
+        # Equal numbers of different types hash differently, so keys take the sampled types.
+        key_hash = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
+        cases = " ".join(
+            f"WHEN _hash IN ({', '.join(f'{value}L' for value in hashes)}) THEN {pieces}"
+            for pieces, hashes in self.hashes_by_pieces.items()
+        )
+        pieces = F.expr(f"CASE {cases} ELSE {ordinary} END" if cases else f"{ordinary}")
+        return rows.withColumn("_hash", key_hash).withColumn("_pieces", pieces).drop("_hash")
 
-def deal_out(facts: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    """Add a salt that divides the rows of each hot key among the tasks, and is 0 for the rest."""
-    # The source partition separates identical rows, and is the same when a task is run again.
-    piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(shuffle_tasks(facts)))
-    return facts.withColumn(SALT, F.when(_is_hot(facts, keys, hot), piece).otherwise(0))
 
-
-def copy_for(
-    dealt: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Repeat each lookup row under every salt that its key has among the dealt facts."""
-    last_piece = F.when(_is_hot(dealt, keys, hot), shuffle_tasks(dealt) - 1).otherwise(0)
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+    """Join, dealing the facts of each hot key out to many tasks that each get its lookup rows.
 
+    ``facts`` is sampled first. If it is costly to compute, take :class:`HotKeys` of the table
+    under it and join through those.
+    """
+    return HotKeys.of(facts, keys).join(facts, lookup, how)
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def distinct_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, arranged for a grouping or window by ``keys`` to follow.
 
-def _is_hot(facts: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
-    """Equal numbers of different types hash differently, so keys take the types of the facts."""
-    typed_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
-    return F.xxhash64(*typed_keys).isin(list(hot))
+    Rows of ordinary keys are shuffled by key, so what follows finds them together and need not
+    move them again. Those of hot keys are folded first and stay spread by all their columns.
+    """
+    hot_keys = HotKeys.of(rows, keys)
+    ordinary, hot = hot_keys.split(rows)
+    together = ordinary.repartition(*keys).distinct()
+    return together.union(hot.distinct()) if hot_keys else together

@@ -1,8 +1,7 @@
 """Running balances and neighbouring rows along each key's history.
 
 A window partitioned by key alone gives a busy key's whole history to one task. These operators
-cut it into slices of time, work inside each slice, and connect the slices through at most two
-rows each.
+give the same results with that history spread over many.
 """
 
 from collections.abc import Sequence
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import time_slice
 from cartera.operators.ordering import number_rows
-from cartera.operators.skew import hot_keys
+from cartera.operators.skew import HotKeys
 from cartera.storage.scratch import stage
 
 _BALANCE_SLICE = timedelta(days=30)
@@ -48,9 +47,10 @@ def threshold_crossings(
 
     by_instant = Window.partitionBy(*slice_keys).orderBy("at")
     balances = (
-        sliced.join(critical, slice_keys, "left_semi")
-        .groupBy(*slice_keys, "at")
+        sliced.groupBy(*slice_keys, "at")
         .agg(F.sum(change).alias("change"))
+        # Spark moves a semi-join down to the scan when it is small, but not an inner join.
+        .join(critical, slice_keys, "left_semi")
         .join(critical, slice_keys)
         .withColumn("balance", F.col("opening") + F.sum(change).over(by_instant))
     )
@@ -78,29 +78,16 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: list[Column], name: str
 ) -> DataFrame:
-    dated = rows.withColumn("_day", F.to_date(order[0]))
-    link = _link_by_number if hot_keys(dated, [*keys, "_day"]) else _link_by_day
-    linked = link(dated.distinct(), keys, direction, F.struct(*order), name)
-    return linked.select(*rows.columns, name)
+    """A window serves ordinary keys. Rows of hot keys are numbered, and join the number before."""
+    value = F.struct(*order)
+    hot_keys = HotKeys.of(rows, keys)
+    ordinary, hot = hot_keys.split(rows)
 
+    history = Window.partitionBy(*keys).orderBy(*direction)
+    linked = ordinary.repartition(*keys).distinct().withColumn(name, F.lag(value).over(history))
+    if not hot_keys:
+        return linked
 
-def _link_by_day(
-    rows: DataFrame, keys: Sequence[str], direction: list[Column], value: Column, name: str
-) -> DataFrame:
-    in_day = Window.partitionBy(*keys, "_day").orderBy(*direction)
-    marked = rows.withColumns(
-        {name: F.lag(value).over(in_day), "_following": F.lead("_day").over(in_day)}
-    )
-    # Only the first and last row of each day meet in the key's window; the others stay by day.
-    is_interior = F.col(name).isNotNull() & F.col("_following").isNotNull()
-    across_days = Window.partitionBy(*keys, F.when(is_interior, F.col("_day"))).orderBy(*direction)
-    return marked.withColumn(name, F.coalesce(name, F.lag(value).over(across_days)))
-
-
-def _link_by_number(
-    rows: DataFrame, keys: Sequence[str], direction: list[Column], value: Column, name: str
-) -> DataFrame:
-    """The dearer way, for when even one day of a key is too much for a task."""
-    numbered = number_rows(rows, [*keys, *direction], "_number")
+    numbered = number_rows(hot.distinct(), [*keys, *direction], "_number")
     shifted = numbered.select((F.col("_number") + 1).alias("_number"), *keys, value.alias(name))
-    return numbered.join(shifted, ["_number", *keys], "left")
+    return linked.unionByName(numbered.join(shifted, ["_number", *keys], "left").drop("_number"))

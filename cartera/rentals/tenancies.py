@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import is_before, moment, whole_days_between
 from cartera.functions.text import empty_to_null
-from cartera.operators.intervals import merge_intervals, overlapping_intervals
-from cartera.operators.skew import salted_join
+from cartera.operators.intervals import merge_intervals, overlapping_intervals, without_isolated
+from cartera.operators.skew import distinct_by, salted_join
 from cartera.rentals.terms import TENURE_CLASSES, tenure_status
 
 RENEWAL_GAP = timedelta(hours=24)
@@ -24,8 +24,7 @@ def lease_renewal_tenure(
     A lease continues a stay if it starts at most ``gap`` after the latest end so far.
     """
     elapsed = (
-        leases.dropna(subset=[*_PARTIES, "started_at"])
-        .distinct()
+        distinct_by(leases.dropna(subset=[*_PARTIES, "started_at"]), _PARTIES)
         .select(
             *_PARTIES,
             F.col("started_at").alias("tenancy_start"),
@@ -66,7 +65,8 @@ def lease_overlaps(leases: DataFrame) -> DataFrame:
         .withColumn("year", F.year("started_at"))
         .where("ended_at > started_at")
     )
-    stays = merge_intervals(covering, [*_PARTIES, "year"], "started_at", "ended_at").drop("year")
+    crowded = without_isolated(covering, ["property_id"], "started_at", "ended_at")
+    stays = merge_intervals(crowded, [*_PARTIES, "year"], "started_at", "ended_at").drop("year")
     pairs = overlapping_intervals(stays, ["property_id"], "started_at", "ended_at")
     tenants = "earlier.tenant_id", "later.tenant_id"
     return (

@@ -1,6 +1,7 @@
 """A catalog namespace with its tables, views and aliases."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,9 @@ class Warehouse:
         folder = folder and absolute_location(spark, folder)
         location = f" LOCATION {sql_string(folder)}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{location}")
-        self.folder = folder or spark.catalog.getDatabase(namespace).locationUri
+        self.folder = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if folder and folder != self.folder:
+            raise ValueError(f"namespace {namespace} already keeps its files in {self.folder}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

@@ -62,7 +62,7 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     facts = literal_rows(spark, [(key, n % 7) for n, key in enumerate(keys)], "key INT, x INT")
     entries = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
     lookup = literal_rows(spark, entries, "key BIGINT, y STRING")
-    assert len(skew.hot_keys(facts, ["key"])) == 3
+    assert sum(map(len, skew.HotKeys.of(facts, ["key"]).hashes_by_pieces.values())) == 3
     assert bag(skew.salted_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
 
 
@@ -72,6 +72,11 @@ def test_a_salted_join_spreads_a_hot_key(mostly_copies):
     assert largest_partition_share(skew.salted_join(mostly_copies, sizes, ["key"])) < 0.3
 
 
+def test_many_hot_keys_do_not_multiply_the_lookup(spark):
+    facts = spark.range(5_000).select(F.least(F.col("id") % 100, F.lit(49)).alias("id"))
+    assert 50 < skew.HotKeys.of(facts, ["id"]).copy_out(spark.range(50)).count() <= 50 + 2 * 8
+
+
 def test_a_join_without_hot_keys_is_not_salted(spark):
     assert "_salt" not in plan_of(skew.salted_join(spark.range(100), spark.range(9), ["id"]))
 
@@ -93,10 +98,10 @@ def test_packed_ids_behave_like_sets_over_the_whole_range(spark, null_is_member)
     assert bag(id_difference(rows, listed, "id")) == {(id_,): 1 for id_ in set(ids) - members}
 
 
-@pytest.mark.parametrize("span", [400, 30], ids=["quiet days", "hot days"])
-def test_neighbours_are_found_within_and_across_days(spark, span):
+@pytest.mark.parametrize("keys", [range(50), [*range(20), *[0, 1] * 20]], ids=["even", "two hot"])
+def test_neighbours_are_found_for_ordinary_and_hot_keys(spark, keys):
     draw = random.Random(1)
-    events = sorted({(draw.randrange(3), hours(draw.randrange(span)), n % 4) for n in range(200)})
+    events = sorted({(draw.choice(keys), hours(draw.randrange(90)), n % 4) for n in range(200)})
     rows = literal_rows(spark, events + events[:3], "key INT, at TIMESTAMP_NTZ, tie INT")
     linked = timeline.with_previous(rows, ["key"], ["at", "tie"], "before")
     linked = timeline.with_next(linked, ["key"], ["at", "tie"], "after")
@@ -155,9 +160,14 @@ def test_overlaps_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(intervals, "_BLOCKS_PER_STRETCH", 3)
     draw = random.Random(3)
     starts = [draw.randrange(200) for _ in range(250)]
-    spans = [(n % 2, n, a, a + draw.choice([1, 1, 2, 5, 150])) for n, a in enumerate(starts)]
+    spans = [
+        (min(n % 30, 15), n, start, start + draw.choice([1, 1, 2, 5, 150]))
+        for n, start in enumerate(starts)
+    ]
     rows = literal_rows(spark, spans, "key INT, id INT, a INT, b INT")
-    pairs = intervals.overlapping_intervals(rows, ["key"], "a", "b")
+    crowded = intervals.without_isolated(rows, ["key"], "a", "b")
+    assert crowded.count() < len(spans)
+    pairs = intervals.overlapping_intervals(crowded, ["key"], "a", "b")
     found = rows_of(pairs.selectExpr("earlier.id AS one", "later.id AS other"))
     assert sorted((min(pair), max(pair)) for pair in found) == [
         (x[1], y[1])

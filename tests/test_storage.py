@@ -122,6 +122,14 @@ def test_a_missing_input_is_an_error_and_not_an_empty_table(spark, warehouse, tm
         stream_table(spark, str(tmp_path), "card")
 
 
+def test_a_namespace_stays_with_its_folder(spark, tmp_path):
+    first = Warehouse(spark, "settled", f"{tmp_path}/año 1/")
+    assert Warehouse(spark, "settled", f"{tmp_path}/año 1").folder == first.folder
+    assert Warehouse(spark, "settled").folder == first.folder
+    with pytest.raises(ValueError, match="already keeps"):
+        Warehouse(spark, "settled", f"{tmp_path}/elsewhere")
+
+
 def test_a_namespace_must_be_a_plain_name(spark):
     with pytest.raises(ValueError, match="plain identifier"):
         Warehouse(spark, "two words")
