@@ -8,7 +8,7 @@ from cartera.plans.card_analysis import run_card_analysis
 from cartera.plans.clinic_billing import run_clinic_billing
 from cartera.plans.clinic_views import run_clinic_views
 from cartera.plans.rental_reports import RentalParameters, run_rental_reports
-from cartera.standing import AS_OF
+from cartera.standing import AS_OF, year_earlier
 from cartera.storage.scratch import Scratch
 from cartera.storage.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def rental_reports_run(spark: SparkSession, folder: str) -> DataFrame:
 def clinic_billing_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run last year's billing close and then this year's, over the same targets."""
     warehouse = Warehouse.temporary(spark)
-    earlier = run_clinic_billing(folder, warehouse, as_of.replace(year=as_of.year - 1))
+    earlier = run_clinic_billing(folder, warehouse, year_earlier(as_of))
     return earlier.union(run_clinic_billing(folder, warehouse, as_of))
 
 

@@ -12,3 +12,9 @@ LAST_YEAR = AS_OF.year - 1
 def new_year(as_of: datetime) -> datetime:
     """The start of the year that is running at ``as_of``."""
     return datetime(as_of.year, 1, 1)
+
+
+def year_earlier(as_of: datetime) -> datetime:
+    """The same moment of the year before, with 28 February standing in for the 29th."""
+    day = 28 if (as_of.month, as_of.day) == (2, 29) else as_of.day
+    return as_of.replace(year=as_of.year - 1, day=day)

@@ -40,7 +40,9 @@ def write_inputs(folder: Path, files: int = 1, **tables: Sequence[dict]) -> str:
             location.mkdir(parents=True, exist_ok=True)
             for part in range(files):
                 rows = arrow_table(name, tables.get(name, [])[part::files])
-                pq.write_table(rows, location / f"{uuid4().hex}.parquet")
+                # A running stream must never see a half-written file.
+                pq.write_table(rows, location / "_arriving")
+                (location / "_arriving").rename(location / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -101,6 +101,22 @@ def test_a_late_purchase_unites_two_bursts_across_the_end_of_a_month(inputs, war
     assert untouched.exists()
 
 
+def test_a_feed_with_an_interval_takes_in_files_while_it_runs(inputs, warehouse):
+    def purchase(amount):
+        return {"amount": amount, "transacted_at": at("2025-01-01")}
+
+    feed = BranchTotalsFeed(write_inputs(inputs, card_transaction=[purchase(5)]), warehouse)
+    running = feed.start("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        write_inputs(inputs, card_transaction=[purchase(5), purchase(-2)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    totals = rows_of(feed.read(), "transaction_count", "purchase_amount", "refund_amount")
+    assert totals == [(2, 5, -2)]
+
+
 def test_a_voucher_falls_due_with_time_and_a_late_payment_row_clears_it(inputs, warehouse):
     folder = write_inputs(inputs, voucher=[{"voucher_id": 1, "issued_at": at("2025-01-01")}])
     feed = OverdueVoucherFeed(folder, warehouse)

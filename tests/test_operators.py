@@ -72,6 +72,20 @@ def test_a_salted_join_spreads_a_hot_key(mostly_copies):
     assert largest_partition_share(skew.salted_join(mostly_copies, sizes, ["key"])) < 0.3
 
 
+def test_distinct_rows_of_ordinary_keys_are_grouped_without_another_shuffle(spark):
+    rows = spark.range(300).select((F.col("id") % 50).alias("key"), (F.col("id") % 100).alias("x"))
+    counts = skew.distinct_by(rows, ["key"]).groupBy("key").count()
+    assert plan_of(counts).count("hashpartitioning") == 1
+    assert bag(counts, "count") == {(2,): 50}
+
+
+def test_distinct_rows_of_a_hot_key_stay_spread(spark):
+    rows = spark.range(3_000).withColumn("key", F.least("id", F.lit(100)))
+    distinct = skew.distinct_by(rows.union(rows), ["key"])
+    assert bag(distinct) == bag(rows)
+    assert largest_partition_share(distinct) < 0.3
+
+
 def test_many_hot_keys_do_not_multiply_the_lookup(spark):
     facts = spark.range(5_000).select(F.least(F.col("id") % 100, F.lit(49)).alias("id"))
     assert 50 < skew.HotKeys.of(facts, ["id"]).copy_out(spark.range(50)).count() <= 50 + 2 * 8

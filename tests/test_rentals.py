@@ -112,6 +112,19 @@ def test_renewals_within_a_day_make_one_stay(table):
     assert rows_of(stays, "lease_count", "status") == [(2, "CLIENTE ANTIGUO"), (1, "CLIENTE NUEVO")]
 
 
+def test_only_a_present_stay_short_of_ten_years_is_announced(table):
+    leases = table(
+        "lease",
+        lease("2017-01-01", "2020-01-01", tenant=1),
+        lease("2020-01-01", None, tenant=1),
+        lease("2017-01-01", "2026-10-01", tenant=2),
+        lease("2016-01-01", None, tenant=3),
+        lease("2018-01-01", None, tenant=4),
+    )
+    upcoming = tenancies.upcoming_sale_commitments(leases, as_of=AS_OF)
+    assert rows_of(upcoming, "tenant_id", "due_at") == [(1, at("2026-12-30"))]
+
+
 def test_touching_leases_do_not_overlap_and_open_ones_never_end(table):
     leases = table(
         "lease",

@@ -149,6 +149,7 @@ def test_a_clustered_table_has_even_files_that_a_lookup_can_skip(spark, warehous
 
 
 def test_delimited_text_reads_back_without_loss(spark, tmp_path):
+    # Made up for the test: everything that delimited text tends to mangle.
     texts = [" a ", 'b"c', '""', "d;e", "f\ng", "h\r\ni", "j\rk", "\\", '\\"', "#", "ñ😀", "", None]
     rows = literal_rows(spark, [(text, n) for n, text in enumerate(texts)], "text STRING, n BIGINT")
     deliver_delimited(rows.union(rows), str(tmp_path), "export")
