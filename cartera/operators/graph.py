@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     links = scratch.stage(links.where("node <> component").distinct())
     while not _are_stars(links):
-        links = scratch.stage(_small_star(scratch.stage(_large_star(links))))
+        links = scratch.stage(_small_star(_large_star(links), HotKeys.of(links, ["node"])))
     return links
 
 
@@ -38,9 +38,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("least", "component").alias("component")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of those."""
-    moved = salted_join(links, _least_neighbours(links), ["node"])
+    moved = hubs.join(links, _least_neighbours(links))
     node = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
     return moved.select(node.alias("node"), F.col("least").alias("component")).distinct()
 

@@ -30,6 +30,11 @@ def make_folder(spark: SparkSession, location: str) -> None:
         file_system.mkdirs(path)
 
 
+def is_empty_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return len(file_system.listStatus(path)) == 0
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file, or nothing if there is no such file."""
     file_system, path = _resolve(spark, location)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.functions.columns import sql_string
-from cartera.storage.files import make_folder
+from cartera.storage.files import is_empty_folder, make_folder
 
 # Rows for more partitions than this are shuffled by partition first, to avoid many small files.
 _MOST_FILES_PER_TASK = 8
@@ -44,7 +44,10 @@ class Table:
     def recreate(self, columns: str) -> "Table":
         """Drop the table with its rows, and create it empty."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        no_rows = self.create(columns).read().limit(0)
+        self.create(columns)
+        if is_empty_folder(self.spark, self.location):
+            return self
+        no_rows = self.read().limit(0)
         writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partitioned_by).parquet(self.location)
         return self.create(columns)
