@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,24 +38,25 @@ class HotKeys:
     hashes_by_pieces: Mapping[int, Sequence[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the hot keys, null included, from a sample.
+    def of(cls, rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> "HotKeys":
+        """Estimate from a sample the keys, null included, that have ``min_rows`` rows or more.
 
         There can be no more keys above one task's share than there are tasks, which bounds the
-        list. The tasks are divided among the keys by size, which bounds the copies of a lookup.
+        list. A key gets the tasks due to its share of all rows, which bounds a lookup's copies.
         """
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        setting = rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))
+        threshold = min_rows or int(setting)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         tasks = shuffle_tasks(rows)
         key_rows = rows.select(*keys)
-        counts = key_rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-        frequent = counts.where(F.col("count") >= threshold * fraction)
-        sizes = dict(frequent.orderBy(F.desc("count")).take(tasks))
+        sample = key_rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+        frequent = sample.rollup("key_hash").count().where(F.col("count") >= threshold * fraction)
+        sizes = dict(frequent.orderBy(F.desc("count")).take(tasks + 1))
 
-        hot_rows = sum(sizes.values())
+        sampled_rows = sizes.pop(None, 0)
         hashes_by_pieces = defaultdict(list)
         for key_hash, size in sizes.items():
-            due_tasks = max(1.0, tasks * size / hot_rows)
+            due_tasks = max(1.0, tasks * size / sampled_rows)
             hashes_by_pieces[2 ** math.ceil(math.log2(due_tasks))].append(key_hash)
         return cls(key_rows.schema, hashes_by_pieces)
 
@@ -77,9 +78,11 @@ class HotKeys:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, each of which a task can hold, and those of the hot keys."""
-        marked = self._with_pieces(rows, ordinary=0)
-        ordinary, hot = marked.where("_pieces = 0"), marked.where("_pieces > 0")
-        return ordinary.drop("_pieces"), hot.drop("_pieces")
+        return rows.where(~self.holds_row()), rows.where(self.holds_row())
+
+    def holds_row(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return self._pieces(ordinary=0) > 0
 
     def deal_out(self, facts: DataFrame) -> DataFrame:
         """Give each row the salt of one piece of its key."""
@@ -92,15 +95,18 @@ class HotKeys:
         salts = F.explode(F.expr("sequence(0, _pieces - 1)"))
         return self._with_pieces(lookup).withColumn("_salt", salts).drop("_pieces")
 
-    def _with_pieces(self, rows: DataFrame, ordinary: int = 1) -> DataFrame:
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_pieces", self._pieces(ordinary=1))
+
+    def _pieces(self, ordinary: int) -> Column:
         # Equal numbers of different types hash differently, so keys take the sampled types.
-        key_hash = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
+        parts = (f"try_cast(`{part.name}` AS {part.dataType.simpleString()})" for part in self.key)
+        key_hash = f"xxhash64({', '.join(parts)})"
         cases = " ".join(
-            f"WHEN _hash IN ({', '.join(f'{value}L' for value in hashes)}) THEN {pieces}"
+            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {pieces}"
             for pieces, hashes in self.hashes_by_pieces.items()
         )
-        pieces = F.expr(f"CASE {cases} ELSE {ordinary} END" if cases else f"{ordinary}")
-        return rows.withColumn("_hash", key_hash).withColumn("_pieces", pieces).drop("_hash")
+        return F.expr(f"CASE {cases} ELSE {ordinary} END" if cases else f"{ordinary}")
 
 
 def salted_join(

@@ -38,10 +38,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.folder.remove()
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, *partitioned_by: str) -> DataFrame:
         """Compute the rows now and return them as read from shared storage."""
         location = f"{self.folder.location}/{next(self._numbers)}"
-        rows.write.parquet(location)
+        rows.write.partitionBy(*partitioned_by).parquet(location)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
