@@ -166,16 +166,16 @@ def _pairs_across(
     members = crowded.join(_members(candidates, "component"), mixed)
 
     # A bucket's largest group takes the last blocks, which meet the others but not one another.
-    block = F.when(
-        F.col("component") == F.col("majority"),
-        F.col("minority_blocks") + F.pmod(F.hash("doc_id"), "majority_blocks"),
-    ).otherwise(F.pmod(F.hash("doc_id"), "minority_blocks"))
-    seat = F.struct("bucket", block.alias("block"), "minority_blocks")
+    majority, minority, draw = F.col("majority_blocks"), F.col("minority_blocks"), F.hash("doc_id")
+    in_majority = F.col("component") == F.col("majority")
+    block = F.when(in_majority, minority + F.pmod(draw, majority)).otherwise(F.pmod(draw, minority))
+    partners = F.when(in_majority, minority).otherwise(minority + majority)
+    seat = F.struct("bucket", block.alias("block"), partners.alias("partners"))
     seats = members.groupBy("doc_id").agg(F.collect_list(seat).alias("seats"))
     seated = candidates.join(seats, "doc_id").select(
         "doc_id", "component", "signature", F.inline("seats")
     )
-    tiled = deal_into_tiles(seated, F.col("block"), F.col("minority_blocks"))
+    tiled = deal_into_tiles(seated, F.col("block"), F.col("partners"))
     return tiled.mapInArrow(partial(_within_radius, index=index), "left LONG, right LONG")
 
 
