@@ -17,10 +17,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartera.llm.arrays import in_slices, mix, ranges, text_slices
+from cartera.llm.frames import Workspace
 from cartera.llm.logistic import fit_logistic, sigmoid
 from cartera.llm.words import LETTERS_AND_DIGITS, Words
 
@@ -142,13 +143,22 @@ def _log_odds(share: float) -> float:
 
 
 def _sample(docs: DataFrame, known: DataFrame, rows: int, size: int) -> pa.Table:
-    draw = [F.xxhash64("doc_id"), F.col("doc_id")]
-    ordinary, toxic = (known.where(F.col("toxic") == n).orderBy(*draw).limit(rows) for n in (0, 1))
+    """``toxic`` and ``text`` of the first documents drawn of each class, within both bounds."""
+    drawn = known.withColumn("draw", F.xxhash64("doc_id"))
+    ordinary, toxic = (drawn.where(F.col("toxic") == n).orderBy("draw").limit(rows) for n in (0, 1))
     texts = docs.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    fitting = texts.where(F.octet_length("text").between(1, size // _FOLDS))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*draw))
-    examples = fitting.withColumn("so_far", so_far).where(F.col("so_far") <= size).toArrow()
-    return examples.sort_by([("toxic", "ascending"), ("so_far", "ascending")])
+    with Workspace(docs.sparkSession) as workspace:
+        staged = workspace.stage(texts.where(F.octet_length("text").between(1, size // _FOLDS)))
+        classes = (staged.where(F.col("toxic") == n) for n in (0, 1))
+        return pa.concat_tables(_first_bytes(examples, size) for examples in classes)
+
+
+def _first_bytes(examples: DataFrame, size: int) -> pa.Table:
+    sizes = sorted(examples.groupBy("draw").agg(F.sum(F.octet_length("text"))).collect())
+    draws, lengths = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
+    if len(beyond := draws[lengths.cumsum() > size]):
+        examples = examples.where(F.col("draw") < int(beyond[0]))
+    return examples.toArrow().sort_by("draw")
 
 
 def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
