@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from cartera.llm.arrays import binary_array, binary_rows, mix
 from cartera.llm.frames import unwrapped, wrapped
 
-# With these, one absent key in 400 passes a filter, and a full filter takes 32 MiB.
+# With these, one absent key in 400 passes a filter, and a full filter takes 128 MiB.
 _BITS_PER_KEY = 16
 _BITS_SET_PER_KEY = 4
-KEYS_PER_FILTER = 2**24
+KEYS_PER_FILTER = 2**26
 
 # A building task sends a whole filter however few keys it saw, so there are few of them.
 _BUILDING_TASKS = 8

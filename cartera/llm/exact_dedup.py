@@ -60,7 +60,10 @@ def sift_hashes(docs: DataFrame, keys_per_filter: int) -> tuple[DataFrame, DataF
     shards = max(1, math.ceil(texts.count() / keys_per_filter))
     hashes = texts.select("doc_id", _text_hash("text")).withColumn("shard", _hash_part(1) % shards)
     with Workspace(docs.sparkSession) as passing:
-        hashes = passing.stage(hashes, "shard")
+        hashes = passing.stage(hashes)
+        if shards > 1:
+            # The many tasks that read the texts would each leave a tiny file in every shard.
+            hashes = passing.stage(hashes.coalesce(shards), "shard")
         parts = (hashes.where(F.col("shard") == shard) for shard in range(shards))
         sifted = union_all(workspace.stage(_marked(part)) for part in parts)
     return sifted.where("NOT suspect").drop("suspect"), sifted.where("suspect").drop("suspect")
