@@ -1,38 +1,43 @@
-"""Generalised linear models fitted on pre-aggregated examples."""
+"""Additive models in which every level of a category has an effect of its own.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+The effects stay in DataFrames, so a category may have any number of levels. A pass proposes a step
+for each level by a grouping, joins the steps back, and weighs them against one another and against
+the numeric features by one small Newton step. Only the sums for that step are collected.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartera.storage.scratch import Scratch
+from cartera.functions.amounts import or_zero
+from cartera.storage.scratch import Scratch, stage
 
-# Just enough shrinkage to keep rare categories and collinear features finite.
-_RIDGE = 1e-4
+_MOST_PASSES = 12
+# Fitting ends when a pass removes less than this share of the loss that was there at the start.
 _TOLERANCE = 1e-3
-
-# This many codes of a category get an effect of their own, which bounds the size of the model.
-_MOST_LEVELS = 1_000
+# A level steps as if it had this many further examples that already fit, which damps rare ones.
+_PRIOR_WEIGHT = 1.0
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A fitted model, or the one label that was seen when there was nothing to tell apart."""
+    """An ``intercept``, a slope for each number, and ``effects`` by ``category`` and ``level``."""
 
-    categories: Sequence[str]
-    pipeline: PipelineModel | None
-    constant: float | None = None
+    intercept: float | None
+    slopes: Mapping[str, float] = field(default_factory=dict)
+    categories: Sequence[str] = ()
+    effects: DataFrame | None = None
+    binomial: bool = False
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected label as column ``name``; it is null only if there were no examples."""
-        if self.pipeline is None:
-            return rows.withColumn(name, F.lit(self.constant).cast("double"))
-        predicted = self.pipeline.transform(_with_levels(rows, self.categories))
-        return predicted.select(*rows.columns, F.col("_prediction").alias(name))
+        joined, effects = _with_effects(rows, self.effects, self.categories)
+        margin = _weighted_sum(self.intercept, {**self.slopes, **dict.fromkeys(effects, 1.0)})
+        return joined.select(*rows.columns, _expected(margin, self.binomial).alias(name))
 
 
 def fit_regression(
@@ -45,65 +50,114 @@ def fit_regression(
 ) -> Regression:
     """Fit the label's expectation; ``family="binomial"`` fits the probability of a 0/1 label.
 
-    ``categories`` hold codes, with null as one of them. Unseen codes, and the rarest of a very
-    long list, share the baseline. ``numbers`` must not be null.
+    ``categories`` hold codes, with null as one of them, and an unseen code has no effect.
+    ``numbers`` must not be null.
 
     Examples with equal features are folded into one weighted row, which gives the same fit. The
-    full data is thus read once, and the solver iterates over a table that hardly grows with it.
+    full data is thus read once, and the passes go over a table that hardly grows with it.
     """
+    binomial = {"gaussian": False, "binomial": True}[family]
     cells = examples.groupBy(*categories, *numbers).agg(
         F.avg(label).alias("_label"), F.count("*").alias("_weight")
     )
     with Scratch(examples.sparkSession) as scratch:
-        cells = scratch.stage(_with_levels(cells, categories))
-        lowest, highest = cells.agg(F.min("_label"), F.max("_label")).first()
+        cells = scratch.stage(cells)
+        lowest, highest, count, total, squares = cells.selectExpr(
+            "min(_label)",
+            "max(_label)",
+            "sum(_weight)",
+            "sum(_weight * _label)",
+            "sum(_weight * _label * _label)",
+        ).first()
         if lowest == highest:
-            return Regression(categories, None, lowest)
-        pipeline = _pipeline(_common_levels(cells, categories), numbers, family)
-        return Regression(categories, pipeline.fit(cells))
+            return Regression(lowest)
 
+        mean = total / count
+        first_loss = (squares - total * mean) / (mean * (1 - mean) if binomial else 1)
+        intercept = float(np.log(mean / (1 - mean))) if binomial else mean
+        slopes, effects = dict.fromkeys(numbers, 0.0), None
+        cells = cells.withColumn("_margin", F.lit(intercept))
+        for _ in range(_MOST_PASSES):
+            steps = scratch.stage(_level_steps(cells, categories, binomial))
+            cells, proposed = _with_effects(cells, steps, categories)
+            features = [*numbers, *proposed]
+            cells, shift, weights, gain = _newton_step(cells, features, binomial, scratch)
+            cells = cells.drop(*proposed)
 
-def _with_levels(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Spell each category's code as text that is never null or empty."""
-    return rows.withColumns(
-        {f"_{name}_level": F.concat_ws("", F.lit("="), name) for name in categories}
-    )
+            intercept += shift
+            slopes = {name: slope + weights[name] for name, slope in slopes.items()}
+            weight = F.get(F.lit([weights[name] for name in proposed]), "category")
+            taken = steps.withColumn("effect", F.col("effect") * weight)
+            effects = taken if effects is None else effects.union(taken)
+            if gain <= _TOLERANCE * first_loss:
+                break
+        effects = stage(effects.groupBy("category", "level").agg(F.sum("effect").alias("effect")))
+    return Regression(intercept, slopes, categories, effects, binomial)
 
 
-def _common_levels(cells: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    levels = F.array(*(f"_{name}_level" for name in categories))
-    by_weight = Window.partitionBy("place").orderBy(F.desc("weight"), "level")
-    common = (
-        cells.select(F.posexplode(levels).alias("place", "level"), "_weight")
-        .groupBy("place", "level")
-        .agg(F.sum("_weight").alias("weight"))
-        .withColumn("rank", F.row_number().over(by_weight))
-        .where(F.col("rank") <= _MOST_LEVELS)
-        .collect()
-    )
-    return {
-        name: sorted(row.level for row in common if row.place == place)
-        for place, name in enumerate(categories)
-    }
+def _expected(margin: Column, binomial: bool) -> Column:
+    return 1 / (1 + F.exp(-margin)) if binomial else margin
 
 
-def _pipeline(known: dict[str, list[str]], numbers: Sequence[str], family: str) -> Pipeline:
-    levels, indexes, flags = (
-        [f"_{name}_{step}" for name in known] for step in ("level", "index", "flags")
-    )
-    indexers = [
-        StringIndexerModel.from_labels(labels, level, index, handleInvalid="keep")
-        for labels, level, index in zip(known.values(), levels, indexes)
-    ]
-    encoder = OneHotEncoder(inputCols=indexes, outputCols=flags)
-    assembler = VectorAssembler(inputCols=[*flags, *numbers], outputCol="_features")
-    model = GeneralizedLinearRegression(
-        family=family,
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="_weight",
-        predictionCol="_prediction",
-        regParam=_RIDGE,
-        tol=_TOLERANCE,
+def _pull_and_curvature(binomial: bool) -> tuple[Column, Column]:
+    """How a cell's loss falls with its margin, and how that slope changes."""
+    expected, weight = _expected(F.col("_margin"), binomial), F.col("_weight")
+    variance = expected * (1 - expected) if binomial else F.lit(1.0)
+    return weight * (F.col("_label") - expected), weight * variance
+
+
+def _level(category: str) -> Column:
+    """A category's code as text that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(category).cast("string")), F.lit(""))
+
+
+def _level_steps(cells: DataFrame, categories: Sequence[str], binomial: bool) -> DataFrame:
+    """The change of each level's effect that would be best if nothing else changed."""
+    pull, curvature = _pull_and_curvature(binomial)
+    levels = F.posexplode(F.array(*map(_level, categories))).alias("category", "level")
+    step = F.sum(pull) / (F.sum(curvature) + _PRIOR_WEIGHT)
+    return cells.select("*", levels).groupBy("category", "level").agg(step.alias("effect"))
+
+
+def _with_effects(
+    rows: DataFrame, effects: DataFrame | None, categories: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with one more column per category, and the names of those columns.
+
+    The effects are staged, so Spark broadcasts them if they are few and else splits a busy level.
+    """
+    names = [f"_{category}_effect" for category in categories]
+    for place, (category, name) in enumerate(zip(categories, names)):
+        own = effects.where(F.col("category") == place).select("level", "effect")
+        joined = rows.join(own.toDF("_level", name), _level(category) == F.col("_level"), "left")
+        rows = joined.drop("_level").withColumn(name, or_zero(name))
+    return rows, names
+
+
+def _newton_step(
+    cells: DataFrame, features: Sequence[str], binomial: bool, scratch: Scratch
+) -> tuple[DataFrame, float, dict[str, float], float]:
+    """Move the margins by the best constant and multiples of the features.
+
+    Returns the moved cells, the constant, the multiples and by how much the loss is to fall.
+    """
+    pull, curvature = _pull_and_curvature(binomial)
+    terms = [F.lit(1.0), *map(F.col, features)]
+    sums = Observation()
+    observed = cells.observe(
+        sums,
+        F.array(*(F.sum(pull * term) for term in terms)).alias("gradient"),
+        F.array(*(F.sum(curvature * a * b) for a, b in product(terms, terms))).alias("hessian"),
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    staged = scratch.stage(observed)
+    gradient, hessian = sums.get["gradient"], np.reshape(sums.get["hessian"], (len(terms), -1))
+    solution = np.linalg.lstsq(hessian, gradient, rcond=1e-12)[0]
+    shift, *multiples = solution.tolist()
+    weights = dict(zip(features, multiples))
+    moved = staged.withColumn("_margin", F.col("_margin") + _weighted_sum(shift, weights))
+    return moved, shift, weights, float(solution @ gradient)
+
+
+def _weighted_sum(constant: float | None, weights: Mapping[str, float]) -> Column:
+    terms = (F.col(name) * weight for name, weight in weights.items())
+    return sum(terms, F.lit(constant).cast("double"))

@@ -93,6 +93,16 @@ def test_rents_that_were_hidden_are_estimated_far_better_than_by_the_median(spar
     assert error <= 0.7 * (both.rent - both.rent.median()).abs().mean()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_each_of_five_thousand_districts_gets_a_rent_of_its_own(table):
+    draw = random.Random(0)
+    rents = list(enumerate(draw.sample(range(100_000, 900_000), 5_000))) * 3
+    homes = ({"district_id": n, "rent": rent, "bedrooms": draw.randrange(4)} for n, rent in rents)
+    both = rent_estimate(table("rental_property", *homes)).toPandas()
+    error = (both.rent - both.estimated_rent).abs().mean()
+    assert error <= 0.01 * (both.rent - both.rent.median()).abs().mean()
+
+
 def test_every_property_gets_a_positive_estimate_from_its_traits_alone(table):
     known = [{"district_id": 1, "rent": 100}, {"district_id": 2, "rent": 400}]
     unpriced = [{"district_id": 1, "rent": -5}, {"district_id": 9, "type_code": "Z"}, {}]
