@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from cartera.clinic.views import publish_monthly_billing
 from cartera.functions.amounts import total
+from cartera.functions.dates import is_before
+from cartera.functions.text import empty_to_null
 from cartera.operators.constraints import Unique, count_violations, max_digits, max_length, not_null
 from cartera.sources.inputs import read_table
 from cartera.sources.schemas import SCHEMAS
+from cartera.standing import AS_OF, new_year
 from cartera.storage.layout import store_clustered
 from cartera.storage.warehouse import Warehouse
 
@@ -55,17 +58,21 @@ def cards_by_limit_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_turnover_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the table of each branch's turnover."""
-    branches = read_table(spark, folder, "card_transaction").groupBy("branch_id")
-    turnover = branches.agg(F.count("*").alias("transactions"), total("amount").alias("turnover"))
-    return Warehouse.temporary(spark).table("branch_turnover").replace(turnover).read()
+    """Replace the table of each branch's turnover, as of last New Year, by that of today."""
+    transactions = read_table(spark, folder, "card_transaction")
+    table = Warehouse.temporary(spark).table("branch_turnover")
+    totals = F.count("*").alias("transactions"), total("amount").alias("turnover")
+    for known in (transactions.where(is_before("transacted_at", new_year(AS_OF))), transactions):
+        table.replace(known.groupBy("branch_id").agg(*totals))
+    return table.read()
 
 
 def payroll_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the payroll table anew with declared types, and fill it."""
+    """Drop a payroll table that lacks the unit, create it anew with declared types, and fill it."""
+    doctors = read_table(spark, folder, "doctor")
     table = Warehouse.temporary(spark).table("payroll")
-    table.recreate("doctor_id BIGINT NOT NULL, unit_id BIGINT, base_salary BIGINT")
-    table.append(read_table(spark, folder, "doctor"))
+    table.replace(doctors.select("doctor_id", "base_salary"))
+    table.recreate("doctor_id BIGINT NOT NULL, unit_id BIGINT, base_salary BIGINT").append(doctors)
     return table.read()
 
 
@@ -80,9 +87,11 @@ def refund_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_lease_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty and refill the table of leases that have no end."""
+    """Empty the table of open leases, loaded up to last New Year, and refill it with all."""
+    open_leases = read_table(spark, folder, "lease").where("ended_at IS NULL")
     table = Warehouse.temporary(spark).table("open_lease").create(SCHEMAS["lease"])
-    table.reload(read_table(spark, folder, "lease").where("ended_at IS NULL"))
+    table.append(open_leases.where(is_before("started_at", new_year(AS_OF))))
+    table.reload(open_leases)
     return table.read()
 
 
@@ -99,6 +108,7 @@ def vouchers_by_doctor_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def patients_by_surname_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the patients so that a surname can be looked up in any case."""
-    patients = read_table(spark, folder, "patient").withColumn("surname_upper", F.upper("surname"))
+    surname = F.upper(empty_to_null("surname"))
+    patients = read_table(spark, folder, "patient").withColumn("surname_upper", surname)
     table = Warehouse.temporary(spark).table("patient_by_surname")
     return store_clustered(table, patients, "surname_upper").read()

@@ -1 +1 @@
-SELECT *, upper(surname) AS surname_upper FROM patient
+SELECT *, upper(nullif(surname, '')) AS surname_upper FROM patient

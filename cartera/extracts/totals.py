@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartera.clinic.terms import usage_threshold, voucher_usage
 from cartera.functions.amounts import exact_mean, total
 from cartera.functions.dates import in_year
+from cartera.functions.text import empty_to_null
 from cartera.sources.inputs import read_table
 from cartera.standing import LAST_YEAR
 
@@ -13,7 +14,8 @@ from cartera.standing import LAST_YEAR
 def property_stock(spark: SparkSession, folder: str) -> DataFrame:
     """The number of properties per district, type and number of bedrooms."""
     properties = read_table(spark, folder, "rental_property")
-    alike = properties.groupBy("district_id", "type_code", "bedrooms")
+    type_code = empty_to_null("type_code").alias("type_code")
+    alike = properties.groupBy("district_id", type_code, "bedrooms")
     return alike.agg(F.count("*").alias("properties"))
 
 

@@ -15,8 +15,11 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 
 def join_text(*pieces: ColumnOrName) -> Column:
-    """Concatenate, treating a null piece as empty instead of nulling the whole text."""
-    return F.concat_ws("", *pieces)
+    """Concatenate, treating a null piece as empty instead of nulling the whole text.
+
+    Only when nothing is left is the result null.
+    """
+    return empty_to_null(F.concat_ws("", *pieces))
 
 
 def full_name() -> Column:

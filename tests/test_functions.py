@@ -35,6 +35,11 @@ def half_up(value: Decimal) -> int:
     return int(value.quantize(1, ROUND_HALF_UP))
 
 
+def test_joined_text_is_null_only_when_nothing_is_left(evaluate):
+    pieces = ("a", None), (None, None), ("", None)
+    assert evaluate(text.join_text("x", "y"), "x STRING, y STRING", *pieces) == ["a", None, None]
+
+
 def test_money_rounds_signs_and_overflows(evaluate):
     values = [*map(Decimal, ["4321.5", "0", "-12", "-0.4", "999999999.5", "-999999999"]), None]
     assert evaluate(formats.money("x", 9), "x DECIMAL(12, 1)", *values) == [
