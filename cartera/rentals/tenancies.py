@@ -44,13 +44,18 @@ def lease_renewal_tenure(
 def upcoming_sale_commitments(
     leases: DataFrame, *, as_of: datetime, notice: timedelta = timedelta(days=365)
 ) -> DataFrame:
-    """The present stays that will be due a sale commitment within ``notice``, if they go on."""
+    """The present stays that reach the age of a sale commitment within ``notice``.
+
+    ``needs_renewal`` marks those that get there only if a further lease is signed: the leases on
+    file, future ones included, end before the due date.
+    """
     due_after = F.lit(timedelta(days=max(TENURE_CLASSES.values())))
-    stays = lease_renewal_tenure(leases, as_of=as_of).where(F.col("tenancy_end") == moment(as_of))
-    dated = stays.select(
-        *_PARTIES, "tenancy_start", (F.col("tenancy_start") + due_after).alias("due_at")
-    )
-    return dated.where((F.col("due_at") > moment(as_of)) & is_before("due_at", as_of + notice))
+    stays = lease_renewal_tenure(leases, as_of=as_of + notice)
+    present = (F.col("tenancy_start") < moment(as_of)) & (F.col("tenancy_end") >= moment(as_of))
+    dated = stays.where(present).withColumn("due_at", F.col("tenancy_start") + due_after)
+    due = dated.where((F.col("due_at") > moment(as_of)) & is_before("due_at", as_of + notice))
+    needs_renewal = (F.col("tenancy_end") < F.col("due_at")).alias("needs_renewal")
+    return due.select(*_PARTIES, "tenancy_start", "due_at", needs_renewal)
 
 
 def lease_overlaps(leases: DataFrame) -> DataFrame:
