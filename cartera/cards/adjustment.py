@@ -29,13 +29,14 @@ def adjusted_transactions(
 ) -> DataFrame:
     """Large transactions with their branch's ``address`` and their ``adjusted_amount``.
 
+    The address is the title case of the branch's ``description``, which is kept beside it.
     Only branches whose address starts with ``prefix``, in either case, take part; ``None`` admits
     every listed branch. Amounts outside the bands stay as they are.
     """
     branches = codes(code_list, "branch", "branch_id")
     if prefix is not None:
         branches = branches.where(F.upper("description").startswith(prefix.upper()))
-    addresses = branches.select("branch_id", title_case("description").alias("address"))
+    addresses = branches.drop("system_code").withColumn("address", title_case("description"))
     large = transactions.where(F.col("amount") >= min_amount).join(addresses, "branch_id")
     return large.withColumn("adjusted_amount", tiered_uplift("amount", bands))
 

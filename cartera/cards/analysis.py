@@ -1,13 +1,15 @@
 """The analysis table: adjusted transactions, numbered without gaps and held to declared limits."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.functions.amounts import or_zero
 from cartera.operators.constraints import (
+    RowRule,
     Rule,
     Unique,
     Validation,
@@ -15,10 +17,12 @@ from cartera.operators.constraints import (
     max_digits,
     max_length,
     not_null,
+    stage_validated,
     validate,
 )
 from cartera.operators.ordering import number_rows
 from cartera.sources.inputs import codes
+from cartera.storage.files import read_note, write_note
 from cartera.storage.scratch import Scratch
 from cartera.storage.warehouse import Warehouse
 
@@ -30,19 +34,25 @@ ANALYSIS_COLUMNS = {
     "installment_count": "BIGINT",
     "amount": "BIGINT",
     "transacted_at": "TIMESTAMP_NTZ",
-    "address": "VARCHAR(200)",
+    # Title case can turn one letter into three, so a description of 200 needs this much.
+    "address": "VARCHAR(600)",
     "adjusted_amount": "BIGINT",
 }
 
-# The limits of the table's columns.
-VALUE_RULES = (
+_NUMBER_RULES = (
     not_null("card_null", "card_id"),
     max_digits("card_digits", "card_id", 15),
     max_digits("installment_digits", "installment_count", 3),
     max_digits("amount_digits", "amount", 12),
+)
+# The limits on a transaction and its branch as they arrive.
+SOURCE_RULES = (*_NUMBER_RULES, max_length("address_length", "description", 200))
+# The limits of the released report, which also bind the values derived from those.
+RELEASE_RULES = (
+    *_NUMBER_RULES,
     max_length("address_length", "address", 200),
+    max_digits("adjusted_amount_digits", "adjusted_amount", 12),
 )
-ADJUSTED_AMOUNT_RULE = max_digits("adjusted_amount_digits", "adjusted_amount", 12)
 
 _NUMBERING_ORDER = ["card_id", "transacted_at", "amount", "installment_count", "address"]
 
@@ -51,29 +61,31 @@ def _key_rules(column: str) -> tuple[Rule, ...]:
     return not_null("key_null", column), Unique("key_repeated", column)
 
 
-TRANSACTION_RULES = (*_key_rules("transaction_id"), *VALUE_RULES)
-ANALYSIS_RULES = (*_key_rules("analysis_id"), *VALUE_RULES, ADJUSTED_AMOUNT_RULE)
+TRANSACTION_RULES = (*_key_rules("transaction_id"), *SOURCE_RULES)
 
 
 def transaction_violations(
     transactions: DataFrame, code_list: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES
 ) -> DataFrame:
-    """How many raw transactions, each with its branch's ``address``, break each rule."""
-    branches = codes(code_list, "branch", "branch_id").withColumnRenamed("description", "address")
+    """How many raw transactions, each with its branch's ``description``, break each rule."""
+    branches = codes(code_list, "branch", "branch_id")
     return count_violations(transactions.join(branches, "branch_id", "left"), rules)
 
 
 class AnalysisTable:
     """Loads of adjusted transactions that go in whole or not at all.
 
-    A load is numbered, staged and validated before the table changes. Each load is one partition,
-    which appears only once all its files are written.
+    A load's rows are checked against ``rules`` while they are staged, so a refusal costs one scan.
+    Only then are they numbered and their ids checked. Each load is one partition, which appears
+    once all its files are written.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, rules: Sequence[RowRule] = SOURCE_RULES):
+        self._warehouse, self._rules = warehouse, rules
         self._declared = ", ".join(f"{name} {kind}" for name, kind in ANALYSIS_COLUMNS.items())
         self.table = warehouse.table("card_analysis", "batch_id").create(self._declared)
+        # Names the batches of which one holds the highest ids. Without it, all are read.
+        self._latest_note = f"{self.table.location}.latest"
 
     def recreate(self) -> None:
         """Drop the table and create it empty."""
@@ -81,28 +93,31 @@ class AnalysisTable:
 
     def reload(self, candidates: DataFrame) -> Validation:
         """Replace all rows, numbering from 1. A refused load leaves the earlier rows."""
-        with Scratch(candidates.sparkSession) as scratch:
-            rows = self._numbered(candidates, 1, scratch)
-            validation = self._validate(rows, stored=None)
-            if validation.accepted:
-                first_batch = rows.withColumn("batch_id", F.lit(0))
-                self.table.replace_partitions(first_batch, self.table.partitions())
-        return validation
+
+        def store(rows: DataFrame) -> None:
+            write_note(self.table.spark, self._latest_note, "")
+            first_batch = rows.withColumn("batch_id", F.lit(0))
+            self.table.replace_partitions(first_batch, self.table.partitions())
+
+        return self._load(candidates, 1, None, store)
 
     def append(self, candidates: DataFrame, batch_id: int) -> Validation | None:
-        """Add a batch, continuing the numbering. Returns ``None`` if it was stored before."""
-        stored = self.table.read()
-        last_id, is_stored = stored.agg(
-            or_zero(F.max("analysis_id")), F.bool_or(F.col("batch_id") == batch_id)
-        ).first()
-        if is_stored:
+        """Add a batch, continuing the numbering. Returns ``None`` if it was stored before.
+
+        Of the stored rows only the ids of the last two batches are read: all others are lower.
+        """
+        if not self.table.read_partitions([batch_id]).isEmpty():
             return None
-        with Scratch(candidates.sparkSession) as scratch:
-            rows = self._numbered(candidates, last_id + 1, scratch)
-            validation = self._validate(rows, stored)
-            if validation.accepted:
-                self.table.replace_partition(rows, batch_id, list(ANALYSIS_COLUMNS))
-        return validation
+        noted = read_note(self.table.spark, self._latest_note)
+        latest = self.table.read_partitions(json.loads(noted)) if noted else self.table.read()
+        highest = F.max("analysis_id"), F.max_by("batch_id", "analysis_id")
+        last_id, last_batch = latest.agg(*map(or_zero, highest)).first()
+
+        def store(rows: DataFrame) -> None:
+            write_note(self.table.spark, self._latest_note, json.dumps([last_batch, batch_id]))
+            self.table.replace_partition(rows, batch_id, list(ANALYSIS_COLUMNS))
+
+        return self._load(candidates, last_id + 1, latest, store)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ANALYSIS_COLUMNS)
@@ -112,14 +127,22 @@ class AnalysisTable:
         query = f"SELECT {', '.join(ANALYSIS_COLUMNS)} FROM {self.table.name}"
         return self._warehouse.publish_view("transaction_adjustment", query)
 
-    @staticmethod
-    def _numbered(candidates: DataFrame, start: int, scratch: Scratch) -> DataFrame:
+    def _load(
+        self,
+        candidates: DataFrame,
+        start: int,
+        stored: DataFrame | None,
+        store: Callable[[DataFrame], None],
+    ) -> Validation:
         key, *values = ANALYSIS_COLUMNS
-        rows = candidates.select(*values)
-        return number_rows(rows, _NUMBERING_ORDER, key, start=start, scratch=scratch)
-
-    def _validate(self, rows: DataFrame, stored: DataFrame | None) -> Validation:
-        validation = validate(rows, ANALYSIS_RULES, stored)
+        with Scratch(candidates.sparkSession) as scratch:
+            staged, validation = stage_validated(candidates, self._rules, scratch)
+            if validation.accepted:
+                rows = staged.select(*values)
+                rows = number_rows(rows, _NUMBERING_ORDER, key, start=start, scratch=scratch)
+                validation = validate(rows, _key_rules(key), stored)
+            if validation.accepted:
+                store(rows)
         if not validation.accepted:
             logger.warning(
                 "Refused a load of %d rows into %s; rows per broken rule: %s",
@@ -132,7 +155,7 @@ class AnalysisTable:
 
 def rebuild_analysis(warehouse: Warehouse, candidates: DataFrame) -> tuple[str, Validation]:
     """Recreate and load the table; returns its shared alias and what the validation found."""
-    analysis = AnalysisTable(warehouse)
+    analysis = AnalysisTable(warehouse, RELEASE_RULES)
     analysis.recreate()
     validation = analysis.reload(candidates)
     return analysis.publish_alias(), validation

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartera.cards.views import EXCLUDED_KEYWORD, is_shown_occupation_sql
 from cartera.functions.amounts import total
 from cartera.functions.dates import moment, month_start
 from cartera.operators.skew import salted_join
 from cartera.operators.timeline import threshold_crossings, with_next
+from cartera.sources.inputs import codes
 from cartera.storage.scratch import stage
 
 
@@ -50,12 +52,23 @@ def occupation_exposure(
     )
 
 
-def merged_limit_audit(cards: DataFrame, installments: DataFrame) -> DataFrame:
-    """The credit that the exposure view leaves out by counting a debtor's equal limits once."""
+def merged_limit_audit(
+    debtors: DataFrame,
+    cards: DataFrame,
+    installments: DataFrame,
+    code_list: DataFrame,
+    *,
+    excluded_keyword: str = EXCLUDED_KEYWORD,
+) -> DataFrame:
+    """The rows of the exposure view that leave out credit by counting equal limits once."""
+    occupations = codes(code_list, "occupation", "occupation_id")
+    shown = occupations.where(is_shown_occupation_sql(excluded_keyword))
+    in_view = debtors.join(shown, "occupation_id", "left_semi")
     in_use = cards.join(installments.select("card_id").distinct(), "card_id", "left_semi")
     per_limit = in_use.dropna().groupBy("debtor_id", "credit_limit")
     merged = per_limit.agg(F.count("*").alias("merged_cards")).where("merged_cards > 1")
-    return merged.withColumn("uncounted_credit", F.expr("credit_limit * (merged_cards - 1)"))
+    audited = merged.join(in_view, "debtor_id", "left_semi")
+    return audited.withColumn("uncounted_credit", F.expr("credit_limit * (merged_cards - 1)"))
 
 
 def card_monthly_statements(

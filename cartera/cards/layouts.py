@@ -1,15 +1,40 @@
 """Copies of the card tables, laid out for the lookups that are made in them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.functions.text import empty_to_null
-from cartera.sources.inputs import codes
+from cartera.sources.inputs import codes, read_tables
 from cartera.storage.layout import store_clustered
 from cartera.storage.tables import Table
 from cartera.storage.warehouse import Warehouse
 
 
+def refresh_steps(warehouse: Warehouse, input_folder: str) -> list[Callable[[], object]]:
+    """One independent step for each of the copies that serve the exposure report."""
+    cards, installments, code_list = read_tables(
+        warehouse.spark, input_folder, "card", "installment", "code_list"
+    )
+    return [
+        partial(store_cards_by_debtor, warehouse, cards),
+        partial(store_installments_by_card, warehouse, installments),
+        partial(store_occupations_by_name, warehouse, code_list),
+    ]
+
+
+def stored_sources(warehouse: Warehouse) -> dict[str, str]:
+    """What stands for each of those copies in a ``FROM`` clause."""
+    occupations = warehouse.table("occupation_by_name").open().name
+    return {
+        "card": warehouse.table("card_by_debtor").open().name,
+        "installment": warehouse.table("installment_by_card").open().name,
+        "occupation": f"(SELECT occupation_id AS code_id, description FROM {occupations})",
+    }
+
+
 def store_cards_by_debtor(warehouse: Warehouse, cards: DataFrame) -> Table:
     return store_clustered(warehouse.table("card_by_debtor"), cards, "debtor_id")
 

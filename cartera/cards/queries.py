@@ -31,7 +31,8 @@ from cartera.storage.warehouse import Warehouse
 def debtor_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the view of each debtor's installments and remaining credit."""
     warehouse = Warehouse.temporary(spark)
-    aliases = views.publish_private_aliases(warehouse, views.exposure_sources(warehouse, folder))
+    sources = warehouse.attach_sources(folder, *views.EXPOSURE_SOURCES)
+    aliases = views.publish_private_aliases(warehouse, sources)
     view = warehouse.publish_private("debtor_exposure", views.debtor_exposure_query(aliases))
     return spark.table(view)
 
@@ -132,7 +133,8 @@ def occupation_exposure(spark: SparkSession, folder: str, as_of: datetime = AS_O
 
 def merged_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the exposure view understates credit because it merges cards with equal limits."""
-    return credit.merged_limit_audit(*read_tables(spark, folder, "card", "installment"))
+    tables = read_tables(spark, folder, "debtor", "card", "installment", "code_list")
+    return credit.merged_limit_audit(*tables)
 
 
 def card_monthly_statements(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -4,6 +4,8 @@ SELECT debtor_id,
        (sum(credit_limit) - credit_limit)::BIGINT AS uncounted_credit
 FROM card
 SEMI JOIN installment USING (card_id)
-WHERE debtor_id IS NOT NULL AND credit_limit IS NOT NULL
+JOIN debtor USING (debtor_id)
+JOIN code_list ON list_name = 'occupation' AND code_id = occupation_id
+WHERE credit_limit IS NOT NULL AND description <> '' AND NOT contains(upper(description), 'INGENIERO')
 GROUP BY debtor_id, credit_limit
 HAVING merged_cards > 1

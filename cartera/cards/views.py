@@ -4,21 +4,22 @@ from collections.abc import Mapping
 
 from cartera.functions.amounts import exact_mean_sql
 from cartera.functions.columns import sql_string
-from cartera.functions.formats import national_id_sql, numeric_date_sql
+from cartera.functions.formats import DOT, national_id_sql, numeric_date_sql
 from cartera.functions.text import FULL_NAME_SQL
-from cartera.sources.inputs import code_list_sql
 from cartera.storage.warehouse import Warehouse
 
 # The occupation that the view leaves out, and the text in place of the phone number it lacks.
 EXCLUDED_KEYWORD = "INGENIERO"
 NO_PHONE = "SIN INFORMACION"
 
+# The tables and the list that the view reads.
+EXPOSURE_SOURCES = ("debtor", "card", "installment", "occupation")
 
-def exposure_sources(warehouse: Warehouse, input_folder: str) -> dict[str, str]:
-    """Attach the inputs, and return what stands for each of the four in a ``FROM`` clause."""
-    names = ("debtor", "card", "installment")
-    *tables, code_list = warehouse.attach_inputs(input_folder, *names, "code_list")
-    return {**dict(zip(names, tables)), "occupation": f"({code_list_sql(code_list, 'occupation')})"}
+
+def is_shown_occupation_sql(excluded_keyword: str) -> str:
+    """Whether the view shows the debtors of the occupation with this ``description``."""
+    excluded = f"contains(upper(description), upper({sql_string(excluded_keyword)}))"
+    return f"description <> '' AND NOT {excluded}"
 
 
 def publish_private_aliases(warehouse: Warehouse, sources: Mapping[str, str]) -> dict[str, str]:
@@ -30,7 +31,7 @@ def publish_private_aliases(warehouse: Warehouse, sources: Mapping[str, str]) ->
 
 
 def debtor_exposure_query(
-    sources: Mapping[str, str], *, excluded_keyword: str = EXCLUDED_KEYWORD
+    sources: Mapping[str, str], *, excluded_keyword: str = EXCLUDED_KEYWORD, separator: str = DOT
 ) -> str:
     """The query for each debtor's installments and remaining credit, least credit first.
 
@@ -60,7 +61,7 @@ def debtor_exposure_query(
             JOIN {sources["card"]} USING (card_id)
             GROUP BY debtor_id, credit_limit
         )
-        SELECT {national_id_sql("debtor_id", trimmed=True)} AS national_id,
+        SELECT {national_id_sql("debtor_id", separator, trimmed=True)} AS national_id,
                upper({FULL_NAME_SQL}) AS debtor_name,
                installment_count,
                CAST(round(mean_amount) AS BIGINT) AS avg_installment,
@@ -71,7 +72,6 @@ def debtor_exposure_query(
         FROM {sources["debtor"]}
         JOIN {sources["occupation"]} ON code_id = occupation_id
         JOIN per_limit USING (debtor_id)
-        WHERE description <> ''
-          AND NOT contains(upper(description), upper({sql_string(excluded_keyword)}))
+        WHERE {is_shown_occupation_sql(excluded_keyword)}
         ORDER BY available_credit NULLS LAST, national_id
     """

@@ -3,11 +3,14 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cartera.cards.adjustment import ADDRESS_PREFIX, MIN_AMOUNT, adjusted_transactions
 from cartera.cards.analysis import AnalysisTable
 from cartera.cli.options import LOAD_REFUSED, Commands, show, warehouse
+from cartera.clinic.history import store_voucher_versions
 from cartera.clinic.intake import load_payments
+from cartera.clinic.loads import VoucherLoads
 from cartera.clinic.stores import CurrentVouchers, VoucherArchive, YearlyRevenue
 from cartera.clinic.usage import backfill_low_usage
 from cartera.sources.inputs import read_table, read_tables
@@ -22,6 +25,11 @@ FEEDS = {
     "branch-totals": BranchTotalsFeed,
     "card-bursts": CardBurstFeed,
 }
+COMPACTED = {
+    "voucher-loads": VoucherLoads,
+    "current-vouchers": CurrentVouchers,
+    "yearly-revenue": YearlyRevenue,
+}
 
 
 def register(commands: Commands) -> None:
@@ -31,6 +39,13 @@ def register(commands: Commands) -> None:
     merge = commands.add("merge-vouchers", _merge_vouchers, "clinic")
     merge.add_argument("--batch-id", type=int, required=True, help="the same number on a retry")
 
+    load = commands.add("add-vouchers", _add_vouchers, "clinic")
+    load.add_argument("--load-id", type=int, required=True, help="the same number on a retry")
+
+    compact = commands.add("compact", _compact, "clinic", reads_input=False)
+    compact.add_argument("name", choices=COMPACTED)
+
+    commands.add("voucher-history", _voucher_history, "clinic")
     commands.add("refresh-revenue", _refresh_revenue, "clinic")
     commands.add("load-payments", _load_payments, "clinic")
     commands.add("backfill-low-usage", _backfill_low_usage, "clinic")
@@ -62,6 +77,22 @@ def _merge_vouchers(spark: SparkSession, options: Namespace) -> None:
     CurrentVouchers(warehouse(spark, options)).merge(batch, options.batch_id)
 
 
+def _add_vouchers(spark: SparkSession, options: Namespace) -> None:
+    """Add the input's vouchers to the table of loads, unless it has had this load before."""
+    load = read_table(spark, options.input, "voucher").withColumn("load_id", F.lit(options.load_id))
+    VoucherLoads(warehouse(spark, options)).add(load)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold the small batches of a stored table into few large files."""
+    COMPACTED[options.name](warehouse(spark, options)).compact()
+
+
+def _voucher_history(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the table of every voucher's successive versions."""
+    store_voucher_versions(warehouse(spark, options), read_table(spark, options.input, "voucher"))
+
+
 def _refresh_revenue(spark: SparkSession, options: Namespace) -> None:
     """Apply the input's vouchers to the stored revenue per doctor and year."""
     batch = read_table(spark, options.input, "voucher")

@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartera.functions.formats import thousands_separator
+from cartera.plans.single_report import PARAMETERS
 from cartera.rentals.reports import parse_cutoff
 from cartera.storage.warehouse import Warehouse, identifier
 
@@ -21,11 +23,14 @@ class Commands:
     def __init__(self, parser: ArgumentParser):
         self._subparsers = parser.add_subparsers(dest="command", required=True)
 
-    def add(self, name: str, run: Command, namespace: str | None = None) -> ArgumentParser:
+    def add(
+        self, name: str, run: Command, namespace: str | None = None, *, reads_input: bool = True
+    ) -> ArgumentParser:
         """Add a command; one that publishes to a warehouse names its default ``namespace``."""
         command = self._subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, refuse=command.error)
-        command.add_argument("--input", required=True, help="folder of the input tables")
+        if reads_input:
+            command.add_argument("--input", required=True, help="folder of the input tables")
         if namespace:
             command.add_argument("--namespace", type=identifier, default=namespace)
             command.add_argument("--output", help="folder of the tables (default: the namespace's)")
@@ -50,3 +55,14 @@ def local_time(text: str) -> datetime:
 def day_month_year(text: str) -> str:
     parse_cutoff(text)
     return text
+
+
+def add_parameters(command: ArgumentParser) -> None:
+    """Let a command take any parameter that some report has."""
+    parsers = {"as_of": local_time, "cutoff": day_month_year, "separator": thousands_separator}
+    for name, kind in PARAMETERS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", type=parsers.get(name, kind))
+
+
+def given_parameters(options: Namespace) -> dict[str, object]:
+    return {name: value for name in PARAMETERS if (value := getattr(options, name)) is not None}

@@ -6,15 +6,26 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from cartera.catalog import standing_queries
-from cartera.cli.options import LOAD_REFUSED, Commands, day_month_year, local_time, show, warehouse
+from cartera.cli.options import (
+    LOAD_REFUSED,
+    Commands,
+    add_parameters,
+    day_month_year,
+    given_parameters,
+    local_time,
+    show,
+    warehouse,
+)
 from cartera.clinic.views import REPRICED_YEAR
 from cartera.functions.dates import now
 from cartera.plans.card_analysis import run_card_analysis
 from cartera.plans.clinic_billing import run_clinic_billing
 from cartera.plans.clinic_views import run_clinic_views
+from cartera.plans.layout_reports import deliver_from_layouts, refresh_layouts
+from cartera.plans.readback import report_counts
 from cartera.plans.rental_reports import RentalParameters, run_rental_reports
+from cartera.plans.single_report import REPORTS, ReportRequest
 from cartera.rentals.reports import CUTOFF
-from cartera.standing import AS_OF
 from cartera.storage.delivery import deliver_delimited, deliver_parquet
 
 FORMATS = {"parquet": deliver_parquet, "csv": deliver_delimited}
@@ -38,10 +49,19 @@ def register(commands: Commands) -> None:
 
     commands.add("card-analysis", _card_analysis, "cards")
 
+    report = commands.add("report", _report)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--output", required=True, help="folder that receives the report")
+    add_parameters(report)
+
+    served = commands.add("layout-reports", _layout_reports, "layouts")
+    served.add_argument("--reports", required=True, help="folder that receives the reports")
+    served.add_argument("--refresh", action="store_true", help="first store the copies anew")
+
     query = commands.add("query", _query)
     names = sorted(standing_queries())
     query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
-    query.add_argument("--as-of", type=local_time, help=f"ISO date and time (default: {AS_OF})")
+    add_parameters(query)
     query.add_argument("--output", help="folder that receives the result, under the query's name")
     query.add_argument("--format", choices=FORMATS, default="parquet")
 
@@ -71,13 +91,30 @@ def _card_analysis(spark: SparkSession, options: Namespace) -> int | None:
     return None if release.load.accepted else LOAD_REFUSED
 
 
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Deliver one report. Parameters that are left out have their standing values."""
+    try:
+        request = ReportRequest(options.name, given_parameters(options))
+    except ValueError as fault:
+        options.refuse(str(fault))
+    show(request.deliver(spark, options.input, options.output))
+
+
+def _layout_reports(spark: SparkSession, options: Namespace) -> None:
+    """Deliver the raise, repricing and exposure reports from copies stored by join key."""
+    copies = warehouse(spark, options)
+    if options.refresh:
+        refresh_layouts(options.input, copies)
+    show(report_counts(spark, deliver_from_layouts(options.input, copies, options.reports)))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a standing query, and deliver it or show its first rows."""
     query = standing_queries()[options.name]
-    clock = {"as_of": options.as_of} if options.as_of else {}
-    if clock and "as_of" not in inspect.signature(query).parameters:
-        options.refuse(f"{options.name} takes no --as-of")
-    result = query(spark, options.input, **clock)
+    parameters = given_parameters(options)
+    for name in parameters.keys() - inspect.signature(query).parameters.keys():
+        options.refuse(f"{options.name} has no parameter {name}")
+    result = query(spark, options.input, **parameters)
     if options.output:
         result = FORMATS[options.format](result, options.output, options.name)
     show(result)

@@ -19,7 +19,7 @@ from cartera.clinic.terms import (
 )
 from cartera.functions.amounts import or_zero
 from cartera.functions.dates import age_years, in_year
-from cartera.functions.formats import money, national_id, numeric_date
+from cartera.functions.formats import DOT, money, national_id, numeric_date
 from cartera.functions.text import empty_to_null, full_name, title_case
 from cartera.sources.inputs import codes
 from cartera.storage.tables import Table
@@ -43,6 +43,7 @@ def doctor_revenue(
     *,
     as_of: datetime,
     excluded_positions: Sequence[int] = EXCLUDED_POSITIONS,
+    separator: str = DOT,
 ) -> DataFrame:
     """What each doctor billed in the calendar year before ``as_of``, lowest first.
 
@@ -56,9 +57,9 @@ def doctor_revenue(
     staff = billing_doctors(doctors, excluded_positions).join(units, "unit_id")
     ordered = billed.join(staff, "doctor_id").orderBy(F.asc_nulls_last("billed"), "doctor_id")
     return ordered.select(
-        national_id("doctor_id", zero_padded=True).alias("national_id"),
+        national_id("doctor_id", separator, zero_padded=True).alias("national_id"),
         F.upper(full_name()).alias("doctor_name"),
-        money("billed", 8).alias("revenue"),
+        money("billed", 8, separator).alias("revenue"),
         "unit_name",
     )
 
@@ -70,6 +71,7 @@ def specialty_losses(
     code_list: DataFrame,
     *,
     as_of: datetime,
+    separator: str = DOT,
 ) -> DataFrame:
     """Never-paid vouchers per specialty name, fewest first and then the greater loss.
 
@@ -98,7 +100,7 @@ def specialty_losses(
     return per_specialty.orderBy("voucher_count", F.desc_nulls_first("lost")).select(
         F.upper("name").alias("specialty"),
         "voucher_count",
-        money("lost", 9).alias("loss"),
+        money("lost", 9, separator).alias("loss"),
         numeric_date("oldest").alias("oldest_date"),
         F.when(collectable, "COBRABLE").otherwise("INCOBRABLE").alias("status"),
     )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from cartera.clinic import (
     billing,
     forecasts,
+    history,
     intake,
+    loads,
     patients,
     receivables,
     revenue,
@@ -20,11 +22,12 @@ from cartera.clinic import (
     views,
     visits,
 )
+from cartera.functions.amounts import or_zero
 from cartera.functions.dates import in_year, is_before
 from cartera.sources.inputs import read_table, read_tables
-from cartera.standing import AS_OF, new_year
+from cartera.standing import AS_OF, LAST_YEAR, new_year
 from cartera.storage.delivery import deliver_delimited
-from cartera.storage.merge import partition_values
+from cartera.storage.journal import partition_values
 from cartera.storage.scratch import Scratch, stage
 from cartera.storage.warehouse import Warehouse
 
@@ -106,6 +109,35 @@ def doctor_revenue_refresh(spark: SparkSession, folder: str, as_of: datetime = A
     return yearly.apply(vouchers.where(~is_earlier))
 
 
+def voucher_load_compaction(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store the monthly loads up to June, compact them and offer all loads; totals after each."""
+    month_recorded = or_zero(F.year("recorded_at") * 100 + F.month("recorded_at"))
+    vouchers = read_table(spark, folder, "voucher").withColumn("load_id", month_recorded)
+    stored = loads.VoucherLoads(Warehouse.temporary(spark))
+
+    def totals_when(name: str) -> DataFrame:
+        return stage(stored.summary().select(F.lit(name).alias("stage"), "*"))
+
+    stored.add(vouchers.where(is_before("recorded_at", datetime(as_of.year, 7, 1))))
+    loaded = totals_when("loaded")
+    stored.compact()
+    compacted = totals_when("compacted")
+    stored.add(vouchers)
+    return loaded.union(compacted).union(totals_when("resumed"))
+
+
+def voucher_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the table of every voucher's versions and the time that each was in force."""
+    vouchers = read_table(spark, folder, "voucher")
+    return history.store_voucher_versions(Warehouse.temporary(spark), vouchers).read()
+
+
+def revenue_cash_bridge(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:
+    """The causes of the difference between a year's reported revenue and the money received."""
+    tables = read_tables(spark, folder, "voucher", "payment", "doctor", "code_list")
+    return history.revenue_cash_bridge(*tables, year=year)
+
+
 def payment_date_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the payments with their bank dates read; returns loaded and quarantined rows."""
     payments = read_table(spark, folder, "payment")

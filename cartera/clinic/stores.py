@@ -7,16 +7,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartera.clinic.terms import PRECEDENCE
 from cartera.functions.amounts import or_zero, total
 from cartera.functions.dates import in_year, year_of
 from cartera.sources.schemas import SCHEMAS
-from cartera.storage.merge import IdBlocks, UndoLog, merge_rows, partition_values
-from cartera.storage.scratch import stage
+from cartera.storage.files import read_note, write_note
+from cartera.storage.journal import BATCHES_PER_COMPACTION, IdBlocks, Journal
+from cartera.storage.scratch import Scratch, stage
 from cartera.storage.warehouse import Warehouse
 
-# Of a voucher's rows, the current one is the greatest in these columns; null is lowest.
-_PRECEDENCE = ("recorded_at", "cost", "doctor_id", "patient_id", "issued_at", "visit_time")
-
 
 class VoucherArchive:
     """All voucher rows, stored by year of issue so that closed years are never rewritten."""
@@ -49,61 +48,104 @@ class CurrentVouchers:
 
     def __init__(self, warehouse: Warehouse, blocks: IdBlocks = IdBlocks()):
         columns = SCHEMAS["voucher"]
-        self.table = warehouse.table("current_voucher", "id_block").create(columns)
+        self.rows = voucher_journal(warehouse, "current_voucher", columns, blocks)
         self.quarantine = warehouse.table("voucher_quarantine", "batch_id").create(columns)
-        self._blocks = blocks
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert new ids, update those with a better row, and set aside the rows without an id."""
+        """Write the rows of new ids and the better rows of stored ones, and nothing else.
+
+        Rows without an id are set aside under the batch's number.
+        """
+        if len(self.rows.batches()) >= BATCHES_PER_COMPACTION:
+            self.compact()
         has_id = F.col("voucher_id").isNotNull()
         self.quarantine.replace_partition(batch.where(~has_id), batch_id)
-        arrivals = batch.where(has_id).withColumn("id_block", self._blocks.of("voucher_id"))
-        merge_rows(self.table, arrivals, _current_rows)
+        arrivals, turn = batch.where(has_id), self.rows.next_batch()
+        changes = _improvements(self.rows, arrivals, turn)
+        self.rows.write(changes.select("voucher_id", "new.*"), turn)
+
+    def compact(self) -> None:
+        self.rows.compact()
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("id_block")
+        return self.rows.read()
 
 
 class YearlyRevenue:
     """Revenue per doctor and year over each voucher's current row, kept up to date by differences.
 
-    A second table remembers which row each voucher was counted with. Applying a batch reads only
-    the id blocks and years it touches, takes the superseded rows off the totals and adds the new
-    ones. Both tables change together, so a batch that is applied again finds nothing to do.
+    A second journal remembers which row each voucher was counted with. Applying a batch looks up
+    its own ids there, takes the superseded rows off their totals and adds the new ones. A batch's
+    number stays noted until both journals have it, so after a stop the next one takes its place. A
+    finished batch that is applied again finds nothing to do.
     """
 
     def __init__(self, warehouse: Warehouse, blocks: IdBlocks = IdBlocks()):
-        self.totals = warehouse.table("yearly_revenue", "issue_year").create(
-            "doctor_id BIGINT, revenue BIGINT, voucher_count BIGINT"
+        self.totals = yearly_journal(
+            warehouse, "yearly_revenue", "revenue BIGINT, voucher_count BIGINT"
         )
-        self._counted = warehouse.table("counted_voucher", "id_block").create(
+        self.counted = voucher_journal(
+            warehouse,
+            "counted_voucher",
             "voucher_id BIGINT, recorded_at TIMESTAMP_NTZ, cost BIGINT, doctor_id BIGINT, "
-            "issued_at TIMESTAMP_NTZ"
+            "issued_at TIMESTAMP_NTZ",
+            blocks,
         )
-        self._blocks = blocks
+        self._spark, self._unfinished = warehouse.spark, f"{self.totals.recent.location}.unfinished"
 
     def apply(self, vouchers: DataFrame) -> DataFrame:
         """Take in voucher rows, and return the totals that were inserted, updated or deleted."""
-        usable = vouchers.dropna(subset=["voucher_id", "recorded_at"])
-        arrivals = usable.withColumn("id_block", self._blocks.of("voucher_id"))
-        blocks = partition_values(arrivals, "id_block")
-        with UndoLog(self.totals, self._counted) as undo:
-            before = undo.save(self._counted, blocks)
-            years = partition_values(_entries(before, 1).union(_entries(arrivals, 1)), "issue_year")
-            stored = undo.save(self.totals, years)
-
-            self._counted.write_partitions(_current_rows(before, arrivals), len(blocks))
-            after = self._counted.read_partitions(blocks)
-            totals = stage(_posted(stored, _entries(before, -1).union(_entries(after, 1))))
-            self.totals.replace_partitions(totals.where("voucher_count > 0"), years)
+        if len(self.counted.batches()) >= BATCHES_PER_COMPACTION:
+            self.compact()
+        arrivals = vouchers.dropna(subset=["voucher_id", "recorded_at"])
+        turn = self._turn()
+        with Scratch(self._spark) as scratch:
+            changes = scratch.stage(_improvements(self.counted, arrivals, turn))
+            old, new = changes.select("old.*"), changes.select("voucher_id", "new.*")
+            entries = _entries(old, -1).union(_entries(new, 1))
+            stored = self.totals.lookup(entries.select("doctor_id", "issue_year"), turn)
+            totals = stage(_posted(stored, entries))
+            write_note(self._spark, self._unfinished, str(turn))
+            self.totals.write(totals.withColumn("removed", F.col("voucher_count") == 0), turn)
+            self.counted.write(new, turn)
+            write_note(self._spark, self._unfinished, "")
         return _changed_totals(totals)
 
+    def compact(self) -> None:
+        turn = self._turn()
+        self.totals.compact(before=turn)
+        self.counted.compact(before=turn)
+
+    def _turn(self) -> int:
+        return int(read_note(self._spark, self._unfinished) or self.counted.next_batch())
+
+
+def voucher_journal(warehouse: Warehouse, name: str, columns: str, blocks: IdBlocks) -> Journal:
+    """A journal with one row per ``voucher_id``."""
+    key = "voucher_id"
+    return Journal(warehouse, name, columns, segment=blocks.of(key), order=key, key=[key])
+
+
+def yearly_journal(warehouse: Warehouse, name: str, totals: str) -> Journal:
+    """A journal of these totals per ``doctor_id`` and ``issue_year``."""
+    return Journal(
+        warehouse,
+        name,
+        f"doctor_id BIGINT, issue_year BIGINT, {totals}",
+        segment=F.col("issue_year"),
+        order="doctor_id",
+        key=["doctor_id", "issue_year"],
+    )
+
 
-def _current_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each voucher's current row among both, judged by the columns that are stored."""
-    row = F.struct(*(column for column in _PRECEDENCE if column in stored.columns))
-    versions = stored.union(arrivals.select(*stored.columns)).groupBy("id_block", "voucher_id")
-    return versions.agg(F.max(row).alias("current")).select("id_block", "voucher_id", "current.*")
+def _improvements(journal: Journal, arrivals: DataFrame, turn: int) -> DataFrame:
+    """The ``old`` and the ``new`` row of each voucher for which a better one has arrived."""
+    stored = journal.lookup(arrivals.select("voucher_id"), turn)
+    row = F.struct(*(column for column in PRECEDENCE if column in stored.columns))
+    known = stored.select("voucher_id", row.alias("old"), row.alias("new"))
+    both = known.union(arrivals.select("voucher_id", F.lit(None), row))
+    best = both.groupBy("voucher_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return best.where("old IS DISTINCT FROM new")
 
 
 def _entries(vouchers: DataFrame, sign: int) -> DataFrame:

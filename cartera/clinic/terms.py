@@ -27,6 +27,9 @@ LATE_BANDS = (
 
 PAYMENT_TERM = timedelta(days=30)
 
+# Of a voucher's rows, the current one is the greatest in these columns; null is lowest.
+PRECEDENCE = ("recorded_at", "cost", "doctor_id", "patient_id", "issued_at", "visit_time")
+
 
 def billing_doctors(
     doctors: DataFrame, excluded_positions: Sequence[int] = EXCLUDED_POSITIONS

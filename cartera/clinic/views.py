@@ -16,38 +16,45 @@ from cartera.clinic.terms import (
 from cartera.functions.amounts import Band, raised_sql, tiered_uplift_sql
 from cartera.functions.columns import sql_string
 from cartera.functions.dates import in_year_sql
-from cartera.functions.formats import national_id_sql, numeric_date_sql, prefixed_money_sql
+from cartera.functions.formats import DOT, national_id_sql, numeric_date_sql, prefixed_money_sql
 from cartera.functions.text import FULL_NAME_SQL
 from cartera.sources.inputs import code_list_sql
 from cartera.storage.warehouse import Warehouse
 
 REPRICED_YEAR = 2025
 
+# The tables and lists that each view reads.
+RAISE_SOURCES = ("doctor", "job_position")
+REPRICING_SOURCES = ("patient", "voucher", "health_plan", "health_system")
 
-def publish_doctor_raise(
-    warehouse: Warehouse,
-    doctors: str,
-    code_list: str,
+
+def doctor_raise_query(
+    sources: Mapping[str, str],
     *,
     keyword: str = CARE_KEYWORD,
     rate: Decimal = SALARY_RAISE,
+    separator: str = DOT,
 ) -> str:
-    """Publish the raised salaries of doctors whose position contains ``keyword``, highest first.
+    """The query for the raised salaries of doctors whose position contains ``keyword``.
 
-    ``doctors`` and ``code_list`` are catalog names. Case does not matter to the keyword, but
-    accents do. Returns the view's name.
+    The highest come first. Case does not matter to the keyword, but accents do.
     """
-    query = f"""
-        SELECT {national_id_sql("doctor_id")} AS national_id,
+    return f"""
+        SELECT {national_id_sql("doctor_id", separator)} AS national_id,
                description AS position_name,
-               {prefixed_money_sql("base_salary", 8)} AS salary,
-               {prefixed_money_sql(raised_sql("base_salary", rate), 8)} AS raised_salary
-        FROM {doctors}
-        JOIN ({code_list_sql(code_list, "job_position")}) ON code_id = position_id
+               {prefixed_money_sql("base_salary", 8, separator)} AS salary,
+               {prefixed_money_sql(raised_sql("base_salary", rate), 8, separator)} AS raised_salary
+        FROM {sources["doctor"]}
+        JOIN {sources["job_position"]} ON code_id = position_id
         WHERE contains(lower(description), lower({sql_string(keyword)}))
         ORDER BY raised_salary DESC, national_id
     """
-    return warehouse.publish_view("doctor_raise", query)
+
+
+def publish_doctor_raise(warehouse: Warehouse, doctors: str, code_list: str, **parameters) -> str:
+    """Publish :func:`doctor_raise_query` over two catalog tables; returns the view's name."""
+    sources = {"doctor": doctors, "job_position": f"({code_list_sql(code_list, 'job_position')})"}
+    return warehouse.publish_view("doctor_raise", doctor_raise_query(sources, **parameters))
 
 
 def publish_aliases(
@@ -64,16 +71,16 @@ def publish_aliases(
     }
 
 
-def publish_after_hours_repricing(
-    warehouse: Warehouse,
-    aliases: Mapping[str, str],
+def after_hours_repricing_query(
+    sources: Mapping[str, str],
     *,
     year: int = REPRICED_YEAR,
     after: str = LATE_AFTER,
     systems: Sequence[str] = REPRICED_SYSTEMS,
     bands: Sequence[Band] = LATE_BANDS,
+    separator: str = DOT,
 ) -> str:
-    """Publish a year's late consultations with their cost raised by band; returns the view's name.
+    """The query for a year's late consultations with their cost raised by band.
 
     Visit times are compared as text, so an unpadded ``9:00`` counts as late; the visit time audit
     shows how much that matters. ``health_system`` holds the name of the patient's plan.
@@ -81,28 +88,35 @@ def publish_after_hours_repricing(
     Vouchers and patients each reach their join straight from a shuffle, so adaptive execution
     can split a patient who holds very many vouchers.
     """
-    query = f"""
+    return f"""
         WITH late_visit AS (
-            SELECT * FROM {aliases["voucher"]}
+            SELECT * FROM {sources["voucher"]}
             WHERE visit_time > {sql_string(after)} AND {in_year_sql("issued_at", year)}
         ),
         repriced_patient AS (
             SELECT patient.*, nullif(plan.description, '') AS plan_name
-            FROM {aliases["patient"]} AS patient
-            JOIN {aliases["health_plan"]} AS plan ON plan.code_id = plan_id
-            JOIN {aliases["health_system"]} USING (system_code)
+            FROM {sources["patient"]} AS patient
+            JOIN {sources["health_plan"]} AS plan ON plan.code_id = plan_id
+            JOIN {sources["health_system"]} USING (system_code)
             WHERE system_code IN ({", ".join(map(sql_string, systems)) or "NULL"})
         )
-        SELECT {national_id_sql("patient_id")} AS national_id,
+        SELECT {national_id_sql("patient_id", separator)} AS national_id,
                {FULL_NAME_SQL} AS patient_name,
                plan_name AS health_system,
-               {prefixed_money_sql("cost", 8)} AS cost,
+               {prefixed_money_sql("cost", 8, separator)} AS cost,
                visit_time,
                {numeric_date_sql("issued_at", "MM-yyyy")} AS visit_month,
-               {prefixed_money_sql(tiered_uplift_sql("cost", bands), 8)} AS adjusted_cost
+               {prefixed_money_sql(tiered_uplift_sql("cost", bands), 8, separator)} AS adjusted_cost
         FROM repriced_patient
         JOIN late_visit USING (patient_id)
     """
+
+
+def publish_after_hours_repricing(
+    warehouse: Warehouse, aliases: Mapping[str, str], **parameters
+) -> str:
+    """Publish :func:`after_hours_repricing_query` over the aliases; returns the view's name."""
+    query = after_hours_repricing_query(aliases, **parameters)
     return warehouse.publish_view("after_hours_repricing", query)
 
 

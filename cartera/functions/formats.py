@@ -17,6 +17,7 @@ from cartera.functions.columns import ColumnOrName, sql_string
 MONTH_NAMES = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
 
 DAY_MONTH_YEAR = "dd-MM-yyyy"
+DOT = "."
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class NumberMask:
     digits: int
     currency: bool = False
     zero_padded: bool = False
-    separator: str = "."
+    separator: str = DOT
 
     @property
     def width(self) -> int:
@@ -50,32 +51,43 @@ class NumberMask:
         return f"if({overflows}, '{'#' * self.width}', lpad({text}, {self.width}, ' '))"
 
 
-def grouped(number: str, digits: int) -> Column:
+def thousands_separator(text: str) -> str:
+    """Refuse a separator that would change a field's width or be read as part of its number."""
+    if len(text) != 1 or text.isalnum() or text in "#$-":
+        raise ValueError(f"separator must be one sign such as '.' or ',', got {text!r}")
+    return text
+
+
+def grouped(number: str, digits: int, separator: str = DOT) -> Column:
     """``  4.321``"""
-    return NumberMask(digits).format(number)
+    return NumberMask(digits, separator=separator).format(number)
 
 
-def money(amount: str, digits: int) -> Column:
+def money(amount: str, digits: int, separator: str = DOT) -> Column:
     """``  $4.321``, with the sign next to the first digit."""
-    return NumberMask(digits, currency=True).format(amount)
+    return NumberMask(digits, currency=True, separator=separator).format(amount)
 
 
-def prefixed_money(amount: str, digits: int) -> Column:
+def prefixed_money(amount: str, digits: int, separator: str = DOT) -> Column:
     """``$  4.321``, with the sign before the padding. Null gives a bare ``$``."""
-    return F.expr(prefixed_money_sql(amount, digits))
+    return F.expr(prefixed_money_sql(amount, digits, separator))
 
 
-def prefixed_money_sql(amount: str, digits: int) -> str:
-    return f"concat_ws('', '$', {NumberMask(digits).sql(amount)})"
+def prefixed_money_sql(amount: str, digits: int, separator: str = DOT) -> str:
+    return f"concat_ws('', '$', {NumberMask(digits, separator=separator).sql(amount)})"
 
 
-def national_id(number: str, *, zero_padded: bool = False, trimmed: bool = False) -> Column:
+def national_id(
+    number: str, separator: str = DOT, *, zero_padded: bool = False, trimmed: bool = False
+) -> Column:
     """``  7.654.321-K``, from the number and the row's ``check_digit``."""
-    return F.expr(national_id_sql(number, zero_padded=zero_padded, trimmed=trimmed))
+    return F.expr(national_id_sql(number, separator, zero_padded=zero_padded, trimmed=trimmed))
 
 
-def national_id_sql(number: str, *, zero_padded: bool = False, trimmed: bool = False) -> str:
-    padded = NumberMask(8, zero_padded=zero_padded).sql(number)
+def national_id_sql(
+    number: str, separator: str = DOT, *, zero_padded: bool = False, trimmed: bool = False
+) -> str:
+    padded = NumberMask(8, zero_padded=zero_padded, separator=separator).sql(number)
     digits = f"trim({padded})" if trimmed else padded
     return f"concat_ws('', {digits}, '-', check_digit)"
 

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartera.functions.amounts import total
+from cartera.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,16 @@ class Validation:
 
 def validate(rows: DataFrame, rules: Sequence[Rule], stored: DataFrame | None = None) -> Validation:
     """Check a load. Its unique columns must also differ from those of the ``stored`` rows."""
-    counts = _rule_counts(rows, rules, stored).first()
-    violations = {rule.name: counts[rule.name] for rule in rules if counts[rule.name]}
-    return Validation(counts["_rows"], counts["_bad_rows"], violations)
+    return _validation(_rule_counts(rows, rules, stored).first().asDict(), rules)
+
+
+def stage_validated(
+    rows: DataFrame, rules: Sequence[RowRule], scratch: Scratch
+) -> tuple[DataFrame, Validation]:
+    """Stage a load, and check its rows in that same pass."""
+    counts = Observation()
+    staged = scratch.stage(rows.observe(counts, *_row_rule_counts(rules)))
+    return staged, _validation(counts.get, rules)
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -75,16 +83,25 @@ def broken_rules(rules: Sequence[RowRule]) -> Column:
     return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
+def _validation(counts: Mapping[str, int], rules: Sequence[Rule]) -> Validation:
+    violations = {rule.name: counts[rule.name] for rule in rules if counts[rule.name]}
+    return Validation(counts["_rows"], counts["_bad_rows"], violations)
+
+
+def _row_rule_counts(rules: Sequence[RowRule]) -> list[Column]:
+    breaks_any = " OR ".join(f"({rule.broken_if})" for rule in rules) or "false"
+    return [
+        F.count("*").alias("_rows"),
+        F.count_if(F.expr(breaks_any)).alias("_bad_rows"),
+        *(F.count_if(F.expr(rule.broken_if)).alias(rule.name) for rule in rules),
+    ]
+
+
 def _rule_counts(rows: DataFrame, rules: Sequence[Rule], stored: DataFrame | None) -> DataFrame:
     """One row of counts. Row rules share a scan, and only a unique column is shuffled."""
     row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
     unique_rules = [rule for rule in rules if isinstance(rule, Unique)]
-    breaks_any = " OR ".join(f"({rule.broken_if})" for rule in row_rules) or "false"
-    counts = rows.agg(
-        F.count("*").alias("_rows"),
-        F.count_if(F.expr(breaks_any)).alias("_bad_rows"),
-        *(F.count_if(F.expr(rule.broken_if)).alias(rule.name) for rule in row_rules),
-    )
+    counts = rows.agg(*_row_rule_counts(row_rules))
     repeats = (_repeated_rows(rows, rule.column, stored).alias(rule.name) for rule in unique_rules)
     return counts.select("*", *repeats)
 

@@ -29,10 +29,8 @@ def run_card_analysis(input_folder: str, warehouse: Warehouse) -> Release:
     published in the warehouse, where other sessions can read it.
     """
     spark = warehouse.spark
-    cards, installments, transactions, code_list = read_tables(
-        spark, input_folder, "card", "installment", "card_transaction", "code_list"
-    )
-    sources = views.exposure_sources(warehouse, input_folder)
+    transactions, code_list = read_tables(spark, input_folder, "card_transaction", "code_list")
+    sources = warehouse.attach_sources(input_folder, *views.EXPOSURE_SOURCES)
     aliases = views.publish_private_aliases(warehouse, sources)
     exposure = warehouse.publish_private("debtor_exposure", views.debtor_exposure_query(aliases))
     warehouse.publish_view("debtor_exposure", views.debtor_exposure_query(sources))
@@ -40,9 +38,7 @@ def run_card_analysis(input_folder: str, warehouse: Warehouse) -> Release:
     (analysis, load), *_ = side_by_side(
         spark,
         lambda: rebuild_analysis(warehouse, adjusted_transactions(transactions, code_list)),
-        lambda: layouts.store_cards_by_debtor(warehouse, cards),
-        lambda: layouts.store_installments_by_card(warehouse, installments),
-        lambda: layouts.store_occupations_by_name(warehouse, code_list),
+        *layouts.refresh_steps(warehouse, input_folder),
     )
 
     objects = object_counts(

@@ -1,14 +1,10 @@
 """Set up the clinic's reporting layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from cartera.clinic import views
+from cartera.clinic import layouts, views
 from cartera.plans.readback import object_counts
 from cartera.plans.steps import side_by_side
-from cartera.sources.inputs import codes
-from cartera.storage.layout import store_clustered
 from cartera.storage.warehouse import Warehouse
 
 
@@ -24,13 +20,7 @@ def run_clinic_views(
     doctors, patients, vouchers, code_list = warehouse.attach_inputs(
         input_folder, "doctor", "patient", "voucher", "code_list"
     )
-    positions = codes(spark.table(code_list), "job_position", "position_id").drop("system_code")
-    layouts = (
-        (warehouse.table("doctor_by_position"), spark.table(doctors), "position_id"),
-        (warehouse.table("patient_by_plan"), spark.table(patients), "plan_id"),
-        (warehouse.table("position_by_name"), positions, "description"),
-    )
-    side_by_side(spark, *(partial(store_clustered, *layout) for layout in layouts))
+    side_by_side(spark, *layouts.refresh_steps(warehouse, input_folder))
 
     aliases = views.publish_aliases(warehouse, patients, vouchers, code_list)
     published = {

@@ -1,17 +1,39 @@
-"""Rehearsals of the four runs in scratch space, returning the row counts that they read back."""
+"""Rehearsals of the runs in scratch space, returning counts and totals of what they delivered."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartera.functions.amounts import total
 from cartera.plans.card_analysis import run_card_analysis
 from cartera.plans.clinic_billing import run_clinic_billing
 from cartera.plans.clinic_views import run_clinic_views
+from cartera.plans.layout_reports import deliver_from_layouts, refresh_layouts
 from cartera.plans.rental_reports import RentalParameters, run_rental_reports
+from cartera.plans.single_report import ReportRequest
 from cartera.standing import AS_OF, year_earlier
 from cartera.storage.scratch import Scratch
 from cartera.storage.warehouse import Warehouse
 
+# Requests for single reports, each with the column that shows its parameters at work.
+_REQUESTS = (
+    (ReportRequest("property_listing", {"max_rent": 350_000, "separator": ","}), "rent"),
+    (ReportRequest("lease_tenure", {"min_days": 3_650}), "days"),
+    (ReportRequest("lease_tenure_at_cutoff", {"min_days": 730, "separator": ","}), "days"),
+    (ReportRequest("property_type_summary", {"min_avg_rent": 400_000}), "avg_rent"),
+    (ReportRequest("doctor_revenue", {"separator": ","}), "national_id"),
+    (ReportRequest("doctor_raise", {"separator": ","}), "raised_salary"),
+)
+
+# The column whose sum is the control total of each report that the layouts serve.
+_CONTROL_COLUMNS = {
+    "doctor_raise": "raised_salary",
+    "after_hours_repricing": "adjusted_cost",
+    "debtor_exposure": "available_credit",
+}
+
 
 def rental_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the four rental reports with the thresholds of the January run."""
@@ -40,3 +62,34 @@ def card_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     run_card_analysis(folder, warehouse)
     return run_card_analysis(folder, warehouse).objects
+
+
+def single_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver six reports one by one with their own parameters, and tally what each printed."""
+    output_folder, tallies = Scratch(spark).folder.location, []
+    for number, (request, column) in enumerate(_REQUESTS, start=1):
+        printed = request.deliver(spark, folder, output_folder).groupBy(
+            F.lit(number).cast("long").alias("request_no"),
+            F.lit(request.report).alias("report"),
+            F.col(column).alias("printed"),
+        )
+        tallies.append(printed.agg(F.count("*").alias("row_count")))
+    return reduce(DataFrame.union, tallies)
+
+
+def layout_served_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the copies by join key, deliver three reports from them, and take control totals."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_layouts(folder, warehouse)
+    delivered = deliver_from_layouts(folder, warehouse, Scratch(spark).folder.location)
+    return reduce(DataFrame.union, (_control_totals(*report) for report in delivered.items()))
+
+
+def _control_totals(name: str, report: DataFrame) -> DataFrame:
+    shown_number = F.translate(F.col(_CONTROL_COLUMNS[name]).cast("string"), "$. ", "")
+    return report.agg(
+        F.lit(name).alias("report"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("national_id").alias("id_count"),
+        total(shown_number.try_cast("long")).alias("control_total"),
+    )

@@ -4,23 +4,33 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartera.operators.constraints import count_violations, max_digits
-
-# The input columns that the reports print, and the digits that their fields hold.
-PRINTED_DIGITS = {
-    "rental_property": {"rent": 9, "common_fee": 9},
-    "doctor": {"doctor_id": 8, "base_salary": 8},
-    "patient": {"patient_id": 8},
-    "voucher": {"cost": 8},
-    "debtor": {"debtor_id": 8},
+# The columns that each report prints in a field of fixed width.
+PRINTED_NUMBERS = {
+    "property_listing": ("rent", "common_fee", "adjusted_fee"),
+    "lease_tenure": ("days",),
+    "lease_tenure_at_cutoff": ("days",),
+    "property_type_summary": ("avg_common_fee", "avg_rent"),
+    "doctor_revenue": ("national_id", "revenue"),
+    "specialty_losses": ("loss",),
+    "doctor_raise": ("national_id", "salary", "raised_salary"),
+    "after_hours_repricing": ("national_id", "cost", "adjusted_cost"),
+    "debtor_exposure": ("national_id",),
 }
 
 
-def report_overflow_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per printed input column, the number of rows whose value overflows its field."""
-    counts = (
-        count_violations(tables[table], [max_digits(name, name, fields[name]) for name in fields])
-        for table, fields in PRINTED_DIGITS.items()
-    )
-    return reduce(DataFrame.union, counts).toDF("printed_column", "overflowing_rows")
+def report_overflow_audit(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``report`` and ``printed_column``, the rows in which it overflows.
+
+    The cells are counted in the reports themselves, so the audit sees exactly their rows, their
+    computed values and their widths. Spark drops the reports' sorts under the count.
+    """
+    return reduce(DataFrame.union, (_overflows(name, rows) for name, rows in reports.items()))
+
+
+def _overflows(name: str, report: DataFrame) -> DataFrame:
+    columns = PRINTED_NUMBERS[name]
+    counts = (F.count_if(F.col(column).contains("#")).alias(column) for column in columns)
+    wide = report.agg(F.lit(name).alias("report"), *counts)
+    return wide.unpivot("report", list(columns), "printed_column", "overflowing_rows")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartera.plans.single_report import ReportRequest
 from cartera.quality import overflows, relationships
 from cartera.sources.inputs import read_table
 from cartera.sources.schemas import SCHEMAS
@@ -9,13 +10,11 @@ from cartera.sources.schemas import SCHEMAS
 
 def relationship_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Null and dangling foreign keys in all three businesses."""
-    return relationships.relationship_audit(_all_tables(spark, folder))
+    tables = {name: read_table(spark, folder, name) for name in SCHEMAS}
+    return relationships.relationship_audit(tables)
 
 
 def report_overflow_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and amounts that are too long for the reports to print."""
-    return overflows.report_overflow_audit(_all_tables(spark, folder))
-
-
-def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in SCHEMAS}
+    reports = {name: ReportRequest(name).rows(spark, folder) for name in overflows.PRINTED_NUMBERS}
+    return overflows.report_overflow_audit(reports)

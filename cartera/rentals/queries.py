@@ -6,28 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartera.rentals import occupancy, pricing, reports, tenancies
 from cartera.sources.inputs import read_table, read_tables
-from cartera.standing import AS_OF
+from cartera.standing import AS_OF, MAX_RENT, MIN_AVG_RENT, MIN_DAYS
 
 
-def property_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Homes under 600,000 in the listed districts, with the raised common fee."""
-    return reports.property_listing(read_table(spark, folder, "rental_property"), max_rent=600_000)
+def property_listing(spark: SparkSession, folder: str, max_rent: int = MAX_RENT) -> DataFrame:
+    """Affordable homes in the listed districts, with the raised common fee."""
+    return reports.property_listing(read_table(spark, folder, "rental_property"), max_rent=max_rent)
 
 
-def lease_tenure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Leases of a year or more, with their tenant's class."""
-    return reports.lease_tenure(read_table(spark, folder, "lease"), min_days=365, as_of=as_of)
+def lease_tenure(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, min_days: int = MIN_DAYS
+) -> DataFrame:
+    """Leases that have lasted long enough, with their tenant's class."""
+    return reports.lease_tenure(read_table(spark, folder, "lease"), min_days=min_days, as_of=as_of)
 
 
-def lease_tenure_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Leases of a year or more at the cutoff date, in 365-day years."""
-    return reports.lease_tenure_at_cutoff(read_table(spark, folder, "lease"), min_days=365)
+def lease_tenure_at_cutoff(spark: SparkSession, folder: str, min_days: int = MIN_DAYS) -> DataFrame:
+    """Leases that had lasted long enough at the cutoff date, in 365-day years."""
+    return reports.lease_tenure_at_cutoff(read_table(spark, folder, "lease"), min_days=min_days)
 
 
-def property_type_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Average rent and fee of the property types that rent for 550,000 or more."""
+def property_type_summary(
+    spark: SparkSession, folder: str, min_avg_rent: int = MIN_AVG_RENT
+) -> DataFrame:
+    """Average rent and fee of the dearer property types."""
     properties = read_table(spark, folder, "rental_property")
-    return reports.property_type_summary(properties, min_avg_rent=550_000)
+    return reports.property_type_summary(properties, min_avg_rent=min_avg_rent)
 
 
 def district_rent_roll(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.amounts import exact_mean, raised
 from cartera.functions.dates import calendar_years_between, days_between, moment, now
-from cartera.functions.formats import grouped, money, named_month_date
+from cartera.functions.formats import DOT, grouped, money, named_month_date
 from cartera.functions.text import empty_to_null, join_text
 from cartera.operators.ordering import sort_rows
 from cartera.rentals.terms import FEE_RAISE, tenure_status, type_description
@@ -29,6 +29,7 @@ def property_listing(
     max_rent: int,
     districts: Sequence[int] = LISTED_DISTRICTS,
     rate: Decimal = FEE_RAISE,
+    separator: str = DOT,
 ) -> DataFrame:
     """Homes in the districts that rent below ``max_rent``, with the common fee raised by ``rate``.
 
@@ -42,13 +43,15 @@ def property_listing(
     listing = affordable.withColumn("adjusted_fee", raised("common_fee", rate)).select(
         "property_id",
         F.upper(empty_to_null("address")).alias("address"),
-        *(money(amount, 9).alias(amount) for amount in ("rent", "common_fee", "adjusted_fee")),
+        *(money(name, 9, separator).alias(name) for name in ("rent", "common_fee", "adjusted_fee")),
         join_text(F.lit(LOCATION_LABEL), "district_id").alias("location"),
     )
     return listing.orderBy(F.asc_nulls_last("common_fee"), F.desc("rent"), "property_id")
 
 
-def lease_tenure(leases: DataFrame, *, min_days: int, as_of: datetime | None = None) -> DataFrame:
+def lease_tenure(
+    leases: DataFrame, *, min_days: int, as_of: datetime | None = None, separator: str = DOT
+) -> DataFrame:
     """Leases that have lasted ``min_days`` or more, longest first, with their tenant's class.
 
     Open leases run until ``as_of``, which defaults to now. ``years`` is rounded and the class is
@@ -57,21 +60,23 @@ def lease_tenure(leases: DataFrame, *, min_days: int, as_of: datetime | None = N
     measured = _lasting(leases, min_days, as_of or now())
     ordered = sort_rows(measured, F.desc("span"), "property_id")
     return _tenure_report(
-        ordered.withColumn("days", grouped("rounded_span", 5)),
+        ordered.withColumn("days", grouped("rounded_span", 5, separator)),
         years=calendar_years_between("until", "started_at"),
         date_separator=". ",
         open_label=CLIPPED_OPEN_LEASE_LABEL,
     )
 
 
-def lease_tenure_at_cutoff(leases: DataFrame, *, min_days: int, cutoff: str = CUTOFF) -> DataFrame:
+def lease_tenure_at_cutoff(
+    leases: DataFrame, *, min_days: int, cutoff: str = CUTOFF, separator: str = DOT
+) -> DataFrame:
     """Like :func:`lease_tenure`, in 365-day years and with open leases ending at ``cutoff``.
 
     The cutoff is day-month-year text and means that day's midnight. Rows are ordered by the
     printed days, so spans too long for the field come first.
     """
     measured = _lasting(leases, min_days, parse_cutoff(cutoff))
-    printed = measured.withColumn("days", grouped("rounded_span", 4))
+    printed = measured.withColumn("days", grouped("rounded_span", 4, separator))
     return _tenure_report(
         sort_rows(printed, F.desc("days"), "property_id"),
         years=F.col("span") / 365,
@@ -80,7 +85,9 @@ def lease_tenure_at_cutoff(leases: DataFrame, *, min_days: int, cutoff: str = CU
     )
 
 
-def property_type_summary(properties: DataFrame, *, min_avg_rent: int) -> DataFrame:
+def property_type_summary(
+    properties: DataFrame, *, min_avg_rent: int, separator: str = DOT
+) -> DataFrame:
     """Average fee and rent of each property type whose average rent reaches ``min_avg_rent``.
 
     ``property_count`` counts properties that have a type, so the row of untyped ones shows 0.
@@ -94,9 +101,9 @@ def property_type_summary(properties: DataFrame, *, min_avg_rent: int) -> DataFr
     summary = averages.where(F.col("mean_rent") >= min_avg_rent).select(
         "type_code",
         type_description().alias("description"),
-        F.lpad(money("mean_fee", 9), 20, " ").alias("avg_common_fee"),
+        F.lpad(money("mean_fee", 9, separator), 20, " ").alias("avg_common_fee"),
         "property_count",
-        F.lpad(money("mean_rent", 9), 23, " ").alias("avg_rent"),
+        F.lpad(money("mean_rent", 9, separator), 23, " ").alias("avg_rent"),
     )
     return summary.orderBy(F.asc_nulls_last("type_code"))
 

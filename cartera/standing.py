@@ -1,6 +1,6 @@
-"""The date that the standing queries report on unless they are given another.
+"""The date and thresholds that the standing queries use unless they are given others.
 
-It is fixed, and not the wall clock, so that a query gives the same answer whenever it is run.
+The date is fixed, and not the wall clock, so that a query gives the same answer whenever it is run.
 """
 
 from datetime import datetime
@@ -8,6 +8,10 @@ from datetime import datetime
 AS_OF = datetime(2026, 10, 7, 15)
 LAST_YEAR = AS_OF.year - 1
 
+MAX_RENT = 600_000
+MIN_DAYS = 365
+MIN_AVG_RENT = 550_000
+
 
 def new_year(as_of: datetime) -> datetime:
     """The start of the year that is running at ``as_of``."""

@@ -1,9 +1,12 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_SPARE = ".spare"
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -36,24 +39,23 @@ def is_empty_folder(spark: SparkSession, location: str) -> bool:
 
 
 def read_note(spark: SparkSession, location: str) -> str:
-    """The text of a small file, or nothing if there is no such file."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return ""
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    """The text of a small file, or nothing if none was written."""
+    for copy in (location, f"{location}{_SPARE}"):
+        file_system, path = _resolve(spark, copy)
+        if file_system.exists(path):
+            with closing(file_system.open(path)) as stream:
+                text = bytes(stream.readAllBytes()).decode()
+            if text.endswith("\n"):
+                return text[:-1]
+    return ""
+
+
+def write_note(spark: SparkSession, location: str, line: str) -> None:
+    """Write a line of text twice in turn, so that a stop always leaves one copy whole."""
+    for copy in (f"{location}{_SPARE}", location):
+        file_system, path = _resolve(spark, copy)
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(bytearray(f"{line}\n".encode()))
 
 
 class OwnFolder:

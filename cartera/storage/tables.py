@@ -4,18 +4,22 @@ Because the location is explicit, a later application finds the rows again even
 itself was only held in memory.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.functions.columns import sql_string
-from cartera.storage.files import is_empty_folder, make_folder
+from cartera.storage.files import existing_location, is_empty_folder, make_folder
+from cartera.storage.scratch import Scratch
 
 # Rows for more partitions than this are shuffled by partition first, to avoid many small files.
 _MOST_FILES_PER_TASK = 8
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,8 +41,15 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
             f"LOCATION {sql_string(self.location)}"
         )
-        if self.partitioned_by:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if self.partitioned_by and not is_empty_folder(self.spark, self.location):
+            self._sync_partitions()
+        return self
+
+    def open(self) -> "Table":
+        """Declare an unpartitioned table that an earlier application stored, with its schema."""
+        location = sql_string(existing_location(self.spark, self.location))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION {location}")
+        self.refresh()
         return self
 
     def recreate(self, columns: str) -> "Table":
@@ -54,22 +65,33 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, including what other sessions have written."""
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh()
         return self.spark.table(self.name)
 
+    def refresh(self) -> None:
+        self.spark.catalog.refreshTable(self.name)
+
     def read_partitions(self, values: Iterable[int]) -> DataFrame:
         """The rows with one of these values in the leading partition column."""
         return self.read().where(F.col(self.partitioned_by[0]).isin(list(values)))
 
-    def partitions(self) -> set[int]:
-        """The values of the leading partition column, from the catalog alone."""
+    def pieces(self) -> set[tuple[int | None, ...]]:
+        """The values of all partition columns for each partition, from the catalog alone."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (row.partition.split("/")[0].split("=")[1] for row in listed)
-        return {int(value) for value in values if value.lstrip("-").isdigit()}
+        paths = ([part.split("=")[1] for part in row.partition.split("/")] for row in listed)
+        return {tuple(None if v == _NULL_PARTITION else int(v) for v in path) for path in paths}
+
+    def partitions(self) -> set[int]:
+        """The values of the leading partition column other than null."""
+        return {leading for leading, *_ in self.pieces() if leading is not None}
 
     def replace(self, rows: DataFrame) -> "Table":
-        """Make an unpartitioned table of these rows and their schema, whatever was there."""
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.location)
+        """Make an unpartitioned table of these rows and their schema, whatever was there.
+
+        The earlier rows stay until the new ones are all computed, as in :meth:`reload`.
+        """
+        with self._computed(rows) as ready:
+            ready.write.saveAsTable(self.name, "parquet", "overwrite", path=self.location)
         return self
 
     def append(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
@@ -79,11 +101,15 @@ class Table:
     def reload(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Empty and refill an unpartitioned table, keeping its declared schema.
 
-        This is not atomic: after a failure, run the reload again.
+        The earlier rows stay until the new ones are all computed, so a load that fails leaves them.
+        The exchange itself is not atomic: after a stop in the middle of it, run the reload again.
         """
         if self.partitioned_by:
             raise ValueError(f"{self.name} is partitioned; name the partitions to replace")
-        self._in_table_order(rows, columns).write.insertInto(self.name, overwrite=True)
+        declared = self.spark.table(self.name).schema
+        typed = [F.col(field.name).cast(field.dataType) for field in declared]
+        with self._computed(self._in_table_order(rows, columns).select(*typed)) as ready:
+            ready.write.insertInto(self.name, overwrite=True)
 
     def replace_partition(
         self, rows: DataFrame, value: int, columns: Sequence[str] | None = None
@@ -104,20 +130,47 @@ class Table:
         written = Observation()
         observed = arranged.observe(written, F.collect_set(column).alias("partitions"))
         observed.write.insertInto(self.name, overwrite=True)
-        nulls = ", ".join("NULL" for name in arranged.columns if name != column)
-        for value in outdated.difference(written.get["partitions"]):
+        self.empty_partitions(outdated.difference(written.get["partitions"]))
+
+    def empty_partitions(self, values: Iterable[int]) -> None:
+        (column,) = self.partitioned_by
+        nulls = ", ".join("NULL" for name in self.spark.table(self.name).columns if name != column)
+        for value in values:
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({column} = {value:d}) "
                 f"SELECT {nulls} WHERE false"
             )
 
-    def write_partitions(self, rows: DataFrame, expected: int) -> None:
+    def write_partitions(self, rows: DataFrame, expected: int = 1) -> None:
         """Replace the partitions that the rows fall into, of which there are about ``expected``.
 
         Other partitions are not touched, and old files stay until all new ones are written.
         """
         self._arranged(rows, expected).write.insertInto(self.name, overwrite=True)
 
+    def replace_subtree(self, rows: DataFrame, value: int | None) -> None:
+        """Make these rows all there is under one value of the leading partition column."""
+        leading, *inner = self.partitioned_by
+        folder = f"{self.location}/{leading}={_NULL_PARTITION if value is None else value}"
+        writer = self._in_table_order(rows, None).drop(leading).write.partitionBy(*inner)
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        self._sync_partitions()
+
+    def _sync_partitions(self) -> None:
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+    @contextmanager
+    def _computed(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows in the same order and as many files, staged first if there are rows to lose."""
+        make_folder(self.spark, self.location)
+        if is_empty_folder(self.spark, self.location):
+            yield rows
+            return
+        with Scratch(self.spark) as scratch:
+            staged = scratch.stage(rows.withColumn("_place", F.monotonically_increasing_id()))
+            in_files = staged.repartitionByRange(len(staged.inputFiles()), "_place")
+            yield in_files.sortWithinPartitions("_place").drop("_place")
+
     def _arranged(self, rows: DataFrame, partitions: int) -> DataFrame:
         ordered = self._in_table_order(rows, None)
         if partitions <= _MOST_FILES_PER_TASK:

@@ -1,12 +1,13 @@
 """A catalog namespace with its tables, views and aliases."""
 
+import atexit
 import re
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from cartera.functions.columns import sql_string
-from cartera.sources.inputs import table_path
+from cartera.sources.inputs import code_list_sql, table_path
 from cartera.sources.schemas import SCHEMAS
 from cartera.storage.files import absolute_location, existing_location
 from cartera.storage.scratch import Scratch
@@ -20,6 +21,20 @@ def identifier(name: str) -> str:
     return name
 
 
+_temporary: list["Warehouse"] = []
+
+
+@atexit.register
+def drop_temporary_warehouses() -> None:
+    """Take this application's temporary namespaces out of the catalog.
+
+    It happens by itself when Python ends. Call it first if you stop a session with a metastore.
+    """
+    while _temporary and SparkSession.getActiveSession():
+        warehouse = _temporary.pop()
+        SparkSession.active().sql(f"DROP DATABASE IF EXISTS {warehouse.namespace} CASCADE")
+
+
 class Warehouse:
     """The namespace that a job publishes to, and the folder that holds its files.
 
@@ -39,9 +54,11 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A fresh namespace in scratch space, whose files last as long as the application."""
+        """A fresh namespace in scratch space, which lasts as long as the application."""
         folder = Scratch(spark).folder
-        return cls(spark, folder.name, folder.location)
+        warehouse = cls(spark, folder.name, folder.location)
+        _temporary.append(warehouse)
+        return warehouse
 
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{identifier(name)}"
@@ -53,6 +70,14 @@ class Warehouse:
         """Give input tables catalog names and their declared schemas, without copying them."""
         return [self._attach(input_folder, name) for name in names]
 
+    def attach_sources(self, input_folder: str, *names: str) -> dict[str, str]:
+        """What stands for each input table, or list of ``code_list``, in a ``FROM`` clause."""
+        sources = {name: self._attach(input_folder, name) for name in names if name in SCHEMAS}
+        if lists := [name for name in names if name not in sources]:
+            code_list = self._attach(input_folder, "code_list")
+            sources |= {name: f"({code_list_sql(code_list, name)})" for name in lists}
+        return sources
+
     def publish_view(self, name: str, query: str) -> str:
         """Create or replace a view for all sessions. It holds no rows and refuses writes."""
         view = self.qualified(name)

@@ -1,7 +1,7 @@
 """Feeds that keep stored tables current as input files arrive.
 
 Rows can be months late and none may be dropped, so there are no watermarks. State that grows with
-the rows is therefore kept in partitioned Parquet tables, of which a micro-batch reads only the
-partitions it touches; Spark's state store holds only small aggregates. Every micro-batch can be
+the rows is therefore kept in journals: a micro-batch looks up the keys it touches and writes only
+what it changes. Spark's state store holds only small aggregates. Every micro-batch can be
 repeated, so a feed resumes from its checkpoint without losing or doubling rows.
 """

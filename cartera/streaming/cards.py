@@ -6,21 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartera.cards.adjustment import MIN_AMOUNT, adjusted_transactions
-from cartera.cards.analysis import VALUE_RULES
-from cartera.functions.amounts import total
+from cartera.cards.analysis import SOURCE_RULES
+from cartera.functions.amounts import or_zero
 from cartera.functions.dates import month_number
 from cartera.operators.constraints import broken_rules
 from cartera.operators.intervals import merge_intervals
 from cartera.operators.ordering import number_rows
 from cartera.sources.schemas import SCHEMAS
-from cartera.storage.merge import partition_values
+from cartera.storage.journal import Journal
 from cartera.storage.scratch import Scratch
 from cartera.storage.warehouse import Warehouse
 from cartera.streaming.feed import Feed
-from cartera.streaming.ledger import Ledger
+from cartera.streaming.ledger import Ledger, month_of
 
 BURST_GAP = timedelta(minutes=10)
 
+# Numbered rows are kept in segments of two to this power.
+_SEGMENT_BITS = 24
+
 _TRANSACTION = SCHEMAS["card_transaction"]
 _ADJUSTED_TRANSACTION = (
     "transaction_id BIGINT, card_id BIGINT, installment_count BIGINT, amount BIGINT, "
@@ -30,6 +33,8 @@ _BURST = (
     "card_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, purchase_count BIGINT, "
     "total_amount BIGINT"
 )
+_BRANCH_DAY = ["branch_id", "business_day"]
+_RUN = ["card_id", "first_at"]
 
 
 class AdjustmentFeed(Feed):
@@ -44,36 +49,43 @@ class AdjustmentFeed(Feed):
 
     def __init__(self, input_folder: str, warehouse: Warehouse):
         super().__init__(input_folder, warehouse)
-        self.table = warehouse.table(self.name, "batch_id").create(
-            f"analysis_id BIGINT, {_ADJUSTED_TRANSACTION}"
+        self.accepted = Journal(
+            warehouse,
+            self.name,
+            f"analysis_id BIGINT, {_ADJUSTED_TRANSACTION}",
+            segment=F.shiftright("analysis_id", _SEGMENT_BITS),
+            order="analysis_id",
         )
-        self.quarantine = warehouse.table("card_analysis_quarantine", "batch_id").create(
-            f"{_ADJUSTED_TRANSACTION}, broken_rules STRING"
+        self.quarantine = Journal(
+            warehouse,
+            "card_analysis_quarantine",
+            f"{_ADJUSTED_TRANSACTION}, broken_rules STRING",
+            segment=month_of("transacted_at"),
+            order="transacted_at",
         )
+        self.journals = [self.accepted, self.quarantine]
 
     def source(self) -> DataFrame:
         return self._stream("card_transaction").where(F.col("amount") >= MIN_AMOUNT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         candidates = adjusted_transactions(batch, self._static("code_list"), prefix=None)
-        checked = candidates.withColumn("broken_rules", broken_rules(VALUE_RULES))
-        self.quarantine.replace_partition(checked.where("broken_rules IS NOT NULL"), batch_id)
+        checked = candidates.withColumn("broken_rules", broken_rules(SOURCE_RULES))
+        self.quarantine.write(checked.where("broken_rules IS NOT NULL"), batch_id)
 
-        accepted = checked.where("broken_rules IS NULL").drop("broken_rules", "address")
+        accepted = checked.where("broken_rules IS NULL").select(*batch.columns, "adjusted_amount")
         start = self._last_id_before(batch_id) + 1
         with Scratch(self._spark) as scratch:
             rows = number_rows(accepted, batch.columns, "analysis_id", start=start, scratch=scratch)
-            self.table.replace_partition(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+            self.accepted.write(rows, batch_id)
 
     def _last_id_before(self, batch_id: int) -> int:
-        """Read back from the latest earlier batch, so the cost does not grow with the table."""
-        earlier = (stored for stored in self.table.partitions() if stored < batch_id)
-        for stored in sorted(earlier, reverse=True):
-            (last_id,) = self.table.read_partitions([stored]).agg(F.max("analysis_id")).first()
-            if last_id:
+        """Read only the latest earlier batch that has rows, or else the last segment."""
+        recent, base = self.accepted.recent, self.accepted.base
+        earlier = sorted((n for n in recent.partitions() if n < batch_id), reverse=True)
+        last_segment = max(base.partitions(), default=0)
+        for table, partition in [*((recent, n) for n in earlier), (base, last_segment)]:
+            if last_id := table.read_partitions([partition]).agg(F.max("analysis_id")).first()[0]:
                 return last_id
         return 0
 
@@ -81,8 +93,8 @@ class AdjustmentFeed(Feed):
 class BranchTotalsFeed(Feed):
     """Purchases and refunds per branch and day, counting re-sent transactions once.
 
-    The totals of the touched months are derived from the ledger instead of being added to, which
-    is what makes a repeated batch harmless.
+    A batch's new transactions are added to the totals as they stood before that batch, which is
+    what makes repeating it harmless.
     """
 
     name = "live_branch_daily_totals"
@@ -90,39 +102,41 @@ class BranchTotalsFeed(Feed):
     def __init__(self, input_folder: str, warehouse: Warehouse):
         super().__init__(input_folder, warehouse)
         self._ledger = Ledger(warehouse, "transaction_ledger", _TRANSACTION, "transacted_at")
-        self.table = warehouse.table(self.name, "month").create(
+        self.totals = Journal(
+            warehouse,
+            self.name,
             "branch_id BIGINT, business_day DATE, transaction_count BIGINT, "
-            "purchase_amount BIGINT, refund_amount BIGINT, large_count BIGINT"
+            "purchase_amount BIGINT, refund_amount BIGINT, large_count BIGINT",
+            segment=month_of("business_day"),
+            order="business_day",
+            key=_BRANCH_DAY,
         )
+        self.journals = [self.totals, self._ledger]
 
     def source(self) -> DataFrame:
         return self._stream("card_transaction").where("transacted_at IS NOT NULL")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._ledger.admit(batch, batch_id)
-        amount = F.col("amount")
-        totals = (
-            self._ledger.table.read_partitions(months)
-            .groupBy("month", "branch_id", F.to_date("transacted_at").alias("business_day"))
-            .agg(
-                F.count("*").alias("transaction_count"),
-                total(amount, amount > 0).alias("purchase_amount"),
-                total(amount, amount < 0).alias("refund_amount"),
-                F.count_if(amount >= MIN_AMOUNT).alias("large_count"),
-            )
+        amount = or_zero("amount")
+        entries = self._ledger.admit(batch, batch_id).select(
+            "branch_id",
+            F.to_date("transacted_at").alias("business_day"),
+            F.lit(1).alias("transaction_count"),
+            F.greatest(amount, F.lit(0)).alias("purchase_amount"),
+            F.least(amount, F.lit(0)).alias("refund_amount"),
+            (amount >= MIN_AMOUNT).cast("long").alias("large_count"),
         )
-        self.table.write_partitions(totals, len(months))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        both = self.totals.lookup(entries.select(*_BRANCH_DAY), batch_id).unionByName(entries)
+        sums = (F.sum(name).alias(name) for name in both.columns if name not in _BRANCH_DAY)
+        self.totals.write(both.groupBy(*_BRANCH_DAY).agg(*sums), batch_id)
 
 
 class CardBurstFeed(Feed):
     """Runs of quick purchases on one card that together reach the adjustment threshold.
 
-    A late purchase can unite two runs, so runs are rebuilt, but only within the touched months.
-    Kept of them are the pieces that matter: those that are bursts already, and those that reach
-    the edge of their month and may go on in the next. Uniting the pieces gives the bursts.
+    A late purchase can unite two runs, so a batch rebuilds the runs of its own cards in the months
+    where they got purchases. A run that reaches the edge of its month is followed into the next or
+    the previous one, as far as it goes. Only the bursts that came out different are written.
     """
 
     name = "live_card_bursts"
@@ -130,49 +144,59 @@ class CardBurstFeed(Feed):
     def __init__(self, input_folder: str, warehouse: Warehouse):
         super().__init__(input_folder, warehouse)
         self._ledger = Ledger(warehouse, "purchase_ledger", _TRANSACTION, "transacted_at")
-        self._pieces = warehouse.table("card_burst_pieces", "month").create(_BURST)
-        self.table = warehouse.table(self.name, "month").create(_BURST)
+        self.bursts = Journal(
+            warehouse, self.name, _BURST, segment=month_of("first_at"), order="card_id", key=_RUN
+        )
+        self.journals = [self.bursts, self._ledger]
 
     def source(self) -> DataFrame:
         purchases = self._stream("card_transaction").where("amount > 0")
         return purchases.dropna(subset=["card_id", "transacted_at"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._ledger.admit(batch, batch_id)
-        self._pieces.replace_partitions(self._pieces_of(months), months)
-
-        first_month, last_month = month_number("first_at"), month_number("last_at")
-        bursts = (
-            self._runs(self._pieces.read(), "card_id")
-            .where(self._is_burst())
-            .withColumns({"month": first_month, "months": F.sequence(first_month, last_month)})
-        )
-        # Bursts only grow, so any that changed lies within one that reaches a touched month.
-        grown = bursts.where(F.arrays_overlap("months", F.lit(months)))
-        changed = partition_values(grown.select(F.explode("months").alias("month")), "month")
-        self.table.replace_partitions(bursts.where(F.col("month").isin(changed)), changed)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("month")
-
-    def _pieces_of(self, months: list[int]) -> DataFrame:
-        purchases = self._ledger.table.read_partitions(months).withColumns(
-            {
-                "first_at": F.col("transacted_at"),
-                "last_at": F.col("transacted_at"),
-                "purchase_count": F.lit(1),
-                "total_amount": F.col("amount"),
-            }
+        fresh = self._ledger.admit(batch, batch_id)
+        touched = fresh.select("card_id", month_of("transacted_at").alias("segment")).distinct()
+        with Scratch(self._spark) as scratch:
+            months = scratch.stage(touched)
+            pieces = scratch.stage(self._pieces_in(months, batch_id))
+            while not (more := scratch.stage(_months_reached(pieces).subtract(months))).isEmpty():
+                months = months.union(more)
+                pieces = pieces.union(scratch.stage(self._pieces_in(more, batch_id)))
+
+            stored = self.bursts.lookup(months, batch_id)
+            counts = stored.select(*_RUN, F.col("purchase_count").alias("stored_count"))
+            compared = _runs(pieces, "card_id").where(_is_burst()).join(counts, _RUN, "full")
+            changes = compared.where("purchase_count IS DISTINCT FROM stored_count")
+            self.bursts.write(changes.withColumn("removed", F.isnull("purchase_count")), batch_id)
+
+    def _pieces_in(self, months: DataFrame, batch_id: int) -> DataFrame:
+        """The runs inside these months of these cards that are bursts, or may be part of one."""
+        purchases = self._ledger.lookup(months, batch_id + 1).select(
+            "card_id",
+            month_of("transacted_at").alias("month"),
+            F.col("transacted_at").alias("first_at"),
+            F.col("transacted_at").alias("last_at"),
+            F.lit(1).alias("purchase_count"),
+            F.col("amount").alias("total_amount"),
         )
-        gap = F.lit(BURST_GAP)
-        at_edge = month_number(F.col("first_at") - gap) != month_number(F.col("last_at") + gap)
-        return self._runs(purchases, "card_id", "month").where(self._is_burst() | at_edge)
-
-    @staticmethod
-    def _runs(pieces: DataFrame, *keys: str) -> DataFrame:
-        totals = ["purchase_count", "total_amount"]
-        return merge_intervals(pieces, keys, "first_at", "last_at", gap=BURST_GAP, totals=totals)
-
-    @staticmethod
-    def _is_burst() -> Column:
-        return (F.col("purchase_count") >= 2) & (F.col("total_amount") >= MIN_AMOUNT)
+        earliest, latest = _reach()
+        return _runs(purchases, "card_id", "month").where(_is_burst() | (earliest != latest))
+
+
+def _runs(pieces: DataFrame, *keys: str) -> DataFrame:
+    totals = ["purchase_count", "total_amount"]
+    return merge_intervals(pieces, keys, "first_at", "last_at", gap=BURST_GAP, totals=totals)
+
+
+def _is_burst() -> Column:
+    return (F.col("purchase_count") >= 2) & (F.col("total_amount") >= MIN_AMOUNT)
+
+
+def _reach() -> tuple[Column, Column]:
+    """The earliest and the latest month with purchases that could join a run."""
+    gap = F.lit(BURST_GAP)
+    return month_number(F.col("first_at") - gap), month_number(F.col("last_at") + gap)
+
+
+def _months_reached(pieces: DataFrame) -> DataFrame:
+    return pieces.select("card_id", F.explode(F.array(*_reach())).alias("segment"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.clinic.revenue import repriced_patients
+from cartera.clinic.stores import voucher_journal, yearly_journal
 from cartera.clinic.terms import LATE_AFTER, LATE_BANDS, PAYMENT_TERM, billing_doctors, first_times
 from cartera.functions.amounts import tiered_uplift
 from cartera.functions.dates import moment, now, year_of
 from cartera.operators.skew import salted_join
 from cartera.sources.schemas import SCHEMAS
-from cartera.storage.merge import IdBlocks, merge_rows
+from cartera.storage.journal import IdBlocks
 from cartera.storage.scratch import Scratch
 from cartera.storage.warehouse import Warehouse
 from cartera.streaming.feed import Feed
@@ -22,7 +23,7 @@ class DoctorRevenueFeed(Feed):
     """Each billing doctor's voucher rows and revenue per year.
 
     The streaming aggregation keeps one row of state per doctor and year, and hands over the new
-    totals of those that changed. These replace the stored ones.
+    totals of those that changed. Only those are written.
     """
 
     name = "live_doctor_revenue"
@@ -30,9 +31,8 @@ class DoctorRevenueFeed(Feed):
 
     def __init__(self, input_folder: str, warehouse: Warehouse):
         super().__init__(input_folder, warehouse)
-        self.table = warehouse.table(self.name, "issue_year").create(
-            "doctor_id BIGINT, voucher_rows BIGINT, revenue BIGINT"
-        )
+        self.totals = yearly_journal(warehouse, self.name, "voucher_rows BIGINT, revenue BIGINT")
+        self.journals = [self.totals]
 
     def source(self) -> DataFrame:
         vouchers = self._stream("voucher").dropna(subset=["doctor_id", "issued_at"])
@@ -42,15 +42,7 @@ class DoctorRevenueFeed(Feed):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.join(billing_doctors(self._static("doctor")), "doctor_id", "left_semi")
-        with Scratch(self._spark) as scratch:
-            merge_rows(self.table, scratch.stage(changed), self._with_new_totals)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select("doctor_id", "issue_year", "voucher_rows", "revenue")
-
-    @staticmethod
-    def _with_new_totals(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, ["doctor_id", "issue_year"], "left_anti").unionByName(changed)
+        self.totals.write(changed, batch_id)
 
 
 class AfterHoursFeed(Feed):
@@ -62,6 +54,7 @@ class AfterHoursFeed(Feed):
         super().__init__(input_folder, warehouse)
         columns = f"{SCHEMAS['voucher']}, system_code STRING, adjusted_cost BIGINT"
         self._ledger = Ledger(warehouse, self.name, columns, "recorded_at")
+        self.journals = [self._ledger]
 
     def source(self) -> DataFrame:
         late = self._stream("voucher").where(F.col("visit_time") > LATE_AFTER)
@@ -69,10 +62,12 @@ class AfterHoursFeed(Feed):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         patients = repriced_patients(self._static("patient"), self._static("code_list"))
-        self._ledger.admit(salted_join(batch, patients, ["patient_id"]), batch_id)
+        with Scratch(self._spark) as scratch:
+            repriced = scratch.stage(salted_join(batch, patients, ["patient_id"]))
+            self._ledger.admit(repriced, batch_id)
 
     def read(self) -> DataFrame:
-        return self._ledger.table.read().select(
+        return self._ledger.read().select(
             "voucher_id",
             "patient_id",
             "issued_at",
@@ -88,7 +83,7 @@ class OverdueVoucherFeed(Feed):
 
     Vouchers and payments may arrive in either order and any time apart, which a join of two
     streams could only allow by keeping every row. Instead both are folded into each voucher's
-    first issue and first payment, and the overdue list is derived anew for the touched id blocks.
+    first issue and first payment, and a batch revises the list for its own ids alone.
     The list also holds deadlines still to come, so that they fall due without any new arrival.
     """
 
@@ -96,33 +91,33 @@ class OverdueVoucherFeed(Feed):
 
     def __init__(self, input_folder: str, warehouse: Warehouse, blocks: IdBlocks = IdBlocks()):
         super().__init__(input_folder, warehouse)
-        self.table = warehouse.table(self.name, "id_block").create(
-            "voucher_id BIGINT, issued_at TIMESTAMP_NTZ, deadline_at TIMESTAMP_NTZ"
+        issue = "voucher_id BIGINT, issued_at TIMESTAMP_NTZ"
+        self.listed = voucher_journal(
+            warehouse, self.name, f"{issue}, deadline_at TIMESTAMP_NTZ", blocks
         )
-        self._firsts = warehouse.table("voucher_first_times", "id_block").create(
-            "voucher_id BIGINT, issued_at TIMESTAMP_NTZ, paid_at TIMESTAMP_NTZ"
+        self._firsts = voucher_journal(
+            warehouse, "voucher_first_times", f"{issue}, paid_at TIMESTAMP_NTZ", blocks
         )
-        self._blocks = blocks
+        self.journals = [self.listed, self._firsts]
 
     def source(self) -> DataFrame:
         issues = self._stream("voucher").select("voucher_id", "issued_at").dropna()
         payments = self._stream("payment").select("voucher_id", "paid_at").dropna()
-        events = issues.unionByName(payments, allowMissingColumns=True)
-        return events.withColumn("id_block", self._blocks.of("voucher_id"))
+        return issues.unionByName(payments, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = merge_rows(self._firsts, batch, self._earliest_times)
-        deadlines = self._firsts.read_partitions(blocks).withColumn(
-            "deadline_at", F.col("issued_at") + F.lit(PAYMENT_TERM)
-        )
-        missed = "issued_at IS NOT NULL AND (paid_at IS NULL OR paid_at > deadline_at)"
-        self.table.replace_partitions(deadlines.where(missed), blocks)
+        deadline = F.col("issued_at") + F.lit(PAYMENT_TERM)
+        missed = deadline.isNotNull() & F.coalesce(F.col("paid_at") > deadline, F.lit(True))
+        with Scratch(self._spark) as scratch:
+            known = scratch.stage(self._firsts.lookup(batch.select("voucher_id"), batch_id))
+            self._firsts.write(first_times(known.unionByName(batch), "voucher_id"), batch_id)
+
+            revised = self._firsts.written(batch_id)
+            cleared = revised.where(~missed).join(known.where(missed), "voucher_id", "left_semi")
+            changes = revised.where(missed).unionByName(cleared)
+            marked = changes.withColumns({"deadline_at": deadline, "removed": ~missed})
+            self.listed.write(marked, batch_id)
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The vouchers that are overdue at ``as_of``, which defaults to now."""
-        listed = self.table.read().drop("id_block")
-        return listed.where(F.col("deadline_at") <= moment(as_of or now()))
-
-    @staticmethod
-    def _earliest_times(stored: DataFrame, events: DataFrame) -> DataFrame:
-        return first_times(stored.unionByName(events), "id_block", "voucher_id")
+        return self.listed.read().where(F.col("deadline_at") <= moment(as_of or now()))

@@ -1,11 +1,13 @@
 """What all feeds have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartera.sources.inputs import read_table, stream_table
+from cartera.storage.journal import BATCHES_PER_COMPACTION, Journal
 from cartera.storage.warehouse import Warehouse
 
 
@@ -16,6 +18,8 @@ class Feed(ABC):
     """
 
     name: str
+    # The journal of the result, followed by those of the state behind it.
+    journals: Sequence[Journal]
     output_mode = "append"
 
     def __init__(self, input_folder: str, warehouse: Warehouse):
@@ -31,15 +35,28 @@ class Feed(ABC):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch. Doing so again, after a stop at any point, must end the same."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as stored now."""
+        return self.journals[0].read()
+
+    def start(
+        self, interval: str | None = None, *, compact_every: int = BATCHES_PER_COMPACTION
+    ) -> StreamingQuery:
+        """Look for files at an interval such as ``"5 minutes"``, or else stop when none is left.
+
+        A journal that holds ``compact_every`` batches is compacted before it takes the next one.
+        By then Spark has recorded those batches as done, and will not repeat them.
+        """
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            for journal in self.journals:
+                if len(journal.batches()) >= compact_every:
+                    journal.compact(before=batch_id)
+            self.absorb(batch, batch_id)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for files at an interval such as ``"5 minutes"``, or else stop when none is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.source().writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.absorb).start(checkpointLocation=self.checkpoint)
+        return writer.foreachBatch(take).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Take in the files that have arrived since the last run, and return the result."""

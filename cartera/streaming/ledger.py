@@ -1,38 +1,29 @@
 """Count a re-sent row once, however long after the first it arrives."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from cartera.functions.amounts import or_zero
 from cartera.functions.dates import month_number
-from cartera.sources.literals import literal_rows
+from cartera.storage.journal import Journal
 from cartera.storage.warehouse import Warehouse
 
 
-class Ledger:
-    """The distinct rows of a stream, stored by the ``month`` of one of their times.
+def month_of(time: str) -> Column:
+    """The segment of a journal kept by month. Rows without a time go with January 1970."""
+    return or_zero(month_number(time))
 
-    Copies of a row have the same time, so a batch reads only the months it touches and is
-    compared only with the days it touches. Within a month each batch has a partition of its own,
-    which a repeated batch overwrites. Rows without a time are kept with January 1970.
+
+class Ledger(Journal):
+    """The distinct rows of a stream, kept by one of their times.
+
+    Copies of a row have the same time, so a batch is compared only with the times it holds.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str, time: str):
-        self.table = warehouse.table(name, "month", "batch_id").create(columns)
-        self._month = or_zero(month_number(time))
-        self._day = or_zero(F.unix_date(F.to_date(time)))
-
-    def admit(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Store the rows that no earlier batch held, and return the months that were touched."""
-        dated = batch.withColumn("month", self._month)
-        days = dated.select("month", self._day).distinct().collect()
-        months = sorted({month for month, _ in days})
-
-        fresh = dated.distinct()
-        if self.table.partitions().intersection(months):
-            earlier = self.table.read_partitions(months).where(F.col("batch_id") < batch_id)
-            touched = literal_rows(self.table.spark, days, "month INT, day INT")
-            known = earlier.join(touched, self._day == touched.day, "left_semi")
-            fresh = fresh.subtract(known.select(*dated.columns))
-        self.table.write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), len(months))
-        return months
+        super().__init__(warehouse, name, columns, segment=month_of(time), order=time)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows that no earlier batch held, and return them."""
+        offered = batch.select(*self._columns)
+        self.write(offered.subtract(self.lookup(offered, batch_id)), batch_id)
+        return self.written(batch_id)

@@ -107,6 +107,28 @@ def stored_rows(location: str, *columns: str) -> list[tuple]:
     return [row for part in parts for row in rows_of(part, *columns)]
 
 
+@contextmanager
+def written_under(location: str) -> Iterator[list[int]]:
+    """Expect the block to leave all data files alone; yields the row counts of those it adds."""
+    before, added = set(data_files(location)), []
+    yield added
+    after = set(data_files(location))
+    assert before <= after
+    added += (pq.read_metadata(file).num_rows for file in after - before)
+
+
+@contextmanager
+def unreadable(location: str) -> Iterator[None]:
+    """Garble the data files under a location for a while, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in data_files(location)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -11,7 +11,16 @@ from cartera.cards.analysis import AnalysisTable, rebuild_analysis, transaction_
 from cartera.operators.constraints import max_digits
 from cartera.sources.inputs import read_tables
 from cartera.standing import AS_OF
-from tests.support import at, plan_of, rows_of, stopped_after_write, values_of, write_inputs
+from cartera.streaming.queries import stream_transaction_adjustment
+from tests.support import (
+    at,
+    plan_of,
+    rows_of,
+    stopped_after_write,
+    unreadable,
+    values_of,
+    write_inputs,
+)
 
 BRANCHES = [
     {"list_name": "branch", "code_id": 1, "description": "av. o'dalvo"},
@@ -108,6 +117,29 @@ def test_appends_continue_the_numbering_and_store_a_batch_once(open_warehouse, c
     assert numbered_cards(restarted) == [(1, 7), (2, 9), (3, 1), (4, 8)]
 
 
+def test_an_append_reads_no_batch_but_the_latest_two(warehouse, candidates):
+    analysis = AnalysisTable(warehouse)
+    for batch_id in (7, 2, 5):
+        analysis.append(candidates(purchase(batch_id)), batch_id)
+    with unreadable(f"{analysis.table.location}/batch_id=7"):
+        analysis.append(candidates(), 4)
+        analysis.append(candidates(purchase(3)), 3)
+    assert numbered_cards(analysis) == [(1, 7), (2, 2), (3, 5), (4, 3)]
+
+
+def test_loads_limit_the_description_and_the_release_limits_its_title_case(spark, tmp_path):
+    longer_in_title_case = "A" * 198 + " ß"
+    folder = write_inputs(
+        tmp_path,
+        code_list=[BRANCHES[0] | {"description": longer_in_title_case}],
+        card_transaction=[purchase(1)],
+    )
+    assert values_of(queries.analysis_guarded_reload(spark, folder), "table_rows") == [1, 0, 0]
+    assert queries.analysis_table_append(spark, folder).count() == 1
+    assert stream_transaction_adjustment(spark, folder).count() == 1
+    assert queries.transaction_adjustment(spark, folder).count() == 0
+
+
 def test_the_raw_check_takes_other_rules(table):
     transactions = table("card_transaction", purchase(1, -99), purchase(1, -100), purchase(1, None))
     rules = [max_digits("two_digits", "amount", 2)]

@@ -14,7 +14,7 @@ from cartera.functions.amounts import Band
 from cartera.sources.inputs import read_table
 from cartera.standing import AS_OF
 from cartera.storage.delivery import deliver_delimited
-from cartera.storage.merge import IdBlocks
+from cartera.storage.journal import IdBlocks
 from tests.support import (
     at,
     bag,
@@ -22,8 +22,10 @@ from tests.support import (
     plan_of,
     rows_of,
     stopped_after_write,
+    unreadable,
     values_of,
     write_inputs,
+    written_under,
 )
 
 CODES = [
@@ -213,21 +215,40 @@ def test_merging_keeps_the_best_row_in_any_order_of_batches(warehouse, table, or
     assert current.quarantine.read().count() == 1
 
 
-def test_a_merge_that_lost_files_midway_is_repaired_by_its_rerun(open_warehouse, table):
+@pytest.mark.parametrize("writes_before_stop", [1, 2])
+def test_a_merge_that_was_stopped_is_completed_by_its_rerun(open_warehouse, table, writes_before_stop):
     current = stores.CurrentVouchers(open_warehouse(), SMALL_BLOCKS)
     current.merge(table("voucher", voucher(1), voucher(2), voucher(15)), 1)
-    other_block = data_files(f"{current.table.location}/id_block=1")
-    correction = table("voucher", voucher(2, cost=200))
-    with stopped_after_write(2):
+    correction = table("voucher", voucher(2, cost=200), voucher(None))
+    with stopped_after_write(writes_before_stop):
         current.merge(correction, 2)
-    for file in data_files(f"{current.table.location}/id_block=0"):
-        file.unlink()
 
     restarted = stores.CurrentVouchers(open_warehouse(), SMALL_BLOCKS)
     restarted.merge(correction, 2)
     stored = rows_of(restarted.read(), "voucher_id", "cost")
     assert sorted(stored) == [(1, 100), (2, 200), (15, 100)]
-    assert data_files(f"{current.table.location}/id_block=1") == other_block
+    assert restarted.quarantine.read().count() == 1
+
+
+def test_a_one_row_batch_writes_a_few_rows_and_reads_only_its_own_block(warehouse, table):
+    earlier = table("voucher", *(voucher(n, doctor_id=n % 5) for n in range(20)))
+    correction = table("voucher", voucher(2, recorded="2025-07-01", doctor_id=3))
+    current = stores.CurrentVouchers(warehouse, SMALL_BLOCKS)
+    yearly = stores.YearlyRevenue(warehouse, SMALL_BLOCKS)
+    current.merge(earlier, 1)
+    current.compact()
+    yearly.apply(earlier)
+    yearly.compact()
+
+    with unreadable(f"{current.rows.base.location}/segment=1"):
+        with written_under(warehouse.folder) as by_merge:
+            current.merge(correction, 2)
+    with unreadable(f"{yearly.counted.base.location}/segment=1"):
+        with written_under(warehouse.folder) as by_refresh:
+            changes = yearly.apply(correction)
+    assert (sum(by_merge), sum(by_refresh)) == (1, 3)
+    assert sorted(rows_of(changes)) == [(2, 2025, 400, 300, "update"), (3, 2025, 400, 500, "update")]
+    assert bag(current.read(), "doctor_id") == {(0,): 4, (1,): 4, (2,): 3, (3,): 5, (4,): 4}
 
 
 @pytest.mark.parametrize("writes_before_stop", [1, 2])

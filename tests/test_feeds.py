@@ -1,9 +1,12 @@
 """The feeds end with the batch result, however the rows arrive and wherever they are stopped."""
 
+from datetime import timedelta
+
 import pytest
 
 from cartera.plain_sql import plain_sql
 from cartera.standing import AS_OF
+from cartera.storage.journal import BATCHES_PER_COMPACTION
 from cartera.streaming import queries
 from cartera.streaming.cards import AdjustmentFeed, BranchTotalsFeed, CardBurstFeed
 from cartera.streaming.clinic import AfterHoursFeed, DoctorRevenueFeed, OverdueVoucherFeed
@@ -11,14 +14,17 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     at,
-    data_files,
     rows_of,
+    settings,
     stopped_after_write,
+    unreadable,
     values_of,
     write_inputs,
+    written_under,
 )
 
 STREAMED = ("voucher", "payment", "card_transaction")
+MAY_2024 = (2024 - 1970) * 12 + 4
 
 
 @pytest.fixture
@@ -28,15 +34,22 @@ def inputs(tmp_path):
 
 @pytest.fixture
 def interrupted(inputs, open_warehouse):
-    """Feed the awkward rows in portions, stopping each later one after another of its writes."""
+    """Feed the awkward rows in portions, stopping each later one after another of its writes.
+
+    A last portion is stopped in the middle of the compaction that precedes it.
+    """
 
     def run(feed_type, writes_per_batch):
         tables = awkward_tables()
-        portions = writes_per_batch + 1
+        portions = writes_per_batch + 2
         write_inputs(inputs, **{name: tables[name] for name in tables if name not in STREAMED})
         for portion in range(portions):
             write_inputs(inputs, **{name: tables[name][portion::portions] for name in STREAMED})
-            if portion:
+            if portion > writes_per_batch:
+                with stopped_after_write(1):
+                    stopped = feed_type(str(inputs), open_warehouse())
+                    stopped.start(compact_every=1).awaitTermination()
+            elif portion:
                 with stopped_after_write(portion):
                     feed_type(str(inputs), open_warehouse()).catch_up()
             feed = feed_type(str(inputs), open_warehouse())
@@ -52,7 +65,7 @@ def interrupted(inputs, open_warehouse):
         (DoctorRevenueFeed, 1, queries.stream_doctor_revenue),
         (AfterHoursFeed, 1, queries.stream_after_hours_repricing),
         (BranchTotalsFeed, 2, queries.stream_branch_daily_totals),
-        (CardBurstFeed, 3, queries.stream_card_bursts),
+        (CardBurstFeed, 2, queries.stream_card_bursts),
     ],
 )
 def test_an_interrupted_feed_is_exact(interrupted, inputs, feed_type, writes_per_batch, query):
@@ -71,7 +84,8 @@ def test_interrupted_numbering_has_no_gaps_and_rises_with_the_batches(interrupte
     without_ids = f"SELECT * EXCLUDE (analysis_id) FROM ({expected})"
     assert_matches_sql(feed.read().drop("analysis_id"), str(inputs), without_ids)
 
-    ids = values_of(feed.table.read().orderBy("batch_id", "analysis_id"), "analysis_id")
+    compacted, last_batch = feed.accepted.base.read(), feed.accepted.recent.read()
+    ids = [n for rows in (compacted, last_batch) for n in sorted(values_of(rows, "analysis_id"))]
     assert ids == list(range(1, len(ids) + 1))
     broken = values_of(feed.quarantine.read(), "broken_rules")
     assert {"card_null", "card_digits", "amount_digits", "card_null,address_length"} <= set(broken)
@@ -92,13 +106,60 @@ def test_a_late_purchase_unites_two_bursts_across_the_end_of_a_month(inputs, war
     folder = arrive("2025-01-31 23:45", "2025-01-31 23:55", "2025-02-01 00:15", "2025-02-01 00:16")
     feed = CardBurstFeed(folder, warehouse)
     assert values_of(feed.catch_up(), "purchase_count") == [2, 2, 2]
-    untouched = data_files(feed.table.location)[0]
+    for journal in feed.journals:
+        journal.compact()
 
     arrive("2025-02-01 00:05", "2025-02-01 00:16")
-    assert sorted(rows_of(feed.catch_up()))[1:] == [
+    with unreadable(f"{warehouse.folder}/purchase_ledger_base/segment={MAY_2024}"):
+        with unreadable(f"{feed.bursts.base.location}/segment={MAY_2024}"):
+            feed.catch_up()
+    assert sorted(rows_of(feed.read()))[1:] == [
         (1, at("2025-01-31 23:45"), at("2025-02-01 00:16"), 5, 500_000)
     ]
-    assert untouched.exists()
+
+
+def test_a_burst_is_followed_back_through_every_month_it_spans(inputs, warehouse):
+    times = [at("2025-01-31 23:00") + timedelta(minutes=10 * n) for n in range(4_100)]
+    rows = [{"card_id": 1, "amount": 100, "transacted_at": time} for time in times]
+    feed = CardBurstFeed(write_inputs(inputs, card_transaction=rows[:-1]), warehouse)
+    feed.catch_up()
+    write_inputs(inputs, card_transaction=rows[-1:])
+    assert rows_of(feed.catch_up()) == [(1, times[0], times[-1], 4_100, 410_000)]
+
+
+@pytest.mark.parametrize(
+    ("feed_type", "rows_written"),
+    [(DoctorRevenueFeed, 1), (OverdueVoucherFeed, 2), (BranchTotalsFeed, 2), (CardBurstFeed, 1)],
+)
+def test_one_new_row_costs_a_row_per_table(inputs, warehouse, feed_type, rows_written):
+    feed = feed_type(write_inputs(inputs, **awkward_tables()), warehouse)
+    feed.catch_up()
+    write_inputs(
+        inputs,
+        doctor=[{"doctor_id": -77, "position_id": 1}],
+        voucher=[{"voucher_id": -77, "doctor_id": -77, "issued_at": at("2025-06-01")}],
+        card_transaction=[{"card_id": -77, "amount": 5, "transacted_at": at("2025-06-01")}],
+    )
+    with written_under(warehouse.folder) as written:
+        feed.catch_up()
+    assert sum(written) == rows_written
+
+
+def test_fifty_batches_leave_a_bounded_number_of_partitions_and_lose_no_late_row(inputs, warehouse):
+    write_inputs(inputs, doctor=[{"doctor_id": 1, "position_id": 1}])
+    feed = DoctorRevenueFeed(str(inputs), warehouse)
+    with settings(warehouse.spark, {"spark.sql.shuffle.partitions": "1"}):
+        running = feed.start("1 millisecond")
+    try:
+        for batch in range(50):
+            late_row = {"doctor_id": 1, "issued_at": at(f"{2025 - batch % 2}-01-01"), "cost": 1}
+            write_inputs(inputs, voucher=[late_row])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(rows_of(feed.catch_up())) == [(1, 2024, 25, 25), (1, 2025, 25, 25)]
+    assert feed.totals.base.partitions() == {2024, 2025}
+    assert len(feed.totals.batches()) <= 50 - BATCHES_PER_COMPACTION
 
 
 def test_a_feed_with_an_interval_takes_in_files_while_it_runs(inputs, warehouse):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartera.operators import constraints, graph, intervals, ordering, sketches, skew, timeline
 from cartera.operators.membership import id_difference, with_membership
 from cartera.sources.literals import literal_rows
-from tests.support import at, bag, largest_partition_share, plan_of, rows_of, values_of
+from tests.support import at, bag, largest_partition_share, plan_of, rows_of, settings, values_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -245,3 +245,9 @@ def test_validation_counts_rules_and_bad_rows(spark):
     assert constraints.validate(rows, rules, stored) == constraints.Validation(7, 3, violations)
     broken = values_of(rows.select(constraints.broken_rules(row_rules).alias("rules")), "rules")
     assert broken == [None, None, None, "no_key,long", "no_key", "wide", None]
+
+
+def test_a_hot_key_is_cut_by_its_share_of_all_rows(spark):
+    facts = spark.range(10_000).select(F.greatest("id", F.lit(129)).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert list(skew.HotKeys.of(facts, ["key"], min_rows=50).hashes_by_pieces) == [32]

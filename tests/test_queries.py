@@ -4,6 +4,7 @@ import pytest
 
 from cartera.catalog import standing_queries
 from cartera.plain_sql import plain_sql
+from cartera.plans.single_report import REPORTS, ReportRequest
 from cartera.quality.relationships import FOREIGN_KEYS
 from tests.support import assert_matches_sql, plan_of, rows_of, run_sql, write_inputs
 
@@ -58,6 +59,8 @@ def test_on_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)
     if name == "relationship_audit":
         assert sorted(rows_of(result)) == sorted((key.name, 0, 0, 0, 0) for key in FOREIGN_KEYS)
+    elif name == "report_overflow_audit":
+        assert set(rows_of(result, "overflowing_rows")) == {(0,)}
     elif name in EXACT:
         assert_matches_sql(result, empty_folder, plain_sql(QUERIES[name]))
     else:
@@ -70,3 +73,20 @@ def test_rows_come_in_the_stated_order(spark, awkward_folder, name, columns):
     expected = rows_of(run_sql(awkward_folder, plain_sql(QUERIES[name])), *columns)
     assert len(set(expected)) > 2
     assert rows_of(QUERIES[name](spark, awkward_folder), *columns) == expected
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_request_without_parameters_gives_the_standing_report(spark, awkward_folder, name):
+    requested = ReportRequest(name).rows(spark, awkward_folder)
+    assert_matches_sql(requested, awkward_folder, plain_sql(QUERIES[name]))
+
+
+def test_the_overflow_audit_counts_every_cell_that_prints_as_hashes(spark, awkward_folder):
+    expected = {}
+    for name in REPORTS:
+        for column, cells in run_sql(awkward_folder, plain_sql(QUERIES[name])).to_pydict().items():
+            if count := sum("######" in str(cell) for cell in cells):
+                expected[name, column] = count
+    audit = rows_of(QUERIES["report_overflow_audit"](spark, awkward_folder))
+    assert {(name, column): count for name, column, count in audit if count} == expected
+    assert {("property_listing", "adjusted_fee"), ("lease_tenure_at_cutoff", "days")} <= set(expected)

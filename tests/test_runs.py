@@ -1,16 +1,31 @@
-"""The four runs and the command line in front of them."""
+"""The runs and the command line in front of them."""
 
 from collections import Counter
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from cartera import cli
+from cartera.catalog import standing_queries
 from cartera.cli.options import LOAD_REFUSED
+from cartera.plain_sql import plain_sql
 from cartera.plans.clinic_billing import run_clinic_billing
+from cartera.plans.layout_reports import refresh_layouts, reports_from_layouts
 from cartera.plans.rental_reports import RentalParameters
+from cartera.plans.single_report import ReportRequest
+from cartera.quality.overflows import PRINTED_NUMBERS
 from cartera.standing import AS_OF
-from tests.support import at, data_files, rows_of, stopped_after_write, stored_rows, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    data_files,
+    rows_of,
+    stopped_after_write,
+    stored_rows,
+    write_inputs,
+)
 
 THRESHOLDS = ["--max-rent", "600000", "--min-days", "365", "--min-avg-rent", "0"]
 
@@ -106,7 +121,7 @@ def test_the_card_release_signals_a_refused_load(spark, run, tmp_path):
 def test_a_feed_and_a_query_run_from_the_command_line(run, tmp_path, capsys):
     assert run("feed", "doctor-revenue", "--namespace", "feed_run") == 0
     assert run("query", "property_type_summary", "--format", "csv") == 0
-    assert data_files(str(tmp_path / "out" / "live_doctor_revenue"))
+    assert data_files(str(tmp_path / "out" / "live_doctor_revenue_recent"))
     assert data_files(str(tmp_path / "out" / "property_type_summary"))[0].suffix == ".csv"
     assert "Parcela con casa" in capsys.readouterr().out
 
@@ -124,8 +139,10 @@ def test_a_query_takes_another_date_only_if_it_has_one(run, tmp_path):
     [
         ("archive-vouchers", "voucher_archive"),
         ("archive-vouchers --years 2025 2026", "voucher_archive"),
-        ("merge-vouchers --batch-id 1", "current_voucher"),
-        ("refresh-revenue", "yearly_revenue"),
+        ("merge-vouchers --batch-id 1", "current_voucher_recent"),
+        ("add-vouchers --load-id 1", "loaded_voucher"),
+        ("voucher-history", "voucher_version"),
+        ("refresh-revenue", "yearly_revenue_recent"),
         ("load-payments", "booked_payment"),
         ("backfill-low-usage", "low_usage_history"),
         ("load-analysis", "card_analysis"),
@@ -143,3 +160,55 @@ def test_a_load_that_is_retried_changes_nothing(run, tmp_path, command, table):
 
 def test_a_refused_load_has_its_own_exit_status(run):
     assert run("load-analysis", "--namespace", "refused_run", "--prefix", "C") == LOAD_REFUSED
+
+
+def test_one_report_runs_from_its_own_table_with_its_own_parameters(run, tmp_path):
+    homes = [{"property_id": n, "district_id": 82, "bedrooms": 1, "rent": n} for n in (1_000, 2_000)]
+    all_tables = Path(write_inputs(tmp_path / "all", rental_property=homes))
+    (tmp_path / "rental_property.parquet").symlink_to(all_tables / "rental_property.parquet")
+    report = str(tmp_path / "out" / "property_listing")
+
+    run("report", "property_listing", "--max-rent", "2000", "--separator", ",", folder=str(tmp_path))
+    run("report", "property_type_summary", folder=str(tmp_path))
+    assert stored_rows(report, "rent") == [("       $1,000",)]
+    run("query", "property_listing", "--max-rent", "2001", folder=str(tmp_path))
+    assert stored_rows(report, "rent") == [("       $2.000",), ("       $1.000",)]
+
+
+@pytest.mark.parametrize(
+    "request_",
+    ["lease_overlaps", "doctor_raise --max-rent 5", "doctor_raise --separator 1", "lease_tenure --x 1"],
+)
+def test_a_bad_request_is_refused_before_anything_is_written(run, tmp_path, request_):
+    with pytest.raises(SystemExit, match="2"):
+        run("report", *request_.split())
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("name", PRINTED_NUMBERS)
+def test_a_separator_changes_the_printed_numbers_and_nothing_else(spark, awkward_folder, name):
+    dotted = ReportRequest(name).rows(spark, awkward_folder)
+    expected = Counter(
+        tuple(
+            cell.replace(".", "'") if cell and column in PRINTED_NUMBERS[name] else cell
+            for column, cell in zip(dotted.columns, row)
+        )
+        for row in rows_of(dotted)
+    )
+    assert bag(ReportRequest(name, {"separator": "'"}).rows(spark, awkward_folder)) == expected
+
+
+def test_a_later_application_serves_the_reports_from_refreshed_copies(
+    awkward_folder, open_warehouse, tmp_path
+):
+    refresh_layouts(write_inputs(tmp_path / "old", doctor=[{"doctor_id": 1}]), open_warehouse())
+    refresh_layouts(awkward_folder, open_warehouse())
+    read = set()
+    for name, report in reports_from_layouts(awkward_folder, open_warehouse()).items():
+        assert_matches_sql(report, awkward_folder, plain_sql(standing_queries()[name]))
+        read |= {Path(file).parent.name for file in report.inputFiles()}
+    assert read == {
+        *("doctor_by_position", "patient_by_plan", "position_by_name"),
+        *("card_by_debtor", "installment_by_card", "occupation_by_name"),
+        *("voucher.parquet", "debtor.parquet", "code_list.parquet"),
+    }

@@ -1,4 +1,4 @@
-"""Tables, views, merges, layouts, deliveries and scratch space."""
+"""Tables, views, journals, layouts, deliveries and scratch space."""
 
 from pathlib import Path
 from unittest import mock
@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 from cartera.sources.inputs import read_table, stream_table
 from cartera.sources.literals import literal_rows
 from cartera.storage.delivery import deliver_delimited
+from cartera.storage.journal import IdBlocks, Journal
 from cartera.storage.layout import store_clustered
-from cartera.storage.merge import IdBlocks, UndoLog
 from cartera.storage.scratch import Scratch, shared_folder
-from cartera.storage.warehouse import Warehouse
-from tests.support import bag, data_files, plan_of, rows_of, settings, values_of
+from cartera.storage.warehouse import Warehouse, drop_temporary_warehouses
+from tests.support import (
+    bag,
+    data_files,
+    plan_of,
+    rows_of,
+    settings,
+    stopped_after_write,
+    stored_rows,
+    unreadable,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -68,23 +78,73 @@ def test_a_failed_write_leaves_the_old_partition(spark, parts):
     assert sorted(values_of(parts.read(), "value")) == [10, 20, 30]
 
 
-def test_an_unfinished_change_is_undone_by_the_next_application(parts, pairs, open_warehouse):
-    with pytest.raises(InterruptedError), UndoLog(parts) as undo:
-        undo.save(parts, [1, 2, 4])
-        parts.replace_partitions(pairs((11, 1), (40, 4)), [1, 2, 4])
-        raise InterruptedError
+@pytest.mark.parametrize("method", ["replace", "reload"])
+def test_a_failed_load_leaves_the_old_rows_and_a_good_one_its_order(spark, warehouse, method):
+    table = warehouse.table("published").replace(spark.range(3))
+    failing = spark.range(9).select((8 / (F.col("id") - 8)).cast("long").alias("id"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        getattr(table, method)(failing)
+    assert sorted(values_of(table.read(), "id")) == [0, 1, 2]
 
-    reopened = open_warehouse().table("parts", "part").create("value BIGINT")
-    with UndoLog(reopened):
-        assert sorted(rows_of(reopened.read())) == [(10, 1), (20, 2), (30, 3)]
+    getattr(table, method)(spark.range(999, -1, -1, numPartitions=4))
+    assert stored_rows(table.location) == [(n,) for n in range(999, -1, -1)]
+    assert len(data_files(table.location)) == 4
+
+
+@pytest.fixture
+def open_journal(open_warehouse):
+    layout = {"segment": IdBlocks(run_length=10).of("id"), "order": "id", "key": ["id"]}
+    return lambda: Journal(open_warehouse(), "notes", "id BIGINT, note STRING", **layout)
+
+
+@pytest.fixture
+def journal(spark, open_journal):
+    """Ids 1 to 3 and 15 in the base, then one batch that changes 1 and one that removes 2."""
+
+    def batch(*rows):
+        return literal_rows(spark, rows, "id BIGINT, note STRING, removed BOOLEAN")
+
+    journal = open_journal()
+    journal.write(batch(*((n, "first", False) for n in (1, 2, 3, 15))), 0)
+    journal.compact()
+    journal.write(batch((1, "second", False)), 1)
+    journal.write(batch((2, None, True)), 2)
+    return journal
+
+
+def test_a_lookup_sees_the_rows_before_a_batch_and_reads_no_other_segment(spark, journal):
+    with unreadable(f"{journal.base.location}/segment=1"):
+        found = [sorted(rows_of(journal.lookup(spark.range(3), before))) for before in (1, 2, 3)]
+    assert found == [[(1, "first"), (2, "first")], [(1, "second"), (2, "first")], [(1, "second")]]
+
+
+def test_a_compaction_that_lost_files_midway_is_finished_by_the_next_writer(journal, open_journal):
+    current = {(1, "second"): 1, (3, "first"): 1, (15, "first"): 1}
+    assert bag(journal.read()) == current
+    other_segment = data_files(f"{journal.base.location}/segment=1")
+    with stopped_after_write(1):
+        journal.compact()
+    for file in data_files(f"{journal.base.location}/segment=0"):
+        file.unlink()
+
+    reopened = open_journal()
+    assert (bag(reopened.read()), reopened.batches()) == (current, set())
+    assert data_files(f"{journal.base.location}/segment=1") == other_segment
+
+
+def test_a_compaction_empties_a_segment_whose_rows_were_all_removed(spark, journal):
+    journal.write(spark.range(15, 16).selectExpr("id", "'' AS note", "true AS removed"), 3)
+    journal.compact()
+    assert sorted(values_of(journal.read(), "id")) == [1, 3]
 
 
-def test_a_finished_change_stays_and_leaves_no_copy(parts):
-    with UndoLog(parts) as undo:
-        parts.replace_partition(undo.save(parts, [1]).withColumn("value", F.col("value") + 1), 1)
-    with UndoLog(parts):
-        assert sorted(values_of(parts.read(), "value")) == [11, 20, 30]
-    assert data_files(f"{parts.location}.undo") == []
+def test_temporary_namespaces_are_dropped_and_their_inputs_are_not(spark, warehouse, awkward_folder):
+    temporary = Warehouse.temporary(spark)
+    temporary.attach_inputs(awkward_folder, "card")
+    drop_temporary_warehouses()
+    assert not spark.catalog.databaseExists(temporary.namespace)
+    assert spark.catalog.databaseExists(warehouse.namespace)
+    assert not read_table(spark, awkward_folder, "card").isEmpty()
 
 
 def test_id_blocks_keep_runs_together_and_are_bounded(spark):
