@@ -1,12 +1,14 @@
 """Groups of near copies, by a multi-index Hamming join of b-bit MinHash signatures.
 
 Documents with the same set of shingles are folded into one. Signatures within the index's radius
-are certain to meet in a bucket, and links are confirmed on full sets in two passes:
+are certain to meet in a bucket, and links are confirmed on full sets in up to three passes:
 
 1. Each document is compared with one partner, the most central one of its buckets. That joins a
    group of a million copies with a million comparisons.
-2. In buckets that still hold several groups, every pair within the radius and from two groups is
-   compared. Pairs inside a group are skipped, since they could join nothing new.
+2. Where a large bucket still holds several groups, its members are compared with one drawn from
+   among them. That joins the copies which are close to many others but not to the central one.
+3. In all buckets that then hold several groups, every pair within the radius and from two groups
+   is compared. Pairs inside a group are skipped, since they could join nothing new.
 
 So the groups lose none of the links that confirming every pair within the radius would give.
 """
@@ -17,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartera.llm.arrays import binary_array, binary_rows, bounded_slices, offsets_of, small_batches
@@ -40,7 +42,7 @@ def near_copy_groups(
     shingle_words: int = 5,
     min_percent: int = 80,
     miss_probability: float = 1e-5,
-    block_rows: int = 1024,
+    block_rows: int = 512,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -48,7 +50,7 @@ def near_copy_groups(
     of ``min_percent`` or more. ``component_id`` is the smallest id reachable over links, and that
     document is kept. No link is false. One right at the threshold lies beyond the signature radius
     with ``miss_probability`` at most, and closer ones far less often. A bucket with more than
-    ``block_rows`` documents is spread over several tasks.
+    ``block_rows`` documents counts as large, and is spread over several tasks.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows without an id are
     left out. Rows with the same id are one document, represented by one of their texts.
@@ -70,8 +72,16 @@ def near_copy_groups(
             return similar_pairs(workspace.stage(pairs), compared, shingle_words, min_percent)
 
         groups = connected_components(links_among(_central_partners(candidates, crowded)))
-        remaining = _pairs_across(_with_component(candidates, groups), crowded, index, block_rows)
-        groups = connected_components(groups.union(links_among(remaining)))
+        grouped = _with_component(candidates, groups)
+        mixed = workspace.stage(_mixed_buckets(grouped))
+        if not (large := mixed.where(F.col("size") > block_rows)).isEmpty():
+            links = links_among(_drawn_partners(grouped, large, crowded))
+            groups = connected_components(groups.union(links))
+            grouped = _with_component(candidates, groups)
+            mixed = workspace.stage(_mixed_buckets(grouped))
+        if not mixed.isEmpty():
+            links = links_among(_pairs_across(grouped, mixed, crowded, index, block_rows))
+            groups = connected_components(groups.union(links))
 
         by_digest = _with_component(originals, groups).select("digest", "component")
         linked = even_join(filled.select("doc_id", "n_shingles", "digest"), by_digest, "digest")
@@ -145,34 +155,47 @@ def _central_partners(candidates: DataFrame, crowded: HotKeys) -> DataFrame:
     led = crowded.join(_members(candidates), leaders).where("doc_id <> leader")
     votes = led.groupBy("doc_id", "leader").agg((-F.count("*")).alias("rank"))
     chosen = votes.groupBy("doc_id").agg(F.min(F.struct("rank", "leader")).leader.alias("leader"))
-    ends = chosen.columns
-    return chosen.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+    return _distinct_pairs(chosen, F.col("leader"))
 
 
-def _pairs_across(
-    candidates: DataFrame, crowded: HotKeys, index: MultiIndex, block_rows: int
-) -> DataFrame:
-    """Every pair of documents within the radius whose ``component`` differs."""
-    shares = _members(candidates, "component").groupBy("bucket", "component").count()
+def _drawn_partners(grouped: DataFrame, buckets: DataFrame, crowded: HotKeys) -> DataFrame:
+    """Draw one member of each of these buckets, and pair it with the members of other groups."""
+    members = _members(grouped, "component")
+    lot = F.struct(F.xxhash64("bucket", "doc_id"), "doc_id", "component")
+    drawn = members.groupBy("bucket").agg(F.min(lot).alias("drawn"))
+    met = crowded.join(members, drawn.join(buckets, "bucket", "left_semi"))
+    return _distinct_pairs(met.where("component <> drawn.component"), F.col("drawn.doc_id"))
+
+
+def _distinct_pairs(members: DataFrame, partner: Column) -> DataFrame:
+    left, right = F.least("doc_id", partner), F.greatest("doc_id", partner)
+    return members.select(left.alias("left"), right.alias("right")).distinct()
+
+
+def _mixed_buckets(grouped: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with their ``size`` and their ``largest`` group."""
+    shares = _members(grouped, "component").groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")
     )
-    mixed = buckets.where("size > largest.count").select(
-        "bucket",
-        F.col("largest.component").alias("majority"),
-        block_count(F.col("largest.count"), block_rows).alias("majority_blocks"),
-        block_count(F.expr("size - largest.count"), block_rows).alias("minority_blocks"),
-    )
-    members = crowded.join(_members(candidates, "component"), mixed)
+    return buckets.where("size > largest.count")
+
+
+def _pairs_across(
+    grouped: DataFrame, mixed: DataFrame, crowded: HotKeys, index: MultiIndex, block_rows: int
+) -> DataFrame:
+    """Every pair of documents within the radius whose ``component`` differs."""
+    members = crowded.join(_members(grouped, "component"), mixed)
 
     # A bucket's largest group takes the last blocks, which meet the others but not one another.
-    majority, minority, draw = F.col("majority_blocks"), F.col("minority_blocks"), F.hash("doc_id")
-    in_majority = F.col("component") == F.col("majority")
+    majority = block_count(F.col("largest.count"), block_rows)
+    minority = block_count(F.expr("size - largest.count"), block_rows)
+    in_majority, draw = F.col("component") == F.col("largest.component"), F.hash("doc_id")
     block = F.when(in_majority, minority + F.pmod(draw, majority)).otherwise(F.pmod(draw, minority))
     partners = F.when(in_majority, minority).otherwise(minority + majority)
     seat = F.struct("bucket", block.alias("block"), partners.alias("partners"))
     seats = members.groupBy("doc_id").agg(F.collect_list(seat).alias("seats"))
-    seated = candidates.join(seats, "doc_id").select(
+    seated = grouped.join(seats, "doc_id").select(
         "doc_id", "component", "signature", F.inline("seats")
     )
     tiled = deal_into_tiles(seated, F.col("block"), F.col("partners"))

@@ -69,22 +69,36 @@ def test_groups_equal_brute_force_at_the_threshold_and_along_chains(spark):
     assert sorted(rows_of(groups)) == brute_force(docs, 4)
 
 
-def test_a_crowd_of_copies_that_are_close_only_to_their_original_costs_one_comparison_each(spark):
-    draw = random.Random(5)
-    original = prose(draw, 150)
-    docs = [*((n, edited(draw, original, 2)) for n in range(600)), (600, original)]
-    compared = []
+@pytest.fixture
+def compared():
+    """The number of pairs that each pass compares by their full sets."""
+    counts = []
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return similar_pairs(pairs, *arguments)
 
     with mock.patch.object(near_dedup, "similar_pairs", counting):
-        groups = near_copy_groups(corpus_frame(spark, docs))
-    assert bag(groups, "component_id") == {(0,): 601}
+        yield counts
+
+
+def test_copies_that_are_close_only_to_their_original_cost_one_comparison_each(spark, compared):
+    draw = random.Random(5)
+    original = prose(draw, 150)
+    docs = [*((n, edited(draw, original, 2)) for n in range(600)), (600, original)]
+    assert bag(near_copy_groups(corpus_frame(spark, docs)), "component_id") == {(0,): 601}
     assert sum(compared) <= 601
 
 
+def test_a_crowd_without_a_centre_is_joined_before_pairs_are_listed(spark, compared):
+    draw = random.Random(6)
+    words = prose(draw, 260).split()
+    texts = (" ".join([*words[n % 60 : n % 60 + 200], str(n)]) for n in range(1_500))
+    groups = near_copy_groups(corpus_frame(spark, list(enumerate(texts))))
+    assert bag(groups, "component_id") == {(0,): 1_500}
+    assert sum(compared) < 100 * 1_500
+
+
 def test_dropping_keeps_whole_rows_with_repeated_and_missing_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (3, "c"), (3, "d"), (4, None)]
     docs = corpus_frame(spark, rows)
