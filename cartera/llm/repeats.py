@@ -62,7 +62,9 @@ def repeated_places(
     def by_bucket(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
 
-    verdicts = by_bucket(rows.mapInArrow(send, _PARCELS)).applyInArrow(compare, _PARCELS)
+    # An occurrence's route depends on its batch, so a repeated task must cut the same batches.
+    sent = rows.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
+    verdicts = by_bucket(sent).applyInArrow(compare, _PARCELS)
     return by_bucket(verdicts).applyInArrow(_per_document, "doc_id LONG, places ARRAY<LONG>")
 
 
