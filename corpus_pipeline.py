@@ -1,5 +1,7 @@
 """From raw documents to training batches: each stage works on all that the one before it kept."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cartera.llm.packing import pack_into_batches, word_count
 from cartera.llm.queries import read_corpus_table, standing_toxicity_model
 from cartera.llm.substring_dedup import cut_repeated_passages
 from cartera.llm.toxicity import drop_toxic
+from cartera.session import build_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,16 +53,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents.
+    """Apply the stages to the folder's documents, and return the batches."""
+    return _cleaned_and_packed(spark, sf_dir)[1]
+
+
+def main() -> None:
+    """Write the cleaned documents and their batches to two new folders."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder that receives both results")
+    options = parser.parse_args()
+    documents, batches = _cleaned_and_packed(build_session("corpus pipeline"), options.input)
+    documents.write.parquet(f"{options.output}/documents.parquet")
+    batches.write.parquet(f"{options.output}/batches.parquet")
+
+
+def _cleaned_and_packed(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The last stage's input and its result.
 
     Each result is written as Parquet to the shared checkpoint folder and read again, and is removed
-    once the next one is there.
+    as soon as no stage needs it any more.
     """
-    docs, earlier = read_corpus_table(spark, sf_dir), None
+    result, workspaces = read_corpus_table(spark, sf_dir), []
     for _, stage in STAGES:
-        workspace = Workspace(spark)
-        docs = workspace.stage(stage(spark, docs, sf_dir))
-        if earlier:
-            earlier.folder.remove()
-        earlier = workspace
-    return docs
+        if len(workspaces) > 1:
+            workspaces.pop(0).folder.remove()
+        workspaces.append(Workspace(spark))
+        docs, result = result, workspaces[-1].stage(stage(spark, result, sf_dir))
+    return docs, result
+
+
+if __name__ == "__main__":
+    main()
