@@ -48,10 +48,9 @@ def write_inputs(folder: Path, files: int = 1, **tables: Sequence[dict]) -> str:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            location = Path(folder, f"{name}.parquet")
+        for location in Path(folder).glob("*.parquet"):
             files = location / "*.parquet" if location.is_dir() else location
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {location.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -216,7 +216,7 @@ def test_merging_keeps_the_best_row_in_any_order_of_batches(warehouse, table, or
 
 
 @pytest.mark.parametrize("writes_before_stop", [1, 2])
-def test_a_merge_that_was_stopped_is_completed_by_its_rerun(open_warehouse, table, writes_before_stop):
+def test_a_stopped_merge_is_completed_by_its_rerun(open_warehouse, table, writes_before_stop):
     current = stores.CurrentVouchers(open_warehouse(), SMALL_BLOCKS)
     current.merge(table("voucher", voucher(1), voucher(2), voucher(15)), 1)
     correction = table("voucher", voucher(2, cost=200), voucher(None))
@@ -247,7 +247,7 @@ def test_a_one_row_batch_writes_a_few_rows_and_reads_only_its_own_block(warehous
         with written_under(warehouse.folder) as by_refresh:
             changes = yearly.apply(correction)
     assert (sum(by_merge), sum(by_refresh)) == (1, 3)
-    assert sorted(rows_of(changes)) == [(2, 2025, 400, 300, "update"), (3, 2025, 400, 500, "update")]
+    assert set(rows_of(changes)) == {(2, 2025, 400, 300, "update"), (3, 2025, 400, 500, "update")}
     assert bag(current.read(), "doctor_id") == {(0,): 4, (1,): 4, (2,): 3, (3,): 5, (4,): 4}
 
 

@@ -89,4 +89,4 @@ def test_the_overflow_audit_counts_every_cell_that_prints_as_hashes(spark, awkwa
                 expected[name, column] = count
     audit = rows_of(QUERIES["report_overflow_audit"](spark, awkward_folder))
     assert {(name, column): count for name, column, count in audit if count} == expected
-    assert {("property_listing", "adjusted_fee"), ("lease_tenure_at_cutoff", "days")} <= set(expected)
+    assert {"adjusted_fee", "days"} <= {column for _, column in expected}

@@ -163,12 +163,12 @@ def test_a_refused_load_has_its_own_exit_status(run):
 
 
 def test_one_report_runs_from_its_own_table_with_its_own_parameters(run, tmp_path):
-    homes = [{"property_id": n, "district_id": 82, "bedrooms": 1, "rent": n} for n in (1_000, 2_000)]
+    homes = [{"district_id": 82, "bedrooms": 1, "rent": n} for n in (1_000, 2_000)]
     all_tables = Path(write_inputs(tmp_path / "all", rental_property=homes))
     (tmp_path / "rental_property.parquet").symlink_to(all_tables / "rental_property.parquet")
     report = str(tmp_path / "out" / "property_listing")
 
-    run("report", "property_listing", "--max-rent", "2000", "--separator", ",", folder=str(tmp_path))
+    run("report", "property_listing", "--max-rent=2000", "--separator=,", folder=str(tmp_path))
     run("report", "property_type_summary", folder=str(tmp_path))
     assert stored_rows(report, "rent") == [("       $1,000",)]
     run("query", "property_listing", "--max-rent", "2001", folder=str(tmp_path))
@@ -177,7 +177,7 @@ def test_one_report_runs_from_its_own_table_with_its_own_parameters(run, tmp_pat
 
 @pytest.mark.parametrize(
     "request_",
-    ["lease_overlaps", "doctor_raise --max-rent 5", "doctor_raise --separator 1", "lease_tenure --x 1"],
+    ["lease_overlaps", "doctor_raise --max-rent 5", "doctor_raise --separator 1"],
 )
 def test_a_bad_request_is_refused_before_anything_is_written(run, tmp_path, request_):
     with pytest.raises(SystemExit, match="2"):

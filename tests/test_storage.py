@@ -138,7 +138,7 @@ def test_a_compaction_empties_a_segment_whose_rows_were_all_removed(spark, journ
     assert sorted(values_of(journal.read(), "id")) == [1, 3]
 
 
-def test_temporary_namespaces_are_dropped_and_their_inputs_are_not(spark, warehouse, awkward_folder):
+def test_temporary_namespaces_are_dropped_without_their_inputs(spark, warehouse, awkward_folder):
     temporary = Warehouse.temporary(spark)
     temporary.attach_inputs(awkward_folder, "card")
     drop_temporary_warehouses()

@@ -60,7 +60,7 @@ def test_a_version_opens_with_each_change_even_back_to_earlier_values(table):
         time = day and at(f"2025-01-0{day}")
         return {"voucher_id": 1, "recorded_at": time, "cost": cost, "visit_time": visit_time}
 
-    rows = recorded(1, None), recorded(2, None, ""), recorded(3, 5), recorded(3, 9), recorded(4, None)
+    rows = [recorded(*row) for row in ((1, None), (2, None, ""), (3, 5), (3, 9), (4, None))]
     versions = history.voucher_versions(table("voucher", *rows, *rows, recorded(None, 7)))
     assert sorted(rows_of(versions, "version_no", "cost", "valid_from", "valid_to")) == [
         (1, None, at("2025-01-01"), at("2025-01-03")),
@@ -101,7 +101,8 @@ def test_each_cause_of_the_difference_has_its_own_line(table):
     payments = table("payment", *({"voucher_id": n, "amount": amount} for n, amount in paid))
     staff = ({"doctor_id": n, "unit_id": 1, "position_id": p} for n, p in ((1, 200), (2, 100)))
     units = table("code_list", {"list_name": "unit", "code_id": 1})
-    bridge = history.revenue_cash_bridge(vouchers, payments, table("doctor", *staff), units, year=2025)
+    doctors = table("doctor", *staff)
+    bridge = history.revenue_cash_bridge(vouchers, payments, doctors, units, year=2025)
     assert rows_of(bridge) == [
         (1, "reported", 11_102),
         (2, "left_out", 10),

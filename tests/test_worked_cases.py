@@ -18,11 +18,11 @@ NOW, A_SECOND_LATER = "2026-10-07 15:00:00", "2026-10-07 15:00:01"
 
 def rows(columns, *values):
     """Input rows from tuples. Text in a column of times is read as a time."""
-    names = columns.split()
-    return [
-        {name: at(cell) if cell and name.endswith("_at") else cell for name, cell in zip(names, row)}
-        for row in values
-    ]
+
+    def typed(name, cell):
+        return name, at(cell) if cell and name.endswith("_at") else cell
+
+    return [dict(map(typed, columns.split(), row)) for row in values]
 
 
 PLANS = rows(
@@ -46,7 +46,8 @@ def these(*expected):
 def test_district_rent_roll(run):
     homes = rows(
         "property_id district_id rent common_fee",
-        *[(1, 7, 100, 15), (2, 7, -20, -5), (3, 7, 400, 10), (4, 7, 3_000, 10), (5, None, None, 10)],
+        *[(1, 7, 100, 15), (2, 7, -20, -5), (3, 7, 400, 10), (4, 7, 3_000, 10)],
+        (5, None, None, 10),
     )
     leases = rows(
         "property_id started_at ended_at",
@@ -168,7 +169,9 @@ def test_specialty_loss_allocation(run):
         *[(1, 1, 50), (1, 1, 51), (2, 2, -7), (3, 3, 4), (4, None, 6), (5, 5, None)],
         *[(6, 1, 1_000), (None, 1, 1_000)],
     )
-    practised = rows("doctor_id specialty_id", (1, 3), (1, 1), (1, 2), (2, 2), (2, 3), (5, 5), (6, 6))
+    practised = rows(
+        "doctor_id specialty_id", (1, 3), (1, 1), (1, 2), (2, 2), (2, 3), (5, 5), (6, 6)
+    )
     tables = {"doctor_specialty": practised, "payment": [{"voucher_id": 6}]}
     assert run("specialty_loss_allocation", voucher=vouchers, **tables) == these(
         (1, 101, 35), (2, 94, 33 - 4), (3, 94, 33 - 3), (5, 0, 0), (None, 10, 10)
@@ -195,8 +198,11 @@ def test_unit_revenue_rollup(run):
 
 def test_top_doctors_per_unit(run):
     revenues = {1: 9, 2: 9, 3: 5, 4: 5, 5: 4, 6: None, 7: 99, 8: 99, 9: 99}
-    doctors = rows("doctor_id unit_id position_id", *((n, 1, 200) for n in (1, 2, 3, 4, 5, 10)))
-    doctors += rows("doctor_id unit_id position_id", (6, 2, 200), (7, 1, 100), (8, 1), (9, None, 200))
+    doctors = rows(
+        "doctor_id unit_id position_id",
+        *((n, 1, 200) for n in (1, 2, 3, 4, 5, 10)),
+        *[(6, 2, 200), (7, 1, 100), (8, 1, None), (9, None, 200)],
+    )
     columns = "doctor_id cost issued_at"
     vouchers = rows(columns, *((*billed, "2025-12-31 23:59:59") for billed in revenues.items()))
     vouchers += rows(columns, (1, 3, "2024-01-01"), (10, 50, "2024-01-01"), (5, 50, "2026-01-01"))
@@ -207,7 +213,7 @@ def test_top_doctors_per_unit(run):
 
 
 def test_unit_raise_budget(run):
-    names = enumerate(["De ATENCIÓN", "atencion", "atención"])
+    names = enumerate(["De ATENCIÓN", "atencion", "atencio\u0301n"])
     positions = rows("code_id description list_name", *((*name, "job_position") for name in names))
     doctors = rows(
         "doctor_id unit_id position_id base_salary",
@@ -243,7 +249,8 @@ def test_usage_by_age_band(run):
     )
     vouchers = rows(
         "patient_id cost issued_at",
-        *[(1, 5, "2025-01-01"), (1, None, "2025-01-01"), (2, 9, "2026-01-01"), (9, 9, "2025-01-01")],
+        *[(1, 5, "2025-01-01"), (1, None, "2025-01-01")],
+        *[(2, 9, "2026-01-01"), (9, 9, "2025-01-01")],
     )
     assert run("usage_by_age_band", patient=patients, voucher=vouchers, code_list=PLANS) == these(
         ("I", 10, 2, 1, 2, 5, 2.5), ("I", 0, 1, 0, 0, 0, 0), (None, None, 2, 0, 0, 0, 0)
@@ -262,7 +269,7 @@ def test_patient_return_visits(run):
 
 
 def test_payment_delay_by_month(run):
-    vouchers = rows("voucher_id issued_at", *((n, "2025-01-01 12:00") for n in (1, 1, *range(2, 7))))
+    vouchers = rows("voucher_id issued_at", *((n, "2025-01-01 12:00") for n in (1, *range(1, 7))))
     payments = rows(
         "voucher_id paid_at",
         *[(1, "2025-01-01 23:59"), (1, "2025-06-01"), (2, "2024-12-01"), (3, "2025-01-02")],
@@ -273,12 +280,10 @@ def test_payment_delay_by_month(run):
 
 
 def test_split_usage_people(run):
-    people = {1: "Ana", 2: "Ana", 3: "Eva", 4: "Eva", 5: "Luz"}
-    patients = rows(
-        "patient_id given_name surname born_at", *((*one, "Soto", "1980-01-01") for one in people.items())
-    )
-    visits = enumerate([1, 1, 2, 3, 4, 5, 5, 5, 5, 5])
-    vouchers = rows("voucher_id patient_id cost issued_at", *((*v, 10, "2025-01-01") for v in visits))
+    names = enumerate(["Ana", "Ana", "Eva", "Eva", "Luz"], start=1)
+    patients = rows("patient_id given_name surname born_at", *((*n, "Soto", NOW) for n in names))
+    visits = ((*visit, 10, "2025-01-01") for visit in enumerate([1, 1, 2, 3, 4, 5, 5, 5, 5, 5]))
+    vouchers = rows("voucher_id patient_id cost issued_at", *visits)
     found = run("split_usage_people", patient=patients, voucher=vouchers)
     assert found == these((1, 2, 1, 3, 30, 2))
 
@@ -353,7 +358,7 @@ def test_card_monthly_statements(run):
         *[(1, 100, "2025-01-01"), (1, 100, "2025-01-01"), (1, -30, "2025-01-31")],
         *[(1, None, "2025-02-01"), (1, 9, "2026-10-01"), (None, 9, "2025-01-01")],
     )
-    dues = rows("card_id amount due_at", *[(1, 80, "2025-03-01")] * 2, (2, 5, "2026-09-30 23:59:59"))
+    dues = rows("card_id amount due_at", *[(1, 80, "2025-03-01")] * 2, (2, 5, "2026-09-30 23:59"))
     assert run("card_monthly_statements", card_transaction=purchases, installment=dues) == these(
         (1, JANUARY, 70, 0, 70), (1, MARCH, 0, 80, -10), (2, date(2026, 9, 1), 0, 5, -5)
     )
