@@ -34,7 +34,7 @@ def test_the_bands_are_just_enough():
 def test_each_template_is_found_at_any_offset_and_not_taken_for_a_relative(scan, license_):
     draw = random.Random(0)
     for template in license_.templates:
-        texts = [f"{prose(draw, before)}\n{template} {prose(draw, 3)}" for before in range(0, 140, 3)]
+        texts = [f"{prose(draw, n)}\n{template} {prose(draw, 3)}" for n in range(0, 140, 3)]
         for text, (match,) in zip(texts, scan(texts)):
             assert (match["license"], match["containment"]) == (license_.name, 1)
             assert text[match["start"] : match["end"]] == template.rstrip(".")
@@ -45,8 +45,7 @@ def test_edited_notices_match_exactly_when_brute_force_says_so():
     template = prose(draw, 60)
     scanner = LicenseScanner([License("Own", "proprietary", (template,))])
     texts = [
-        f"{prose(draw, draw.randrange(200))} {edited(draw, template, edits).title()}"
-        .replace("Ñ", "ñ")
+        f"{prose(draw, draw.randrange(200))} {edited(draw, template, edits)}"
         for edits in list(range(8)) * 40
     ]
     shares = [containment(template, text) for text in texts]

@@ -11,8 +11,10 @@ from cartera.sources.literals import literal_rows
 from tests.llm.corpus import corpus_frame, odd_corpus, words_of
 from tests.support import bag, rows_of
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9)
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_bounds_pad_less(histogram, buckets):
     def padded(bounds):
         return sum(min(b for b in bounds if b >= n) * count for n, count in histogram.items())

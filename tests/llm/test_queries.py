@@ -41,7 +41,8 @@ def test_on_sample_documents(spark, sample_folder, query):
         connection.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
         expected = connection.sql(plain_sql(query)).to_arrow_table()
     found = query(spark, sample_folder).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert bag(found) == bag(expected)
 
 
@@ -86,7 +87,7 @@ def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
 
 
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
-    task = "import pickle, pyarrow, sys; print(pickle.load(sys.stdin.buffer)(pyarrow.array(sys.argv)))"
-    command = [sys.executable, "-I", "-c", task, "under the MIT License"]
+    task = "print(pickle.load(sys.stdin.buffer)(pyarrow.array(['under the MIT License'])))"
+    command = [sys.executable, "-I", "-c", f"import pickle, pyarrow, sys; {task}"]
     shipped = cloudpickle.dumps(LicenseScanner().scan)
     assert b"MIT" in subprocess.check_output(command, input=shipped, cwd=tmp_path)

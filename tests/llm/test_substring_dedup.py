@@ -23,7 +23,8 @@ def brute_force(docs, width):
 def assert_equals_brute_force(spark, docs, width):
     cut = cut_repeated_passages(corpus_frame(spark, docs), window_words=width)
     found = rows_of(cut, "doc_id", "n_words", "n_removed", "text")
-    assert sorted((*counts, words_of(text)) for *counts, text in found) == [*brute_force(docs, width)]
+    expected = list(brute_force(docs, width))
+    assert sorted((*counts, words_of(text)) for *counts, text in found) == expected
 
 
 @pytest.mark.parametrize(("period", "cover"), DIFFERENCE_COVERS.items())

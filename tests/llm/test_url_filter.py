@@ -51,7 +51,7 @@ def test_unseen_urls_are_judged_by_host_or_path_without_a_shuffle(spark, model):
 def test_the_longest_fitting_rule_overrides_the_model(spark, model):
     expected = {
         "http://a.net/x?y": ("a.net", "/x", "net/", BLOCK),
-        "HTTP://Casino.EXAMPLE.net/en/1#/": ("casino.example.net", "/en/1", "example.net/en/", ALLOW),
+        "X://Casino.EXAMPLE.net/en/#/": ("casino.example.net", "/en/", "example.net/en/", ALLOW),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", BLOCK),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
         "http://example.com/de/": ("example.com", "/de/", "example.com/de/", BLOCK),
