@@ -11,6 +11,7 @@ eight bytes for a word and eight for its stem, so only whole words and stems mat
 dictionaries end in the same everyday words, so they differ only in what marks their own class.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartera.llm.arrays import in_slices, mix, ranges, text_slices
+from cartera.llm.arrays import in_slices, mix, ranges, run_offsets, text_slices
 from cartera.llm.frames import Workspace
 from cartera.llm.logistic import fit_logistic, sigmoid
 from cartera.llm.words import LETTERS_AND_DIGITS, Words
@@ -169,22 +170,33 @@ def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sightings(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All codes, and as two columns which of them was seen in which text.
+    """All codes, and as two columns which of them was seen in which text."""
+    classes = (np.flatnonzero(members).astype(np.int32) for members in (~toxic, toxic))
+    seen = (found for members in classes for found in _fresh_codes(texts, members))
+    codes, holders = map(np.concatenate, zip(*seen))
+    ordered = np.sort(codes)
+    vocabulary = ordered[run_offsets(ordered)[:-1]]
+    return vocabulary, np.searchsorted(vocabulary, codes).astype(np.int32), holders
 
-    Within a class, a word counts only in the first text that has it between the same neighbours.
-    Otherwise every rare word of a much-copied toxic document would pass for an insult.
+
+def _fresh_codes(texts: pa.Array, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct codes of each of a class's texts, beside the number of that text.
+
+    A word counts only in the first text that has it between the same neighbours. Otherwise every
+    rare word of a much-copied toxic document would pass for an insult.
     """
-    spelt = [_spell(texts[part]) for part in text_slices(texts)]
-    codes = np.concatenate([part_codes for part_codes, _ in spelt])
-    holders, _ = ranges(np.concatenate([np.diff(offsets) for _, offsets in spelt]))
-    words = codes[:, 0]
-    contexts = 3 * np.roll(words, 1) + words + 5 * np.roll(words, -1) + toxic[holders]
-    _, fresh = np.unique(contexts, return_index=True)
-    encoded = pa.array(codes[fresh].ravel()).dictionary_encode()
-    entries = encoded.indices.to_numpy().astype(np.int64).reshape(-1, 2)
-    sightings = np.sort(entries * len(texts) + holders[fresh, None], axis=None)
-    distinct = sightings[np.diff(sightings, prepend=-1) > 0]
-    return encoded.dictionary.to_numpy(), *np.divmod(distinct, len(texts))
+    own_texts, met = texts.take(members), np.zeros(0, dtype=np.uint64)
+    for part in text_slices(own_texts):
+        codes, offsets = _spell(own_texts[part])
+        words, earlier = codes[:, 0], len(met)
+        contexts = 3 * np.roll(words, 1) + words + 5 * np.roll(words, -1)
+        met, firsts = np.unique(np.concatenate([met, contexts]), return_index=True)
+        fresh = firsts[firsts >= earlier] - earlier
+        holders = members[part].repeat(np.diff(offsets))
+        codes, holders = codes[fresh].ravel(), holders[fresh].repeat(codes.shape[1])
+        order = np.lexsort([holders, codes])
+        distinct = order[run_offsets(codes[order], holders[order])[:-1]]
+        yield codes[distinct], holders[distinct]
 
 
 def _dictionary(vocabulary: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:
