@@ -62,10 +62,12 @@ def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` column is of bounded size."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about ``limit`` bytes of ``text``."""
     for batch in batches:
-        yield from (batch[part] for part in text_slices(batch["text"]))
+        yield from (batch[part] for part in text_slices(batch["text"], limit))
 
 
 def in_slices(compute: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:

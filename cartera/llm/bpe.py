@@ -7,25 +7,29 @@ byte-level BPE by rank. Nothing is trained.
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartera.llm.arrays import (
+    binary_array,
     bounded_slices,
-    in_slices,
     joined_bytes,
     list_array,
     list_values,
     offsets_of,
+    small_batches,
 )
+from cartera.llm.frames import unwrapped
 
 # Pre-tokens: English contractions, then runs of letters, of digits, of other signs and of space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +47,8 @@ _NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 1, 3,
 # Scores are 32-bit floats, which tell integers apart up to here.
 _MOST_RANKS = 2**24
 _REMEMBERED_PRE_TOKENS = 250_000
-_IDS_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**17
+_IDS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -91,30 +96,28 @@ class Codec:
         self._tokens: pa.Array | None = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._encode(text or "") for text in _strings(texts)]
+        pre_tokens = [self._split(text or "") for text in _strings(texts)]
+        self._remember(set().union(*pre_tokens))
+        encoded = [b"".join(map(self._encoded.__getitem__, own)) for own in pre_tokens]
         ids = np.frombuffer(b"".join(encoded), dtype=np.int32)
-        return list_array(ids, offsets_of([len(one) // ids.itemsize for one in encoded]))
+        return list_array(ids, offsets_of([len(own) // ids.itemsize for own in encoded]))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        decoded = []
-        for part in bounded_slices(list_values(ids)[1], _IDS_AT_ONCE):
-            tokens = self._tokens_by_rank().take(ids[part].flatten())
-            if tokens.null_count:
-                raise ValueError("an id is null, or not in the vocabulary")
-            data, token_offsets = joined_bytes(tokens)
-            ends = token_offsets[offsets_of(list_values(ids[part])[1])]
-            decoded += [text.tobytes() for text in np.split(data, ends[1:-1])]
-        return pa.array(decoded, pa.binary())
-
-    def _encode(self, text: str) -> bytes:
-        """A text's ids as packed integers. Most pre-tokens have been met before."""
+        tokens = self._tokens_by_rank().take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id is null, or not in the vocabulary")
+        data, token_offsets = joined_bytes(tokens)
+        return binary_array(data[:, None], token_offsets[offsets_of(list_values(ids)[1])])
+
+    def _remember(self, pre_tokens: set[str]) -> None:
+        """Have the ids of these pre-tokens at hand, as packed integers. Most were met before."""
         if len(self._encoded) > _REMEMBERED_PRE_TOKENS:
             self._encoded.clear()
-        pre_tokens = self._split(text)
-        for new in set(pre_tokens).difference(self._encoded):
-            pieces = self._processor.encode(_spelt(new.encode()))
-            self._encoded[new] = self._ranks.take(pieces).tobytes()
-        return b"".join(map(self._encoded.__getitem__, pre_tokens))
+        new = list(pre_tokens.difference(self._encoded))
+        pieces = self._processor.encode([_spelt(text.encode()) for text in new], num_threads=1)
+        ids = self._ranks[np.fromiter(chain.from_iterable(pieces), np.int32)]
+        packed, edges = ids.tobytes(), offsets_of(list(map(len, pieces))) * ids.itemsize
+        self._encoded.update(zip(new, (packed[a:b] for a, b in pairwise(edges.tolist()))))
 
     def _tokens_by_rank(self) -> pa.Array:
         """The model's pieces mapped back to bytes."""
@@ -126,28 +129,44 @@ class Codec:
         return self._tokens
 
 
-def token_ids(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
-    """The ids of the whole text, without special tokens. Null and the empty text have none."""
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with ``ids``, those of its whole ``text``, in place of that text.
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    There are no special tokens. Null and the empty text have no ids. Each row is encoded on its
+    own, and an earlier column called ``ids`` is replaced.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)
-        yield from (in_slices(codec.encode, texts) for texts in batches)
+        for batch in small_batches(batches, _BYTES_AT_ONCE):
+            yield pa.record_batch({"row": batch["row"], "ids": codec.encode(batch["text"])})
 
-    return encode(text)
+    return _recoded(docs, "text", encode, "ids ARRAY<INT>")
 
 
-def decoded_bytes(vocabulary: Vocabulary, ids: Column | str) -> Column:
-    """The bytes that the ids stand for. Null gives none, and an unknown id is an error.
+def decode_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with ``decoded``, the bytes that its ``ids`` stand for.
 
-    The result is binary, because a part of a text's ids may end inside a character.
+    They are binary because a part of a text's ids may end inside a character. Null gives no bytes,
+    and an id that the vocabulary lacks is an error.
     """
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Codec(vocabulary).decode, batches)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(vocabulary)
+        for batch in batches:
+            for part in bounded_slices(list_values(batch["ids"])[1], _IDS_AT_ONCE):
+                yield batch[part].append_column("decoded", codec.decode(batch["ids"][part]))
+
+    return _recoded(docs, "ids", decode, "ids ARRAY<INT>, decoded BINARY")
+
 
-    return decode(ids)
+def _recoded(docs: DataFrame, source: str, recode: Callable, results: str) -> DataFrame:
+    """Stream one column through Python. A scalar function would hold a whole batch's results."""
+    added = StructType.fromDDL(results)
+    rows = docs.select(F.struct("*").withField(source, F.lit(False)).alias("row"), source)
+    recoded = rows.mapInArrow(recode, StructType([rows.schema["row"], *added]))
+    restored = unwrapped(recoded, **{name: F.col(name) for name in added.names})
+    return restored if source in added.names else restored.drop(source)
 
 
 def _strings(texts: pa.Array) -> Iterator[str | None]:

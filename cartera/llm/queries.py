@@ -72,12 +72,12 @@ def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     path = rank_file or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
     vocabulary = bpe.Vocabulary.from_rank_file(path)
-    docs = read_corpus_table(spark, folder)
-    return docs.select("doc_id", bpe.token_ids(vocabulary).alias("ids")).select(
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_bytes(vocabulary, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -15,7 +15,7 @@ Docs = Sequence[tuple[int | None, str | None]]
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row version bucket places cut lines kept flips rank score matches n_words n_tokens n_lines "
-    "text_sha256 digest component host length a.b"
+    "text_sha256 digest component host length ids decoded a.b"
 ).split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

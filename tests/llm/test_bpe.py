@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartera.llm import queries
-from cartera.llm.bpe import SPLIT_PATTERN, Codec, Vocabulary, decoded_bytes, token_ids
+from cartera.llm.bpe import SPLIT_PATTERN, Codec, Vocabulary, decode_ids, encode_texts
 from tests.llm.corpus import corpus_frame, odd_corpus
 from tests.support import rows_of
 
 RANK_FILES = [queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"]
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = [" ", "  ", "\n", "\r\n", "'s", "'LL", "<unk>", "<|endoftext|>", "▁", "\x00", "\x1c", "\x85"]
+TRICKY = [" ", "\n", "\r", "'s", "'LL", "<unk>", "<|endoftext|>", "▁", "\x00", "\x1c", "\x85"]
 
 
 def rank_file(name=queries.RANK_FILE):
@@ -68,9 +68,10 @@ def test_the_lowest_rank_merges_first_and_ranks_may_have_gaps():
 @pytest.mark.parametrize("docs", [[], [*odd_corpus(), (None, "a"), (None, "a")]])
 def test_odd_rows_come_back_whole(spark, docs):
     vocabulary = Vocabulary.from_ranks(SINGLE_BYTES | {b"ka": 256})
-    encoded = corpus_frame(spark, docs).withColumn("ids", token_ids(vocabulary))
-    found = rows_of(encoded.select("text", decoded_bytes(vocabulary, "ids").alias("decoded")))
-    assert found == [(text, (text or "").encode()) for _, text in docs]
+    encoded = encode_texts(corpus_frame(spark, docs), vocabulary)
+    found = rows_of(decode_ids(encoded, vocabulary), "doc_id", "decoded", "row")
+    assert "text" not in encoded.columns
+    assert found == [(doc_id, (text or "").encode(), "own row") for doc_id, text in docs]
 
 
 def test_the_digests_of_the_sample_documents_are_those_of_tiktoken(spark, sample_folder):
