@@ -23,6 +23,7 @@ from cartera.operators.constraints import (
 from cartera.operators.ordering import number_rows
 from cartera.sources.inputs import codes
 from cartera.storage.files import read_note, write_note
+from cartera.storage.journal import Rewrite, partition_values
 from cartera.storage.scratch import Scratch
 from cartera.storage.warehouse import Warehouse
 
@@ -84,18 +85,21 @@ class AnalysisTable:
         self._warehouse, self._rules = warehouse, rules
         self._declared = ", ".join(f"{name} {kind}" for name, kind in ANALYSIS_COLUMNS.items())
         self.table = warehouse.table("card_analysis", "batch_id").create(self._declared)
-        # Names the batches of which one holds the highest ids. Without it, all are read.
-        self._latest_note = f"{self.table.location}.latest"
+        # Lists the batches that were folded, and the latest, of which one holds the highest ids.
+        self._note = f"{self.table.location}.batches"
+        self._compaction = Rewrite(self.table, self._store_compacted)
+        self._compaction.finish()
 
     def recreate(self) -> None:
         """Drop the table and create it empty."""
+        self._forget_batches()
         self.table.recreate(self._declared)
 
     def reload(self, candidates: DataFrame) -> Validation:
         """Replace all rows, numbering from 1. A refused load leaves the earlier rows."""
 
         def store(rows: DataFrame) -> None:
-            write_note(self.table.spark, self._latest_note, "")
+            self._forget_batches()
             first_batch = rows.withColumn("batch_id", F.lit(0))
             self.table.replace_partitions(first_batch, self.table.partitions())
 
@@ -106,19 +110,29 @@ class AnalysisTable:
 
         Of the stored rows only the ids of the last two batches are read: all others are lower.
         """
-        if not self.table.read_partitions([batch_id]).isEmpty():
+        self._compaction.finish()
+        folded, noted = self._noted()
+        if batch_id in folded or not self.table.read_partitions([batch_id]).isEmpty():
             return None
-        noted = read_note(self.table.spark, self._latest_note)
-        latest = self.table.read_partitions(json.loads(noted)) if noted else self.table.read()
+        latest = self.table.read_partitions(noted) if noted else self.table.read()
         highest = F.max("analysis_id"), F.max_by("batch_id", "analysis_id")
         last_id, last_batch = latest.agg(*map(or_zero, highest)).first()
 
         def store(rows: DataFrame) -> None:
-            write_note(self.table.spark, self._latest_note, json.dumps([last_batch, batch_id]))
+            write_note(self.table.spark, self._note, json.dumps([folded, [last_batch, batch_id]]))
             self.table.replace_partition(rows, batch_id, list(ANALYSIS_COLUMNS))
 
         return self._load(candidates, last_id + 1, latest, store)
 
+    def compact(self) -> None:
+        """Fold all batches into one partition, and go on refusing each of them if offered again."""
+        self._compaction.finish()
+        if len(batches := partition_values(self.table.read(), "batch_id")) > 1:
+            folded = sorted({*self._noted()[0], *batches})
+            write_note(self.table.spark, self._note, json.dumps([folded, []]))
+            together = F.lit(min(batches)).cast("long")
+            self._compaction.run(self.table.read().withColumn("batch_id", together), batches)
+
     def read(self) -> DataFrame:
         return self.table.read().select(*ANALYSIS_COLUMNS)
 
@@ -127,6 +141,17 @@ class AnalysisTable:
         query = f"SELECT {', '.join(ANALYSIS_COLUMNS)} FROM {self.table.name}"
         return self._warehouse.publish_view("transaction_adjustment", query)
 
+    def _noted(self) -> list[list[int]]:
+        return json.loads(read_note(self.table.spark, self._note) or "[[], []]")
+
+    def _forget_batches(self) -> None:
+        self._compaction.finish()
+        if any(self._noted()):
+            write_note(self.table.spark, self._note, "")
+
+    def _store_compacted(self, rows: DataFrame, _batches: list[int]) -> None:
+        self.table.recreate(self._declared).append(rows.orderBy("analysis_id"))
+
     def _load(
         self,
         candidates: DataFrame,

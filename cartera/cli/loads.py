@@ -29,6 +29,7 @@ COMPACTED = {
     "voucher-loads": VoucherLoads,
     "current-vouchers": CurrentVouchers,
     "yearly-revenue": YearlyRevenue,
+    "card-analysis": AnalysisTable,
 }
 
 

@@ -122,7 +122,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> None:
         """Like :meth:`write_partitions`, and empty those of ``values`` that get no rows."""
         (column,) = self.partitioned_by
-        outdated = self.partitions().intersection(values)
+        outdated = self._existing(values)
         arranged = self._arranged(rows, len(values))
         if not outdated:
             arranged.write.insertInto(self.name, overwrite=True)
@@ -156,6 +156,13 @@ class Table:
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
         self._sync_partitions()
 
+    def _existing(self, values: Collection[int]) -> set[int]:
+        """Which of these partitions there are. For a single one, no other is listed."""
+        if len(values) > 1:
+            return self.partitions().intersection(values)
+        listing = f"SHOW PARTITIONS {self.name} PARTITION ({self.partitioned_by[0]} = {{:d}})"
+        return {value for value in values if self.spark.sql(listing.format(value)).collect()}
+
     def _sync_partitions(self) -> None:
         self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 

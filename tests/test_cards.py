@@ -127,6 +127,20 @@ def test_an_append_reads_no_batch_but_the_latest_two(warehouse, candidates):
     assert numbered_cards(analysis) == [(1, 7), (2, 2), (3, 5), (4, 3)]
 
 
+def test_a_compacted_table_has_one_partition_and_remembers_its_batches(open_warehouse, candidates):
+    analysis = AnalysisTable(open_warehouse())
+    for batch_id in (7, 2):
+        analysis.append(candidates(purchase(batch_id)), batch_id)
+    with stopped_after_write(1):
+        analysis.compact()
+
+    restarted = AnalysisTable(open_warehouse())
+    assert restarted.table.partitions() == {2}
+    assert restarted.append(candidates(purchase(7)), 7) is None
+    restarted.append(candidates(purchase(1)), 1)
+    assert numbered_cards(restarted) == [(1, 7), (2, 2), (3, 1)]
+
+
 def test_loads_limit_the_description_and_the_release_limits_its_title_case(spark, tmp_path):
     longer_in_title_case = "A" * 198 + " ß"
     folder = write_inputs(

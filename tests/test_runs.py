@@ -212,3 +212,14 @@ def test_a_later_application_serves_the_reports_from_refreshed_copies(
         *("card_by_debtor", "installment_by_card", "occupation_by_name"),
         *("voucher.parquet", "debtor.parquet", "code_list.parquet"),
     }
+
+
+def test_compaction_and_layout_reports_run_from_the_command_line(run, tmp_path):
+    output, namespace = tmp_path / "out", "--namespace=upkeep_run"
+    for load_id in "12":
+        run("add-vouchers", namespace, "--load-id", load_id)
+    assert cli.main(["compact", "voucher-loads", namespace, "--output", str(output)]) == 0
+    assert {file.parent.name for file in data_files(f"{output}/loaded_voucher")} == {"load_id=-1"}
+
+    assert run("layout-reports", namespace, "--refresh", "--reports", f"{tmp_path}/reports") == 0
+    assert len(list((tmp_path / "reports").iterdir())) == 3
