@@ -133,7 +133,9 @@ def _features(
     count = len(hosts)
     entries = [(np.arange(count), np.full(count, width), np.ones(count))]
     for lane, part in enumerate((hosts, paths)):
-        marked = [f"^{value}$" for value in part.to_pylist()]
+        # All numbers read alike, or the model would learn the page numbers of its examples.
+        plain = pc.replace_substring_regex(part, "[0-9]+", "0")
+        marked = [f"^{value}$" for value in plain.to_pylist()]
         lengths = np.array([len(value) for value in marked], dtype=np.int64)
         letters = mix(np.frombuffer("".join(marked).encode("utf-32-le"), dtype="<u4"))
         for size in _GRAM_SIZES:
