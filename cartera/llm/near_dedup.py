@@ -5,10 +5,11 @@ are certain to meet in a bucket, and links are confirmed on full sets in up to t
 
 1. Each document is compared with one partner, the most central one of its buckets. That joins a
    group of a million copies with a million comparisons.
-2. Where a large bucket still holds several groups, its members are compared with one drawn from
-   among them. That joins the copies which are close to many others but not to the central one.
+2. Where large buckets still hold several groups, the members outside the largest are compared with
+   a few drawn ones. That joins the copies which are close to many but not to the central one.
 3. In all buckets that then hold several groups, every pair within the radius and from two groups
-   is compared. Pairs inside a group are skipped, since they could join nothing new.
+   is compared. That happens inside the tasks that hold the buckets' tiles, and only links that
+   unite two groups come out. Pairs inside a group are skipped, since they could join nothing new.
 
 So the groups lose none of the links that confirming every pair within the radius would give.
 """
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartera.llm.arrays import binary_array, binary_rows, bounded_slices, offsets_of, small_batches
@@ -27,13 +28,15 @@ from cartera.llm.bloom import with_ids, without_ids
 from cartera.llm.frames import Workspace, busy_keys, even_join, identified_texts, text_version
 from cartera.llm.hamming import MultiIndex
 from cartera.llm.repeats import occurrence_rows, repeated_places
-from cartera.llm.shingles import shingle_sets, similar_pairs
-from cartera.llm.tiles import Tiles, block_count, deal_into_tiles
+from cartera.llm.shingles import are_similar, shingle_sets, similar_pairs
+from cartera.llm.tiles import TILE, Tiles, block_count, deal_into_tiles, gather_tiles
 from cartera.operators.graph import connected_components
 from cartera.operators.skew import HotKeys
 
 _SKETCH = "doc_id LONG, version INT, n_shingles LONG, digest BINARY, signature BINARY"
+_SEAT = "doc_id LONG, bucket LONG, low_block INT, high_block INT, block INT"
 _KEYS_AT_ONCE = 500_000
+_DRAWN_PARTNERS = 16
 
 
 def near_copy_groups(
@@ -80,7 +83,11 @@ def near_copy_groups(
             grouped = _with_component(candidates, groups)
             mixed = workspace.stage(_mixed_buckets(grouped))
         if not mixed.isEmpty():
-            links = links_among(_pairs_across(grouped, mixed, crowded, index, block_rows))
+            tiled = _tiled_signatures(grouped, mixed, crowded, block_rows)
+            involved = tiled.mapInArrow(partial(_involved, index=index), _SEAT)
+            with_texts = _seated(grouped.join(compared, "doc_id"), involved, "text")
+            unite = partial(_uniting_links, index=index, width=shingle_words, percent=min_percent)
+            links = gather_tiles(with_texts).mapInArrow(unite, "left LONG, right LONG")
             groups = connected_components(groups.union(links))
 
         by_digest = _with_component(originals, groups).select("digest", "component")
@@ -159,12 +166,14 @@ def _central_partners(candidates: DataFrame, crowded: HotKeys) -> DataFrame:
 
 
 def _drawn_partners(grouped: DataFrame, buckets: DataFrame, crowded: HotKeys) -> DataFrame:
-    """Draw one member of each of these buckets, and pair it with the members of other groups."""
-    members = _members(grouped, "component")
-    lot = F.struct(F.xxhash64("bucket", "doc_id"), "doc_id", "component")
-    drawn = members.groupBy("bucket").agg(F.min(lot).alias("drawn"))
-    met = crowded.join(members, drawn.join(buckets, "bucket", "left_semi"))
-    return _distinct_pairs(met.where("component <> drawn.component"), F.col("drawn.doc_id"))
+    """Pair each document outside its buckets' largest groups with members drawn from a few."""
+    members, lot = _members(grouped, "component"), F.xxhash64("bucket", "doc_id")
+    drawn = members.groupBy("bucket").agg(F.min(F.struct(lot, *members.columns)).alias("drawn"))
+    met = crowded.join(members, drawn.join(buckets, "bucket"))
+    apart = met.where("component NOT IN (largest.component, drawn.component)")
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(lot))
+    tried = apart.withColumn("turn", turn).where(F.col("turn") <= _DRAWN_PARTNERS)
+    return _distinct_pairs(tried, F.col("drawn.doc_id"))
 
 
 def _distinct_pairs(members: DataFrame, partner: Column) -> DataFrame:
@@ -181,10 +190,10 @@ def _mixed_buckets(grouped: DataFrame) -> DataFrame:
     return buckets.where("size > largest.count")
 
 
-def _pairs_across(
-    grouped: DataFrame, mixed: DataFrame, crowded: HotKeys, index: MultiIndex, block_rows: int
+def _tiled_signatures(
+    grouped: DataFrame, mixed: DataFrame, crowded: HotKeys, block_rows: int
 ) -> DataFrame:
-    """Every pair of documents within the radius whose ``component`` differs."""
+    """The members of the mixed buckets, dealt so that any two from different groups meet."""
     members = crowded.join(_members(grouped, "component"), mixed)
 
     # A bucket's largest group takes the last blocks, which meet the others but not one another.
@@ -193,24 +202,55 @@ def _pairs_across(
     in_majority, draw = F.col("component") == F.col("largest.component"), F.hash("doc_id")
     block = F.when(in_majority, minority + F.pmod(draw, majority)).otherwise(F.pmod(draw, minority))
     partners = F.when(in_majority, minority).otherwise(minority + majority)
-    seat = F.struct("bucket", block.alias("block"), partners.alias("partners"))
-    seats = members.groupBy("doc_id").agg(F.collect_list(seat).alias("seats"))
-    seated = grouped.join(seats, "doc_id").select(
-        "doc_id", "component", "signature", F.inline("seats")
-    )
-    tiled = deal_into_tiles(seated, F.col("block"), F.col("partners"))
-    return tiled.mapInArrow(partial(_within_radius, index=index), "left LONG, right LONG")
+    seats = members.select("doc_id", "bucket", block.alias("block"), partners.alias("partners"))
+    return deal_into_tiles(_seated(grouped, seats), F.col("block"), F.col("partners"))
+
+
+def _seated(grouped: DataFrame, seats: DataFrame, *columns: str) -> DataFrame:
+    """Repeat each document, with its group and signature, for each of its rows in ``seats``."""
+    own = F.collect_list(F.struct(*seats.drop("doc_id").columns)).alias("seats")
+    joined = grouped.join(seats.groupBy("doc_id").agg(own), "doc_id")
+    return joined.select("doc_id", "component", "signature", *columns, F.inline("seats"))
+
+
+def _within_radius(tiles: Tiles, index: MultiIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs from different groups for which these tiles are responsible."""
+    groups, keys = (tiles.rows[name].to_numpy() for name in ("component", "bucket"))
+    signatures = binary_rows(tiles.rows["signature"], np.uint8, index.symbols)
+    for left, right in tiles.pairs():
+        across = groups[left] != groups[right]
+        left, right = left[across], right[across]
+        close = index.first_meeting(signatures[left], signatures[right], keys[left])
+        yield left[close], right[close]
+
+
+def _involved(batches: Iterator[pa.RecordBatch], index: MultiIndex) -> Iterator[pa.RecordBatch]:
+    """The members whose texts a tile needs."""
+    for tiles in Tiles.of(batches):
+        needed = np.zeros(len(tiles.rows), dtype=bool)
+        for left, right in _within_radius(tiles, index):
+            needed[left] = needed[right] = True
+        yield tiles.rows.select(["doc_id", *TILE, "block"]).filter(pa.array(needed))
 
 
-def _within_radius(
-    batches: Iterator[pa.RecordBatch], index: MultiIndex
+def _uniting_links(
+    batches: Iterator[pa.RecordBatch], index: MultiIndex, width: int, percent: int
 ) -> Iterator[pa.RecordBatch]:
+    """One link for each union of two groups that the tiles' close pairs confirm."""
     for tiles in Tiles.of(batches):
-        ids, groups, keys = (tiles.rows[c].to_numpy() for c in ("doc_id", "component", "bucket"))
-        signatures = binary_rows(tiles.rows["signature"], np.uint8, index.symbols)
-        for left, right in tiles.pairs():
-            across = groups[left] != groups[right]
-            left, right = left[across], right[across]
-            close = index.first_meeting(signatures[left], signatures[right], keys[left])
-            if close.any():
-                yield pa.record_batch({"left": ids[left[close]], "right": ids[right[close]]})
+        parts = small_batches([tiles.rows])
+        sets = [shingles for part in parts for shingles in shingle_sets(part["text"], width)]
+        groups, parents = tiles.rows["component"].to_pylist(), {}
+        for lefts, rights in _within_radius(tiles, index):
+            for left, right in zip(lefts.tolist(), rights.tolist()):
+                low, high = sorted((_root(parents, groups[left]), _root(parents, groups[right])))
+                if low != high and are_similar(sets[left], sets[right], percent):
+                    parents[high] = low
+        ends = np.array(list(parents.items()), dtype=np.int64).reshape(-1, 2).T
+        yield pa.record_batch(list(ends.copy()), ["left", "right"])
+
+
+def _root(parents: dict[int, int], group: int) -> int:
+    while group in parents:
+        group = parents[group]
+    return group

@@ -58,7 +58,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, min_percent: i
         for batch in small_batches(members.to_batches()):
             sets.update(zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)))
         ends = zip(candidates["left"].to_pylist(), candidates["right"].to_pylist())
-        similar = [_are_similar(sets[left], sets[right], min_percent) for left, right in ends]
+        similar = [are_similar(sets[left], sets[right], min_percent) for left, right in ends]
         return candidates.select(["left", "right"]).filter(pa.array(similar, pa.bool_()))
 
     tiled_pairs = pairs.select(tile, "left", "right").repartition(tasks, "tile").groupBy("tile")
@@ -66,6 +66,6 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, min_percent: i
     return tiled_pairs.cogroup(tiled_texts).applyInArrow(confirm, "left LONG, right LONG")
 
 
-def _are_similar(left: np.ndarray, right: np.ndarray, min_percent: int) -> bool:
+def are_similar(left: np.ndarray, right: np.ndarray, min_percent: int) -> bool:
     shared = len(np.intersect1d(left, right, assume_unique=True))
     return 100 * shared >= min_percent * (len(left) + len(right) - shared)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartera.llm.arrays import bounded_slices, ranges, run_offsets
 from cartera.operators.skew import shuffle_tasks
 
-_TILE = ("bucket", "low_block", "high_block")
+TILE = ("bucket", "low_block", "high_block")
 _PAIRS_AT_ONCE = 2**16
 
 
@@ -30,8 +30,12 @@ def deal_into_tiles(members: DataFrame, block: Column, partner_blocks: Column) -
     tiled = placed.withColumns(
         {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     )
-    spread = tiled.drop("partner").repartition(shuffle_tasks(members), *_TILE)
-    return spread.sortWithinPartitions(*_TILE, "block")
+    return gather_tiles(tiled.drop("partner"))
+
+
+def gather_tiles(tiled: DataFrame) -> DataFrame:
+    """Bring together the rows that name the same tile, in the order of their ``block``."""
+    return tiled.repartition(shuffle_tasks(tiled), *TILE).sortWithinPartitions(*TILE, "block")
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Tiles:
 
     @classmethod
     def of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Tiles"]:
-        """Regroup a partition from :func:`deal_into_tiles` so that no tile is cut in two."""
+        """Regroup a partition from :func:`gather_tiles` so that no tile is cut in two."""
         rest = None
         for batch in batches:
             rows = batch if rest is None else pa.concat_batches([rest, batch])
@@ -80,7 +84,7 @@ class Tiles:
 
     @staticmethod
     def _offsets(rows: pa.RecordBatch) -> np.ndarray:
-        return run_offsets(*(rows[name].to_numpy() for name in _TILE))
+        return run_offsets(*(rows[name].to_numpy() for name in TILE))
 
     @classmethod
     def _whole(cls, rows: pa.RecordBatch) -> "Tiles":

@@ -71,7 +71,7 @@ def test_groups_equal_brute_force_at_the_threshold_and_along_chains(spark):
 
 @pytest.fixture
 def compared():
-    """The number of pairs that each pass compares by their full sets."""
+    """The number of pairs that each pass lists as rows."""
     counts = []
 
     def counting(pairs, *arguments):
@@ -90,13 +90,13 @@ def test_copies_that_are_close_only_to_their_original_cost_one_comparison_each(s
     assert sum(compared) <= 601
 
 
-def test_a_crowd_without_a_centre_is_joined_before_pairs_are_listed(spark, compared):
+def test_a_crowd_without_a_centre_is_joined_without_listing_its_pairs(spark, compared):
     draw = random.Random(6)
     words = prose(draw, 260).split()
     texts = (" ".join([*words[n % 60 : n % 60 + 200], str(n)]) for n in range(1_500))
     groups = near_copy_groups(corpus_frame(spark, list(enumerate(texts))))
     assert bag(groups, "component_id") == {(0,): 1_500}
-    assert sum(compared) < 100 * 1_500
+    assert sum(compared) < 20 * 1_500
 
 
 def test_dropping_keeps_whole_rows_with_repeated_and_missing_ids(spark):
