@@ -167,11 +167,9 @@ def _central_partners(candidates: DataFrame, crowded: HotKeys) -> DataFrame:
 
 def _drawn_partners(grouped: DataFrame, buckets: DataFrame, crowded: HotKeys) -> DataFrame:
     """Pair each document outside its buckets' largest groups with members drawn from a few."""
-    members, lot = _members(grouped, "component"), F.xxhash64("bucket", "doc_id")
-    drawn = members.groupBy("bucket").agg(F.min(F.struct(lot, *members.columns)).alias("drawn"))
-    met = crowded.join(members, drawn.join(buckets, "bucket"))
+    met = crowded.join(_members(grouped, "component"), buckets)
     apart = met.where("component NOT IN (largest.component, drawn.component)")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(lot))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("drawn"))
     tried = apart.withColumn("turn", turn).where(F.col("turn") <= _DRAWN_PARTNERS)
     return _distinct_pairs(tried, F.col("drawn.doc_id"))
 
@@ -182,10 +180,14 @@ def _distinct_pairs(members: DataFrame, partner: Column) -> DataFrame:
 
 
 def _mixed_buckets(grouped: DataFrame) -> DataFrame:
-    """The buckets that hold several groups, with their ``size`` and their ``largest`` group."""
-    shares = _members(grouped, "component").groupBy("bucket", "component").count()
+    """The buckets that hold several groups: ``size``, ``largest`` group and a ``drawn`` member."""
+    lot = F.struct(F.xxhash64("bucket", "doc_id"), "doc_id", "component")
+    by_group = _members(grouped, "component").groupBy("bucket", "component")
+    shares = by_group.agg(F.count("*").alias("count"), F.min(lot).alias("drawn"))
     buckets = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")
+        F.max(F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("size"),
+        F.min("drawn").alias("drawn"),
     )
     return buckets.where("size > largest.count")
 
