@@ -131,7 +131,9 @@ def cut_repeated_passages(docs: DataFrame, *, window_words: int = 13) -> DataFra
         return in_slices(partial(_cut, window=window_words), text, version, places)
 
     rows = wrapped(docs).join(repeats, "doc_id", "left")
-    rows = rows.withColumn("cut", cut("row.text", text_version("row.text"), "places"))
+    # Unless told otherwise, Spark would cut every text once more for a filter on the result.
+    cut_once = cut.asNondeterministic()
+    rows = rows.withColumn("cut", cut_once("row.text", text_version("row.text"), "places"))
     return unwrapped(rows, **{name: F.col("cut")[name] for name in rows.select("cut.*").columns})
 
 
