@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from cartera.llm.arrays import binary_array, binary_rows, list_array, mix, run_offsets
 from cartera.operators.skew import shuffle_tasks
@@ -63,7 +64,7 @@ def repeated_places(
         return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
 
     # An occurrence's route depends on its batch, so a repeated task must cut the same batches.
-    sent = rows.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
+    sent = rows.sortWithinPartitions("doc_id", F.xxhash64(*rows.columns)).mapInArrow(send, _PARCELS)
     verdicts = by_bucket(sent).applyInArrow(compare, _PARCELS)
     return by_bucket(verdicts).applyInArrow(_per_document, "doc_id LONG, places ARRAY<LONG>")
 
