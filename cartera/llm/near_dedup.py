@@ -37,6 +37,8 @@ _SKETCH = "doc_id LONG, version INT, n_shingles LONG, digest BINARY, signature B
 _SEAT = "doc_id LONG, bucket LONG, low_block INT, high_block INT, block INT"
 _KEYS_AT_ONCE = 500_000
 _DRAWN_PARTNERS = 16
+# A document takes one of a block's rows for each so many shingles, which bounds a tile's texts.
+_SHINGLES_PER_ROW = 4096
 
 
 def near_copy_groups(
@@ -53,7 +55,7 @@ def near_copy_groups(
     of ``min_percent`` or more. ``component_id`` is the smallest id reachable over links, and that
     document is kept. No link is false. One right at the threshold lies beyond the signature radius
     with ``miss_probability`` at most, and closer ones far less often. A bucket with more than
-    ``block_rows`` documents counts as large, and is spread over several tasks.
+    ``block_rows`` documents, or with fewer long ones, counts as large and is spread over tasks.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows without an id are
     left out. Rows with the same id are one document, represented by one of their texts.
@@ -180,10 +182,14 @@ def _distinct_pairs(members: DataFrame, partner: Column) -> DataFrame:
 
 
 def _mixed_buckets(grouped: DataFrame) -> DataFrame:
-    """The buckets that hold several groups: ``size``, ``largest`` group and a ``drawn`` member."""
+    """The buckets that hold several groups: ``size``, ``largest`` group and a ``drawn`` member.
+
+    In the sizes, a long document counts as several.
+    """
     lot = F.struct(F.xxhash64("bucket", "doc_id"), "doc_id", "component")
-    by_group = _members(grouped, "component").groupBy("bucket", "component")
-    shares = by_group.agg(F.count("*").alias("count"), F.min(lot).alias("drawn"))
+    rows = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW)
+    by_group = _members(grouped, "component", "n_shingles").groupBy("bucket", "component")
+    shares = by_group.agg(F.sum(rows).alias("count"), F.min(lot).alias("drawn"))
     buckets = shares.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("largest"),
         F.sum("count").alias("size"),

@@ -9,6 +9,7 @@ from cartera.llm import near_dedup
 from cartera.llm.hamming import MultiIndex
 from cartera.llm.near_dedup import drop_near_copies, near_copy_groups
 from cartera.llm.shingles import similar_pairs
+from cartera.llm.tiles import TILE, gather_tiles
 from tests.llm.corpus import ascii_lower, corpus_frame, edited, odd_corpus, prose, words_of
 from tests.llm.graphs import least_reachable
 from tests.support import bag, rows_of
@@ -99,6 +100,21 @@ def test_a_crowd_without_a_centre_is_joined_without_listing_its_pairs(spark, com
     assert sum(compared) < 20 * 1_500
 
 
+def test_long_texts_around_the_threshold_are_not_all_held_by_one_task(spark):
+    draw, held = random.Random(7), []
+    absent_original = prose(draw, 30_000)
+    docs = [(n, edited(draw, absent_original, 420 + 10 * n)) for n in range(24)]
+
+    def counting(tiled):
+        held.extend(bag(tiled, *TILE).values())
+        return gather_tiles(tiled)
+
+    with mock.patch.object(near_dedup, "gather_tiles", counting):
+        groups = near_copy_groups(corpus_frame(spark, docs), shingle_words=4, block_rows=16)
+    assert sorted(rows_of(groups)) == brute_force(docs, 4)
+    assert max(held) <= 8
+
+
 def test_dropping_keeps_whole_rows_with_repeated_and_missing_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (3, "c"), (3, "d"), (4, None)]
     docs = corpus_frame(spark, rows)
