@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.operators.skew import HotKeys, shuffle_tasks
@@ -12,6 +12,11 @@ from cartera.storage.scratch import Scratch
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FEWEST_ROWS_TO_SPLIT = 100
 
+TEXT_BATCH_SIZES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 # The runs of ASCII white space other than a single space. Skipping those saves most matches.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -30,6 +35,17 @@ class Workspace(Scratch):
             settings.set(_RELEASE_SHUFFLES, before)
 
 
+def size_batches_for_texts(spark: SparkSession) -> None:
+    """Have the session read texts, and pass them to Python, a few megabytes at a time.
+
+    Spark's own sizes suit short rows. A task holds each batch several times over, partly outside
+    the heap, where nothing can spill. A size that the session already names is left as it is.
+    """
+    for setting, size in TEXT_BATCH_SIZES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
+
+
 def busy_keys(staged: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more rows than one task's share. The rows are read twice."""
     share = staged.count() // shuffle_tasks(staged)

@@ -18,7 +18,7 @@ from cartera.llm import (
     toxicity,
     url_filter,
 )
-from cartera.llm.frames import single_spaced
+from cartera.llm.frames import single_spaced, size_batches_for_texts
 from cartera.llm.url_filter import ALLOW, BLOCK, UrlRule
 from cartera.sources.inputs import table_path
 
@@ -33,6 +33,8 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of the folder. From here on, the session's batches are sized for whole texts."""
+    size_batches_for_texts(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
