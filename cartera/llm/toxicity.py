@@ -7,8 +7,8 @@ the dictionaries had not seen.
 
 An insult saves about five bytes, while chance matches of syllables move the length of raw text by
 more than that. Two things remove this noise. Texts are compressed in a spelling of fixed width,
-eight bytes for a word and eight for its stem, so only whole words and stems match. And both
-dictionaries end in the same everyday words, so they differ only in what marks their own class.
+eight bytes each for a word, its short stem and its long one, so only whole words and stems match.
+And both dictionaries end in the same everyday words, so they differ only in what marks a class.
 """
 
 from collections.abc import Iterator
@@ -26,8 +26,8 @@ from cartera.llm.frames import Workspace
 from cartera.llm.logistic import fit_logistic, sigmoid
 from cartera.llm.words import LETTERS_AND_DIGITS, Words
 
-_STEM_BYTES = 7
-_GAIN_THRESHOLDS = (3, 5, 8, 12)
+_STEM_BYTES = (5, 7)
+_GAIN_THRESHOLDS = (3, 5, 8, 12, 18, 26)
 _FOLDS = 5
 
 _EVERYDAY_CODES = 200
@@ -163,10 +163,13 @@ def _first_bytes(examples: DataFrame, size: int) -> pa.Table:
 
 
 def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of each word and of its stem, and where each text's words begin."""
+    """The codes of each word and of its stems, and where each text's words begin."""
     words = Words.of(texts, LETTERS_AND_DIGITS, lower=True)
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
-    return np.column_stack([words.hashes(), mix(stems.hashes())]), words.offsets
+    stems = (
+        mix(replace(words, ends=np.minimum(words.ends, words.starts + size)).hashes() + size)
+        for size in _STEM_BYTES
+    )
+    return np.column_stack([words.hashes(), *stems]), words.offsets
 
 
 def _sightings(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,7 +183,10 @@ def _sightings(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _fresh_codes(texts: pa.Array, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct codes of each of a class's texts, beside the number of that text.
+    """The codes of the distinct words in each of a class's texts, beside the number of that text.
+
+    A stem so counts once for each of its forms, and a few texts suffice to learn an insult that is
+    hardly ever inflected the same way twice.
 
     A word counts only in the first text that has it between the same neighbours. Otherwise every
     rare word of a much-copied toxic document would pass for an insult.
@@ -193,10 +199,9 @@ def _fresh_codes(texts: pa.Array, members: np.ndarray) -> Iterator[tuple[np.ndar
         met, firsts = np.unique(np.concatenate([met, contexts]), return_index=True)
         fresh = firsts[firsts >= earlier] - earlier
         holders = members[part].repeat(np.diff(offsets))
-        codes, holders = codes[fresh].ravel(), holders[fresh].repeat(codes.shape[1])
-        order = np.lexsort([holders, codes])
-        distinct = order[run_offsets(codes[order], holders[order])[:-1]]
-        yield codes[distinct], holders[distinct]
+        order = fresh[np.lexsort([holders[fresh], words[fresh]])]
+        distinct = order[run_offsets(words[order], holders[order])[:-1]]
+        yield codes[distinct].ravel(), holders[distinct].repeat(codes.shape[1])
 
 
 def _dictionary(vocabulary: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:

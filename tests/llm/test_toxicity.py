@@ -55,6 +55,19 @@ def test_the_rare_words_of_a_much_copied_text_are_not_learnt_as_insults(spark, m
     assert scores(spark, model, ["a harmless curiosity ka lo mi " * 30])[0] < 0.5
 
 
+def test_an_insult_is_learnt_from_a_few_texts_though_its_ending_always_differs(spark):
+    def inflected():
+        # "zzapf" stands in for the stem of an insult.
+        return " ".join(f"{prose(draw, 20)} zzapf{draw.randrange(10**6)}" for _ in range(5))
+
+    draw = random.Random(10)
+    texts = [inflected() for _ in range(5)] + [prose(draw, 105) for _ in range(45)]
+    labels = labels_frame(spark, [(n, int(n < 5)) for n in range(len(texts))])
+    model = train_toxicity_model(corpus_frame(spark, list(enumerate(texts))), labels)
+    unseen = [inflected() for _ in range(20)] + [prose(draw, 105) for _ in range(20)]
+    assert [score >= 0.5 for score in scores(spark, model, unseen)] == [True] * 20 + [False] * 20
+
+
 def test_texts_without_words_score_zero_and_every_row_is_judged_alone(spark, model):
     assert scores(spark, model, [None, "", " ?! "]) == [0, 0, 0]
     abuse = abusive(random.Random(9), 150)
@@ -77,5 +90,5 @@ def test_held_out_sample_documents_are_judged_well(spark, data_dir):
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
     labelled = held_out.join(queries.read_corpus_table(spark, folder, "labels"), "doc_id")
     outcomes = bag(labelled, "toxic", "predicted")
-    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0]) > 50
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 50
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
