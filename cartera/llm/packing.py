@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartera.llm.arrays import in_slices, offsets_of
+from cartera.llm.arrays import in_slices, offsets_of, ranges
 from cartera.llm.frames import Workspace
 from cartera.llm.words import Words
 from cartera.operators.ordering import number_rows
@@ -34,11 +34,7 @@ def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.
     least = np.append(0, lengths) * shorter
     splits = [np.zeros(len(least), dtype=np.int64)]
     for _ in range(1, buckets):
-        before, split = least.copy(), splits[0].copy()
-        for end in range(1, len(least)):
-            totals = before[:end] + lengths[end - 1] * (shorter[end] - shorter[:end])
-            split[end] = totals.argmin()
-            least[end] = totals[split[end]]
+        least, split = _with_another_bucket(least, lengths, shorter)
         splits.append(split)
 
     bounds, end = [], len(lengths)
@@ -97,6 +93,28 @@ def pack_into_batches(
     return packed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def _with_another_bucket(
+    before: np.ndarray, lengths: np.ndarray, shorter: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each end, the least padded total up to it and where the last bucket then starts.
+
+    A later end never has an earlier start. So ends are solved at ever finer spacing, each between
+    the starts of its two solved neighbours, and every spacing tries each start about once.
+    """
+    last = len(lengths)
+    least, split = before.copy(), np.append(0, np.arange(last))
+    for spacing in 2 ** np.arange(last.bit_length())[::-1]:
+        ends = np.arange(spacing, last + 1, 2 * spacing)
+        earliest = split[ends - spacing]
+        latest = np.minimum(split[np.minimum(ends + spacing, last)], ends - 1)
+        trials, steps = ranges(latest - earliest + 1)
+        start, end = earliest[trials] + steps, ends[trials]
+        totals = before[start] + lengths[end - 1] * (shorter[end] - shorter[start])
+        best = np.lexsort([totals, trials])[steps == 0]
+        least[ends], split[ends] = totals[best], start[best]
+    return least, split
+
+
 def _sequences(docs: DataFrame, n_tokens: Column | str, max_length: int) -> DataFrame:
     sized = docs.select("doc_id", F.greatest(n_tokens, F.lit(0)).cast("long").alias("length"))
     starts = F.expr(f"sequence(0L, greatest(length - 1, 0L), {max_length:d}L)")

@@ -26,6 +26,12 @@ def test_no_other_bounds_pad_less(histogram, buckets):
     assert padded(bounds) == min(map(padded, others))
 
 
+def test_evenly_spread_lengths_of_a_long_context_get_equally_wide_buckets():
+    lengths = np.arange(1, 2**17 + 1)
+    bounds = optimal_bounds(lengths, np.full(len(lengths), 10**6), 16)
+    assert bounds.tolist() == [2**13 * bucket for bucket in range(1, 17)]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_every_token_has_one_place_in_a_full_batch(spark):
     docs = [*odd_corpus(), (None, "a b"), (7_000, "a b c"), (7_000, "a b c")]
