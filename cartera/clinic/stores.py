@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartera.clinic.terms import PRECEDENCE
@@ -54,15 +54,19 @@ class CurrentVouchers:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Write the rows of new ids and the better rows of stored ones, and nothing else.
 
-        Rows without an id are set aside under the batch's number.
+        Rows without an id are set aside under the batch's number. The batch is read once, into a
+        scratch copy from which each step takes only its own rows.
         """
         if len(self.rows.batches()) >= BATCHES_PER_COMPACTION:
             self.compact()
-        has_id = F.col("voucher_id").isNotNull()
-        self.quarantine.replace_partition(batch.where(~has_id), batch_id)
-        arrivals, turn = batch.where(has_id), self.rows.next_batch()
-        changes = _improvements(self.rows, arrivals, turn)
-        self.rows.write(changes.select("voucher_id", "new.*"), turn)
+        has_id = F.col("voucher_id").isNotNull().alias("has_id")
+        observed, extent = self.rows.observe_extent(batch.select("voucher_id", *PRECEDENCE, has_id))
+        with Scratch(batch.sparkSession) as scratch:
+            staged = scratch.stage(observed, "has_id")
+            self.quarantine.replace_partition(staged.where("NOT has_id"), batch_id)
+            arrivals, turn = staged.where("has_id"), self.rows.next_batch()
+            changes = _improvements(self.rows, arrivals, turn, extent)
+            self.rows.write(changes.select("voucher_id", "new.*"), turn)
 
     def compact(self) -> None:
         self.rows.compact()
@@ -138,9 +142,11 @@ def yearly_journal(warehouse: Warehouse, name: str, totals: str) -> Journal:
     )
 
 
-def _improvements(journal: Journal, arrivals: DataFrame, turn: int) -> DataFrame:
+def _improvements(
+    journal: Journal, arrivals: DataFrame, turn: int, extent: Observation | None = None
+) -> DataFrame:
     """The ``old`` and the ``new`` row of each voucher for which a better one has arrived."""
-    stored = journal.lookup(arrivals.select("voucher_id"), turn)
+    stored = journal.lookup(arrivals.select("voucher_id"), turn, extent)
     row = F.struct(*(column for column in PRECEDENCE if column in stored.columns))
     known = stored.select("voucher_id", row.alias("old"), row.alias("new"))
     both = known.union(arrivals.select("voucher_id", F.lit(None), row))

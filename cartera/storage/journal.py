@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,17 +99,24 @@ class Journal:
         self.recent.refresh()
         return self.base.spark.table(self.view)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+    def observe_extent(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """The rows, and where they fall in the journal, known once they have all been written."""
+        extent = Observation()
+        return rows.observe(extent, *self._extent(self._segment)), extent
+
+    def lookup(
+        self, wanted: DataFrame, before: int, extent: Observation | None = None
+    ) -> DataFrame:
         """The rows that equal one of ``wanted`` in all its columns, as they were before a batch.
 
         Only the segments concerned are read. ``wanted`` names them in a column ``segment``, or
-        else has the columns that they follow from.
+        else has the columns that they follow from. Its observed ``extent`` saves a pass over it.
         """
         if not self.base.partitions() and all(batch >= before for batch in self.batches()):
             return self.read().limit(0)
         if "segment" not in wanted.columns:
             wanted = wanted.withColumn("segment", self._segment)
-        versions = self._versions(before).where(self._reach_of(wanted)).alias("stored")
+        versions = self._versions(before).where(self._reach_of(wanted, extent)).alias("stored")
         same = [F.col(f"stored.{c}").eqNullSafe(F.col(f"wanted.{c}")) for c in wanted.columns]
         found = versions.join(wanted.distinct().alias("wanted"), same, "left_semi")
         return self._latest(found).select(*self._columns)
@@ -160,15 +167,21 @@ class Journal:
         ranked = versions.withColumn("age", F.row_number().over(newest_first))
         return ranked.where("age = 1 AND NOT removed")
 
-    def _reach_of(self, wanted: DataFrame) -> Column:
+    def _reach_of(self, wanted: DataFrame, extent: Observation | None) -> Column:
         """A filter of constants that holds for all wanted rows, and so reaches the files."""
         if self._order not in wanted.columns:
             return F.col("segment").isin(partition_values(wanted, "segment"))
         order, kind = F.col(self._order), wanted.schema[self._order].dataType
-        bounds = (bound(order).cast("string") for bound in (F.min, F.max))
-        segments, *ends = wanted.agg(F.collect_set("segment"), *bounds).first()
-        in_range = order.between(*(F.lit(end).cast(kind) for end in ends)) | order.isNull()
-        return F.col("segment").isin(segments) & in_range
+        found = extent.get if extent else wanted.agg(*self._extent(F.col("segment"))).first()
+        ends = (F.lit(found[end]).cast(kind) for end in ("lowest", "highest"))
+        return F.col("segment").isin(found["segments"]) & (order.between(*ends) | order.isNull())
+
+    def _extent(self, segment: Column) -> list[Column]:
+        return [
+            F.collect_set(segment).alias("segments"),
+            F.min(self._order).cast("string").alias("lowest"),
+            F.max(self._order).cast("string").alias("highest"),
+        ]
 
     def _current_rows_sql(self) -> str:
         columns, base, recent = ", ".join(self._columns), self.base.name, self.recent.name

@@ -215,6 +215,38 @@ def test_merging_keeps_the_best_row_in_any_order_of_batches(warehouse, table, or
     assert current.quarantine.read().count() == 1
 
 
+def test_a_merge_reads_its_batch_once(spark, warehouse, table):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    current = stores.CurrentVouchers(warehouse)
+    current.merge(table("voucher", voucher(1)), 1)
+    batch = table("voucher", voucher(1, cost=200), voucher(2), voucher(None))
+    current.merge(batch.mapInArrow(counted, batch.schema), 2)
+    assert sorted(rows_of(current.read(), "voucher_id", "cost")) == [(1, 200), (2, 100)]
+    assert rows_read.value == 3
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_batches_without_a_better_row_change_only_the_quarantine(warehouse, table):
+    ids = -25, 1, 15, 99
+    stored = table("voucher", *(voucher(n) for n in ids))
+    losers = table("voucher", *[{"voucher_id": n} for n in ids] * 2)
+    without_ids = table("voucher", voucher(None, visit_time=""), {}, {})
+    current = stores.CurrentVouchers(warehouse, SMALL_BLOCKS)
+    for batch_id, batch in enumerate([stored, losers, without_ids, table("voucher")]):
+        current.merge(batch, batch_id)
+    assert bag(current.quarantine.read().drop("batch_id")) == bag(without_ids)
+
+    current.merge(without_ids.limit(0), 2)
+    assert rows_of(current.quarantine.read()) == []
+    assert bag(current.read()) == bag(stored)
+
+
 @pytest.mark.parametrize("writes_before_stop", [1, 2])
 def test_a_stopped_merge_is_completed_by_its_rerun(open_warehouse, table, writes_before_stop):
     current = stores.CurrentVouchers(open_warehouse(), SMALL_BLOCKS)
