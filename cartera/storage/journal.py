voucher_upsert: read the merged rows once while the base is empty

Symptom: Reading the merged vouchers scanned all stored batches twice.
Evidence: The journal's view read and shuffled 1.2 million recent ids to hide superseded rows of a base table that had none.
Fix: The view reads those ids only if the base has a row, which Spark decides each time the view is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 511 s, shuffle 1.97 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 2.92 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 1705 -> 1635 s, shuffle 11.84 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 31.00 -> 17.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 594 -> 525 s, shuffle 1.93 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.87 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -189,8 +189,10 @@ class Journal:
             return f"SELECT {columns} FROM {base} UNION ALL SELECT {columns} FROM {recent}"
         same_key = " AND ".join(f"base.{column} <=> recent.{column}" for column in self._key)
         age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY batch_id DESC)"
+        # An empty base has no rows to supersede, so the recent keys are then not read for it.
+        superseding = f"(SELECT * FROM {recent} WHERE EXISTS (SELECT 1 FROM {base}))"
         return f"""
-            SELECT {columns} FROM {base} AS base ANTI JOIN {recent} AS recent ON {same_key}
+            SELECT {columns} FROM {base} AS base ANTI JOIN {superseding} AS recent ON {same_key}
             UNION ALL
             SELECT {columns} FROM (SELECT *, {age} AS age FROM {recent})
             WHERE age = 1 AND NOT removed

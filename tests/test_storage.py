@@ -118,6 +118,27 @@ def test_a_lookup_sees_the_rows_before_a_batch_and_reads_no_other_segment(spark,
     assert found == [[(1, "first"), (2, "first")], [(1, "second"), (2, "first")], [(1, "second")]]
 
 
+def rows_scanned_for(result):
+    """Compute a result that was planned without adaptive execution; count what its scans read."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_a_journal_with_an_empty_base_reads_its_batches_once(spark, open_journal):
+    journal, columns = open_journal(), "id BIGINT, note STRING"
+    assert rows_of(journal.read()) == []
+    journal.write(literal_rows(spark, [(1, "first"), (2, None), (None, "first")], columns), 0)
+    journal.write(literal_rows(spark, [(1, "second"), (None, "second")], columns), 1)
+    assert bag(journal.read()) == {(1, "second"): 1, (2, None): 1, (None, "second"): 1}
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_scanned_for(journal.read()) == 5
+
+
+def test_recent_batches_supersede_the_rows_of_a_filled_base(journal):
+    assert bag(journal.read()) == {(1, "second"): 1, (3, "first"): 1, (15, "first"): 1}
+
+
 def test_a_compaction_that_lost_files_midway_is_finished_by_the_next_writer(journal, open_journal):
     current = {(1, "second"): 1, (3, "first"): 1, (15, "first"): 1}
     assert bag(journal.read()) == current
