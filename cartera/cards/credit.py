card_monthly_statements: shuffle an ordinary card's rows once

Symptom: The statements shuffled five times the size of their input.
Evidence: On 0.04 GB, dropping repeats moved 108 MB, the monthly totals 61 MB and the running balance 48 MB.
Fix: All three steps share one shuffle and one sort by card; cards too large for a task are first reduced to monthly totals across all tasks.
Effect: at 1 GB of input CPU 419 -> 408 s, shuffle 2.35 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.00 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 1730 -> 1153 s, shuffle 14.42 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 6.01 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 392 -> 389 s, shuffle 2.15 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.05 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartera.cards.views import EXCLUDED_KEYWORD, is_shown_occupation_sql
 from cartera.functions.amounts import total
 from cartera.functions.dates import moment, month_start
-from cartera.operators.skew import salted_join
+from cartera.operators.skew import HotKeys, salted_join
 from cartera.operators.timeline import threshold_crossings, with_next
 from cartera.sources.inputs import codes
 from cartera.storage.scratch import stage
@@ -76,18 +76,23 @@ def card_monthly_statements(
 ) -> DataFrame:
     """Per card and finished month: purchases, installments billed, and the unbilled balance.
 
-    The running balance is taken after totalling, over one row per card and month.
+    An ordinary card's rows are shuffled once, by card. A card with too many rows for one task is
+    first reduced to its monthly totals by all tasks together.
     """
     this_month = moment(datetime(as_of.year, as_of.month, 1))
-    monthly = (
-        _movements(transactions.distinct(), installments.distinct())
-        .where(F.col("at") < this_month)
-        .groupBy("card_id", month_start("at").alias("month_start"))
-        .agg(F.sum("purchased").alias("purchased"), F.sum("billed").alias("billed"))
-    )
+    movements = _movements(transactions, installments).where(F.col("at") < this_month)
+    card_ids = transactions.select("card_id").union(installments.select("card_id"))
+    if hot_cards := HotKeys.of(card_ids.dropna(), ["card_id"]):
+        ordinary, hot = hot_cards.split(movements)
+        hot_months = (
+            hot.distinct()
+            .groupBy("card_id", month_start("at").alias("at"))
+            .agg(F.sum("purchased").alias("purchased"), F.sum("billed").alias("billed"))
+        )
+        movements = ordinary.unionByName(hot_months, allowMissingColumns=True)
     so_far = Window.partitionBy("card_id").orderBy("month_start")
     unbilled = F.sum(F.col("purchased") - F.col("billed")).over(so_far)
-    return monthly.withColumn("closing_balance", unbilled)
+    return _monthly_totals(movements).withColumn("closing_balance", unbilled)
 
 
 def credit_limit_breaches(
@@ -136,7 +141,39 @@ def _with_outstanding(cards: DataFrame, installments: DataFrame, as_of: datetime
 
 
 def _movements(transactions: DataFrame, installments: DataFrame) -> DataFrame:
-    """Both tables as ``card_id``, ``at``, ``purchased`` and ``billed``, none of them null."""
-    purchases = transactions.select("card_id", "transacted_at", "amount", F.lit(0))
-    dues = installments.select("card_id", "due_at", F.lit(0), "amount")
-    return purchases.union(dues).toDF("card_id", "at", "purchased", "billed").dropna()
+    """Both tables as ``card_id``, ``at``, ``purchased`` and ``billed``, none of them null.
+
+    The tables' other columns come along, since they tell a repeated row from a similar one.
+    """
+    purchases = transactions.withColumnsRenamed(
+        {"transacted_at": "at", "amount": "purchased", "installment_count": "installment"}
+    ).withColumn("billed", F.lit(0))
+    dues = installments.withColumnsRenamed(
+        {"due_at": "at", "amount": "billed", "installment_no": "installment"}
+    ).withColumn("purchased", F.lit(0))
+    both = purchases.unionByName(dues, allowMissingColumns=True)
+    return both.dropna(subset=["card_id", "at", "purchased", "billed"])
+
+
+def _monthly_totals(movements: DataFrame) -> DataFrame:
+    """The distinct movements totalled by card and month, each card's months together and in order.
+
+    The windows share one sort, where groupings would each hold a hash table in the same task.
+    """
+    by_month = Window.partitionBy("card_id").orderBy("month_start")
+    by_row = by_month.orderBy("month_start", *movements.drop("card_id").columns)
+    same_month = by_month.rangeBetween(Window.currentRow, Window.currentRow)
+    distinct = (
+        movements.repartition("card_id")
+        .withColumn("month_start", month_start("at"))
+        .withColumn("is_repeat", F.row_number().over(by_row) > F.rank().over(by_row))
+        .where("NOT is_repeat")
+    )
+    totalled = distinct.select(
+        "card_id",
+        "month_start",
+        F.sum("purchased").over(same_month).alias("purchased"),
+        F.sum("billed").over(same_month).alias("billed"),
+        F.lag("month_start").over(by_month).alias("previous"),
+    )
+    return totalled.where("month_start IS DISTINCT FROM previous").drop("previous")
